@@ -121,4 +121,58 @@ traces_t AS (
         list(activity ORDER BY timestamps ASC NULLS LAST, rnk) AS trace,
         count(*) AS n_events
     FROM ranked GROUP BY stay_id
+),
+case_attr AS (
+    SELECT stay_id, any_value(subject_id) AS subject_id, any_value(hadm_id) AS hadm_id,
+        first(acuity ORDER BY timestamps ASC NULLS LAST, rnk) FILTER (WHERE activity = 'Triage in the ED') AS acuity_case,
+        first(disposition ORDER BY timestamps ASC NULLS LAST, rnk)
+            FILTER (WHERE activity = 'Discharge from the ED') AS disposition_case,
+        count(*) AS n_events,
+        min(timestamps) FILTER (WHERE activity = 'Enter the ED') AS enter_ts,
+        max(timestamps) FILTER (WHERE activity = 'Discharge from the ED') AS exit_ts
+    FROM ranked GROUP BY stay_id
+),
+cohort AS (
+    SELECT *,
+        CASE WHEN los_min <= 500 THEN 'Normal' ELSE 'Prolonged' END AS los_group,
+        CASE WHEN acuity_case IN (1.0, 2.0) THEN 'High' ELSE 'Low' END AS acuity_group
+    FROM (
+        SELECT *, date_diff('microsecond', enter_ts, exit_ts) / 60000000.0 AS los_min
+        FROM case_attr WHERE acuity_case IN (1.0, 2.0, 3.0, 4.0, 5.0)
+    )
+),
+cohort_z AS (
+    SELECT *,
+        CASE WHEN acuity_group = 'High' AND los_group = 'Normal' THEN 'Q1'
+             WHEN acuity_group = 'Low' AND los_group = 'Normal' THEN 'Q2'
+             WHEN acuity_group = 'Low' AND los_group = 'Prolonged' THEN 'Q3'
+             WHEN acuity_group = 'High' AND los_group = 'Prolonged' THEN 'Q4' END AS zone
+    FROM cohort
+),
+cohort_log AS (
+    SELECT l.*, c.acuity_case, c.los_min, c.los_group, c.acuity_group, c.disposition_case, c.zone
+    FROM clean_log l JOIN cohort_z c ON l.stay_id = c.stay_id
+),
+occ_points AS (
+    SELECT enter_ts AS ts, stay_id, 1 AS delta FROM cohort_z WHERE enter_ts IS NOT NULL AND exit_ts IS NOT NULL
+    UNION ALL
+    SELECT exit_ts, stay_id, -1 FROM cohort_z WHERE enter_ts IS NOT NULL AND exit_ts IS NOT NULL
+),
+timeline AS (
+    SELECT ts, stay_id, delta,
+        sum(delta) OVER (ORDER BY ts, stay_id, delta DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level
+    FROM occ_points
+),
+peaks AS (
+    SELECT c.stay_id, c.enter_ts, c.exit_ts,
+        (SELECT max(t.level) FROM timeline t WHERE t.ts >= c.enter_ts AND t.ts <= c.exit_ts) AS peak
+    FROM cohort_z c
+),
+crowd AS (
+    SELECT p.*, th.threshold, coalesce(p.peak >= th.threshold, false) AS crowded
+    FROM peaks p, (SELECT floor(quantile_cont(peak, 0.75))::BIGINT AS threshold FROM peaks WHERE peak IS NOT NULL) th
+),
+crowding_log AS (
+    SELECT l.*, c.peak AS concurrency, c.crowded AS crowded_flag
+    FROM cohort_log l LEFT JOIN crowd c ON l.stay_id = c.stay_id
 )
