@@ -175,4 +175,18 @@ crowd AS (
 crowding_log AS (
     SELECT l.*, c.peak AS concurrency, c.crowded AS crowded_flag
     FROM cohort_log l LEFT JOIN crowd c ON l.stay_id = c.stay_id
+),
+cohort_succ AS (
+    SELECT *,
+        lead(activity) OVER w AS next_activity,
+        lead(timestamps) OVER w AS next_ts,
+        lead(activity, 2) OVER w AS next2_activity
+    FROM (
+        SELECT *,
+            CASE activity WHEN 'Enter the ED' THEN 0 WHEN 'Triage in the ED' THEN 1 WHEN 'Vital sign check' THEN 2
+                 WHEN 'Medicine reconciliation' THEN 3 WHEN 'Medicine dispensations' THEN 4
+                 WHEN 'Discharge from the ED' THEN 5 ELSE 6 END AS rnk
+        FROM crowding_log
+    )
+    WINDOW w AS (PARTITION BY stay_id ORDER BY timestamps ASC NULLS LAST, rnk)
 )
