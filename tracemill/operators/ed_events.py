@@ -50,7 +50,10 @@ STAY_VALID = "_stay_valid"
 ARRIVAL = "_arrival"
 # Hidden stay columns carried by every event until the log is stored.
 HIDDEN = (STAY_VALID, ARRIVAL)
-_HIDDEN_COLS = (STAY_VALID, F.col("in_ts").alias(ARRIVAL))
+
+
+def _hidden_cols() -> tuple:
+    return (STAY_VALID, F.col("in_ts").alias(ARRIVAL))
 
 
 def activity_rank(activity: str | Column = "activity") -> Column:
@@ -85,7 +88,7 @@ def enter_events(stays: DataFrame) -> DataFrame:
         "stay_id", "subject_id", "hadm_id",
         F.col("in_ts").alias("timestamps"),
         F.lit(ENTER).alias("activity"),
-        "gender", "race", "arrival_transport", *_HIDDEN_COLS,
+        "gender", "race", "arrival_transport", *_hidden_cols(),
     )
 
 
@@ -111,7 +114,7 @@ def discharge_events(stays: DataFrame, diagnosis: DataFrame, keep_unmatched: boo
         "stay_id", "subject_id", "hadm_id",
         F.col("out_ts").alias("timestamps"),
         F.lit(DISCHARGE).alias("activity"),
-        "disposition", "seq_num", "icd_code", "icd_version", "icd_title", *_HIDDEN_COLS,
+        "disposition", "seq_num", "icd_code", "icd_version", "icd_title", *_hidden_cols(),
     )
 
 
@@ -125,7 +128,7 @@ def triage_events(triage: DataFrame, stays: DataFrame, offset_seconds: int = 1)
         "stay_id", "subject_id", "hadm_id",
         shift_seconds("in_ts", offset_seconds).alias("timestamps"),
         F.lit(TRIAGE).alias("activity"),
-        *VITALS, "pain", "acuity", "chiefcomplaint", *_HIDDEN_COLS,
+        *VITALS, "pain", "acuity", "chiefcomplaint", *_hidden_cols(),
     )
 
 
@@ -144,7 +147,7 @@ def _timed_detail(detail: DataFrame, stays: DataFrame, label: str, payload: dict
     )
     return events.where(~at_or_after_exit).select(
         "stay_id", "subject_id", "hadm_id", "timestamps",
-        F.lit(label).alias("activity"), *payload, *_HIDDEN_COLS,
+        F.lit(label).alias("activity"), *payload, *_hidden_cols(),
     )
 
 

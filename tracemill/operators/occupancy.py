@@ -15,12 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def time_bucket(ts: str | Column, bucket_seconds: int) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.timestamp_diff("SECOND", EPOCH, c) / F.lit(bucket_seconds)).cast("bigint")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.floor(F.timestamp_diff("SECOND", epoch, c) / F.lit(bucket_seconds)).cast("bigint")
 
 
 def occupancy_points(intervals: DataFrame, case: str = "stay_id") -> DataFrame:

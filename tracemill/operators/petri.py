@@ -1,0 +1,285 @@
+"""Petri nets on the Python side of a task: firing, cheapest runs, alignments and replay.
+
+A net is mined by Spark jobs and stored as three small tables (places,
+transitions, arcs). Jobs that score traces attach the net of each cohort to
+the rows of its distinct variants, and the functions here run inside Arrow
+batches on executors, one variant at a time. Nothing here touches data beyond
+one variant and one model.
+"""
+
+from __future__ import annotations
+
+import heapq
+import itertools
+from dataclasses import dataclass, field
+
+NO_MOVE = ">>"
+
+
+@dataclass
+class Net:
+    places: list[str]
+    initial: tuple[int, ...]
+    final: tuple[int, ...]
+    labels: list[str | None]  # per transition; None is a silent transition
+    names: list[str]
+    pre: list[tuple[tuple[int, int], ...]]  # per transition: (place index, tokens)
+    post: list[tuple[tuple[int, int], ...]]
+    by_label: dict[str, list[int]] = field(default_factory=dict)
+
+    @property
+    def silent(self) -> list[int]:
+        return [t for t, lab in enumerate(self.labels) if lab is None]
+
+
+def build_net(places, transitions, arcs) -> Net:
+    """``places``: (name, initial, final); ``transitions``: (name, label); ``arcs``: (place, transition, direction).
+
+    ``direction`` is ``consume`` (place to transition) or ``produce`` (transition to place).
+    """
+    names_p = sorted({p[0] for p in places} | {a[0] for a in arcs})
+    pidx = {p: i for i, p in enumerate(names_p)}
+    init = [0] * len(names_p)
+    fin = [0] * len(names_p)
+    for name, i0, f0 in places:
+        init[pidx[name]] = int(i0 or 0)
+        fin[pidx[name]] = int(f0 or 0)
+    names_t = sorted({t[0] for t in transitions} | {a[1] for a in arcs})
+    tidx = {t: i for i, t in enumerate(names_t)}
+    label_of = {t[0]: t[1] for t in transitions}
+    pre: list[dict[int, int]] = [dict() for _ in names_t]
+    post: list[dict[int, int]] = [dict() for _ in names_t]
+    for place, trans, direction in arcs:
+        side = pre if direction == "consume" else post
+        d = side[tidx[trans]]
+        d[pidx[place]] = d.get(pidx[place], 0) + 1
+    labels = [label_of.get(t, t) for t in names_t]
+    net = Net(
+        places=names_p, initial=tuple(init), final=tuple(fin), labels=labels, names=names_t,
+        pre=[tuple(sorted(d.items())) for d in pre], post=[tuple(sorted(d.items())) for d in post],
+    )
+    for t, lab in enumerate(labels):
+        if lab is not None:
+            net.by_label.setdefault(lab, []).append(t)
+    return net
+
+
+def enabled(net: Net, marking: tuple[int, ...], t: int) -> bool:
+    return all(marking[p] >= k for p, k in net.pre[t])
+
+
+def fire(net: Net, marking: tuple[int, ...], t: int) -> tuple[int, ...]:
+    m = list(marking)
+    for p, k in net.pre[t]:
+        m[p] -= k
+    for p, k in net.post[t]:
+        m[p] += k
+    return tuple(m)
+
+
+def cheapest_model_run(net: Net, max_states: int = 200_000) -> int | None:
+    """Least number of visible transitions in a firing sequence from the initial to the final marking.
+
+    Returns None when no such sequence is found within ``max_states`` markings.
+    """
+    start, goal = net.initial, net.final
+    best = {start: 0}
+    heap = [(0, 0, start)]
+    counter = itertools.count(1)
+    while heap:
+        cost, _, m = heapq.heappop(heap)
+        if m == goal:
+            return cost
+        if cost > best.get(m, cost):
+            continue
+        for t in range(len(net.labels)):
+            if enabled(net, m, t):
+                m2 = fire(net, m, t)
+                c2 = cost + (0 if net.labels[t] is None else 1)
+                if c2 < best.get(m2, 1 << 60):
+                    if len(best) >= max_states:
+                        return None
+                    best[m2] = c2
+                    heapq.heappush(heap, (c2, next(counter), m2))
+    return None
+
+
+@dataclass
+class Alignment:
+    status: str
+    cost: int | None
+    fitness: float | None
+    steps: list[tuple[str, str]] | None
+    firing: list[int] | None  # transitions fired on the model side, silent ones included
+
+
+def align(net: Net, trace: list[str], model_cost: int | None, max_states: int = 500_000) -> Alignment:
+    """A cheapest alignment of ``trace`` with a complete firing sequence of ``net``.
+
+    Log and visible model moves cost 1; synchronous and silent moves cost 0.
+    Dijkstra over (trace position, marking), breaking ties towards progress in
+    the trace, so the returned alignment is deterministic.
+    """
+    if model_cost is None:
+        return Alignment("unreachable", None, None, None, None)
+    n = len(trace)
+    bound = n + model_cost
+    start = (0, net.initial)
+    best = {start: 0}
+    parent: dict = {start: None}
+    counter = itertools.count(1)
+    heap = [(0, 0, next(counter), start)]
+    goal = None
+    while heap:
+        cost, _, _, state = heapq.heappop(heap)
+        if cost > best.get(state, cost):
+            continue
+        i, m = state
+        if i == n and m == net.final:
+            goal = state
+            break
+        moves = []
+        if i < n:
+            moves.append((1, (i + 1, m), (trace[i], NO_MOVE), None))
+        for t in range(len(net.labels)):
+            if not enabled(net, m, t):
+                continue
+            m2 = fire(net, m, t)
+            lab = net.labels[t]
+            if lab is None:
+                moves.append((0, (i, m2), None, t))
+            else:
+                if i < n and lab == trace[i]:
+                    moves.append((0, (i + 1, m2), (lab, lab), t))
+                moves.append((1, (i, m2), (NO_MOVE, lab), t))
+        for dc, s2, step, t in moves:
+            c2 = cost + dc
+            if c2 > bound:
+                continue
+            if c2 < best.get(s2, 1 << 60):
+                if len(best) >= max_states:
+                    return Alignment("limit", None, None, None, None)
+                best[s2] = c2
+                parent[s2] = (state, step, t)
+                heapq.heappush(heap, (c2, -s2[0], next(counter), s2))
+    if goal is None:
+        return Alignment("unreachable", None, None, None, None)
+    steps, firing = [], []
+    s = goal
+    while parent[s] is not None:
+        prev, step, t = parent[s]
+        if step is not None:
+            steps.append(step)
+        if t is not None:
+            firing.append(t)
+        s = prev
+    steps.reverse()
+    firing.reverse()
+    cost = best[goal]
+    denom = n + model_cost
+    fitness = 1.0 - cost / denom if denom > 0 else 1.0
+    return Alignment("ok", cost, fitness, steps, firing)
+
+
+@dataclass
+class Replay:
+    produced: int
+    consumed: int
+    missing: int
+    remaining: int
+    skipped: int
+
+    @property
+    def fitness(self) -> float:
+        f1 = 1.0 - self.missing / self.consumed if self.consumed else 1.0
+        f2 = 1.0 - self.remaining / self.produced if self.produced else 1.0
+        return 0.5 * f1 + 0.5 * f2
+
+
+def _silent_path(net: Net, m: tuple[int, ...], goal, max_states: int = 2_000) -> list[int] | None:
+    """Shortest sequence of silent firings from ``m`` to a marking satisfying ``goal``."""
+    if goal(m):
+        return []
+    seen = {m}
+    frontier = [(m, [])]
+    while frontier:
+        nxt = []
+        for mark, path in frontier:
+            for t in net.silent:
+                if enabled(net, mark, t):
+                    m2 = fire(net, mark, t)
+                    if m2 in seen:
+                        continue
+                    if goal(m2):
+                        return path + [t]
+                    seen.add(m2)
+                    if len(seen) > max_states:
+                        return None
+                    nxt.append((m2, path + [t]))
+        frontier = nxt
+    return None
+
+
+def replay_firing(net: Net, firing: list[int]) -> Replay:
+    """Token counts of a complete firing sequence (which leaves nothing missing)."""
+    produced = sum(net.initial)
+    consumed = 0
+    for t in firing:
+        consumed += sum(k for _, k in net.pre[t])
+        produced += sum(k for _, k in net.post[t])
+    consumed += sum(net.final)
+    return Replay(produced, consumed, 0, 0, 0)
+
+
+def token_replay(net: Net, trace: list[str]) -> Replay:
+    """Token replay that may fire silent transitions to enable a visible one.
+
+    Labels without a transition are skipped and counted. A transition that
+    cannot be enabled is fired anyway, creating the missing tokens.
+    """
+    m = list(net.initial)
+    produced, consumed, missing, skipped = sum(net.initial), 0, 0, 0
+
+    def do_fire(t: int) -> None:
+        nonlocal produced, consumed, missing
+        for p, k in net.pre[t]:
+            if m[p] < k:
+                missing += k - m[p]
+                m[p] = k
+            m[p] -= k
+            consumed += k
+        for p, k in net.post[t]:
+            m[p] += k
+            produced += k
+
+    for label in trace:
+        candidates = net.by_label.get(label)
+        if not candidates:
+            skipped += 1
+            continue
+        ready = [t for t in candidates if enabled(net, tuple(m), t)]
+        if not ready and net.silent:
+            for t in candidates:
+                path = _silent_path(net, tuple(m), lambda mk, t=t: enabled(net, mk, t))
+                if path is not None:
+                    for s in path:
+                        do_fire(s)
+                    ready = [t]
+                    break
+        do_fire(ready[0] if ready else candidates[0])
+    if net.silent and tuple(m) != net.final:
+        target = net.final
+        path = _silent_path(net, tuple(m), lambda mk: mk == target)
+        if path is None:
+            path = _silent_path(net, tuple(m), lambda mk: all(mk[p] >= target[p] for p in range(len(mk))))
+        for s in path or []:
+            do_fire(s)
+    for p, k in enumerate(net.final):
+        if k:
+            if m[p] < k:
+                missing += k - m[p]
+                m[p] = k
+            m[p] -= k
+            consumed += k
+    remaining = sum(m)
+    return Replay(produced, consumed, missing, remaining, skipped)

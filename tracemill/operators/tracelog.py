@@ -24,10 +24,12 @@ class LogRoles:
     case: str = "stay_id"
     activity: str = "activity"
     ts: str = "timestamps"
-    order: Column | None = field(default=None, compare=False)
+    order: str | Column | None = field(default=None, compare=False)
 
     def order_expr(self) -> Column:
-        return self.order if self.order is not None else activity_rank(self.activity)
+        if self.order is None:
+            return activity_rank(self.activity)
+        return F.col(self.order) if isinstance(self.order, str) else self.order
 
 
 ED_ROLES = LogRoles()
