@@ -127,13 +127,13 @@ def _score_batches(by: tuple[str, ...], do_align: bool, do_replay: bool, max_sta
                 key = tuple(rd[k] for k in by)
                 if key not in cache:
                     net = petri.build_net(_rows(rd["net_places"]), _rows(rd["net_transitions"]), _rows(rd["net_arcs"]))
-                    cache[key] = (net, petri.cheapest_model_run(net))
-                net, model_cost = cache[key]
+                    cache[key] = (net, petri.cheapest_model_run(net), petri.Moves(net))
+                net, model_cost, mv = cache[key]
                 trace = [str(x) for x in list(rd["variant"])]
                 for k in by:
                     out[k].append(rd[k])
                 out["variant"].append(trace)
-                al = petri.align(net, trace, model_cost, max_states) if (do_align or net.silent) else None
+                al = petri.align(net, trace, model_cost, max_states, mv) if (do_align or net.silent) else None
                 if do_align:
                     res["status"].append(al.status)
                     res["cost"].append(al.cost)
@@ -168,7 +168,7 @@ def _score_batches(by: tuple[str, ...], do_align: bool, do_replay: bool, max_sta
 
 def score_variants(
     variants: DataFrame, nets: DataFrame, by: tuple[str, ...] = (), align: bool = True, replay: bool = False,
-    max_states: int = 500_000, partitions: int | None = None,
+    max_states: int = 20_000, partitions: int | None = None,
 ) -> DataFrame:
     """Align and/or replay each distinct variant against its cohort's net on executors.
 
@@ -178,8 +178,10 @@ def score_variants(
     """
     keys = list(by)
     rows = _join_cohort(variants.select(*keys, "variant"), nets, keys)
-    if partitions:
-        rows = rows.repartition(partitions, *keys, "variant")
+    # Searches are CPU-bound per variant: spread the variants over every core
+    # rather than the few partitions their small size would get by default.
+    n = partitions or max(8, 2 * variants.sparkSession.sparkContext.defaultParallelism)
+    rows = rows.repartition(n, *keys, "variant")
     fields = [f for f in variants.select(*keys, "variant").schema.fields]
     out_fields = list(fields)
     if align:

@@ -66,8 +66,10 @@ def build_heuristics_net(
     starts = sorted(ends.loc[ends["n_start"] > 0, "activity"])
     finals = sorted(ends.loc[ends["n_end"] > 0, "activity"])
     kept = {e for e, d in dep.items() if d >= threshold}
+    self_loops = {a for a, b in kept if a == b}
+    # Two-step loops only between activities without a self-loop of their own.
     for (a, b), v in loop2.items():
-        if a != b and v >= loop2_threshold:
+        if a != b and v >= loop2_threshold and a not in self_loops and b not in self_loops:
             kept |= {(a, b), (b, a)}
     for b in acts:
         if b not in starts and not any(e[1] == b and e[0] != b for e in kept):

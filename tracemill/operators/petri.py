@@ -26,11 +26,21 @@ class Net:
     pre: list[tuple[tuple[int, int], ...]]  # per transition: (place index, tokens)
     post: list[tuple[tuple[int, int], ...]]
     by_label: dict[str, list[int]] = field(default_factory=dict)
+    consumers: list[tuple[int, ...]] = field(default_factory=list)  # per place: transitions consuming from it
+    free: tuple[int, ...] = ()  # transitions without input places
 
     @property
     def silent(self) -> list[int]:
         return [t for t, lab in enumerate(self.labels) if lab is None]
 
+    def enabled_in(self, marking: tuple[int, ...]) -> list[int]:
+        """Transitions enabled in ``marking``, found through the consumers of marked places."""
+        cand = set(self.free)
+        for p, k in enumerate(marking):
+            if k:
+                cand.update(self.consumers[p])
+        return [t for t in sorted(cand) if all(marking[p] >= k for p, k in self.pre[t])]
+
 
 def build_net(places, transitions, arcs) -> Net:
     """``places``: (name, initial, final); ``transitions``: (name, label); ``arcs``: (place, transition, direction).
@@ -61,6 +71,12 @@ def build_net(places, transitions, arcs) -> Net:
     for t, lab in enumerate(labels):
         if lab is not None:
             net.by_label.setdefault(lab, []).append(t)
+    cons: list[list[int]] = [[] for _ in names_p]
+    for t, arcs_in in enumerate(net.pre):
+        for p, _ in arcs_in:
+            cons[p].append(t)
+    net.consumers = [tuple(c) for c in cons]
+    net.free = tuple(t for t, arcs_in in enumerate(net.pre) if not arcs_in)
     return net
 
 
@@ -77,30 +93,125 @@ def fire(net: Net, marking: tuple[int, ...], t: int) -> tuple[int, ...]:
     return tuple(m)
 
 
+class Moves:
+    """Successor markings of a net with token routing folded into the consuming transition.
+
+    A silent transition with one input and one output arc only moves a token.
+    Such moves can always wait until the token is consumed, so they are not
+    explored on their own: a transition may take each input token from any
+    place that routes to its input place. This is exact and removes the
+    interleavings of independent routing moves that make searches explode.
+    """
+
+    def __init__(self, net: Net):
+        self.net = net
+        route = [
+            t for t in net.silent
+            if len(net.pre[t]) == 1 and len(net.post[t]) == 1 and net.pre[t][0][1] == 1 and net.post[t][0][1] == 1
+        ]
+        self.route = set(route)
+        nxt: dict[int, list[tuple[int, int]]] = {}
+        for t in route:
+            nxt.setdefault(net.pre[t][0][0], []).append((net.post[t][0][0], t))
+        # paths[q][p]: routing transitions moving a token from q to p (shortest).
+        self.paths: list[dict[int, list[int]]] = []
+        for q in range(len(net.places)):
+            seen = {q: []}
+            frontier = [q]
+            while frontier:
+                nf = []
+                for x in frontier:
+                    for y, t in nxt.get(x, ()):
+                        if y not in seen:
+                            seen[y] = seen[x] + [t]
+                            nf.append(y)
+                frontier = nf
+            self.paths.append(seen)
+        self.sources: list[list[int]] = [[] for _ in net.places]
+        for q, reach in enumerate(self.paths):
+            for p in reach:
+                self.sources[p].append(q)
+        self.explicit = [t for t in range(len(net.labels)) if t not in self.route]
+        lazy_consumers: list[set[int]] = [set() for _ in net.places]
+        for t in self.explicit:
+            for p, _ in net.pre[t]:
+                for q in self.sources[p]:
+                    lazy_consumers[q].add(t)
+        self.lazy_consumers = [tuple(sorted(c)) for c in lazy_consumers]
+        self.free = tuple(t for t in self.explicit if not net.pre[t])
+        fin = [p for p, k in enumerate(net.final) if k]
+        self.single_final = fin[0] if len(fin) == 1 and net.final[fin[0]] == 1 else None
+
+    def successors(self, m: tuple[int, ...]):
+        """Yield (transition, next marking, transitions fired including routing moves)."""
+        net = self.net
+        cand = set(self.free)
+        for q, k in enumerate(m):
+            if k:
+                cand.update(self.lazy_consumers[q])
+        for t in sorted(cand):
+            inputs = [p for p, k in net.pre[t] for _ in range(k)]
+            seen: set = set()
+            for choice in self._assign(m, inputs, 0, {}):
+                m2 = list(m)
+                fired: list[int] = []
+                for p, q in zip(inputs, choice):
+                    m2[q] -= 1
+                    fired.extend(self.paths[q][p])
+                for p, k in net.post[t]:
+                    m2[p] += k
+                m2 = tuple(m2)
+                if m2 in seen:
+                    continue
+                seen.add(m2)
+                fired.append(t)
+                yield t, m2, fired
+
+    def _assign(self, m, inputs, i, used):
+        if i == len(inputs):
+            yield []
+            return
+        for q in self.sources[inputs[i]]:
+            if m[q] - used.get(q, 0) > 0:
+                used[q] = used.get(q, 0) + 1
+                for rest in self._assign(m, inputs, i + 1, used):
+                    yield [q, *rest]
+                used[q] -= 1
+
+    def final_routing(self, m: tuple[int, ...]) -> list[int] | None:
+        """Routing moves that turn ``m`` into the final marking, or None if it cannot."""
+        if m == self.net.final:
+            return []
+        f = self.single_final
+        if f is None or sum(m) != 1:
+            return None
+        q = next(i for i, k in enumerate(m) if k)
+        return self.paths[q].get(f)
+
+
 def cheapest_model_run(net: Net, max_states: int = 200_000) -> int | None:
     """Least number of visible transitions in a firing sequence from the initial to the final marking.
 
     Returns None when no such sequence is found within ``max_states`` markings.
     """
-    start, goal = net.initial, net.final
+    mv = Moves(net)
+    start = net.initial
     best = {start: 0}
     heap = [(0, 0, start)]
     counter = itertools.count(1)
     while heap:
         cost, _, m = heapq.heappop(heap)
-        if m == goal:
-            return cost
         if cost > best.get(m, cost):
             continue
-        for t in range(len(net.labels)):
-            if enabled(net, m, t):
-                m2 = fire(net, m, t)
-                c2 = cost + (0 if net.labels[t] is None else 1)
-                if c2 < best.get(m2, 1 << 60):
-                    if len(best) >= max_states:
-                        return None
-                    best[m2] = c2
-                    heapq.heappush(heap, (c2, next(counter), m2))
+        if mv.final_routing(m) is not None:
+            return cost
+        for t, m2, _ in mv.successors(m):
+            c2 = cost + (0 if net.labels[t] is None else 1)
+            if c2 < best.get(m2, 1 << 60):
+                if len(best) >= max_states:
+                    return None
+                best[m2] = c2
+                heapq.heappush(heap, (c2, next(counter), m2))
     return None
 
 
@@ -113,15 +224,18 @@ class Alignment:
     firing: list[int] | None  # transitions fired on the model side, silent ones included
 
 
-def align(net: Net, trace: list[str], model_cost: int | None, max_states: int = 500_000) -> Alignment:
+def align(net: Net, trace: list[str], model_cost: int | None, max_states: int = 100_000,
+          moves: Moves | None = None) -> Alignment:
     """A cheapest alignment of ``trace`` with a complete firing sequence of ``net``.
 
     Log and visible model moves cost 1; synchronous and silent moves cost 0.
     Dijkstra over (trace position, marking), breaking ties towards progress in
-    the trace, so the returned alignment is deterministic.
+    the trace, so the returned alignment is deterministic. ``status`` is
+    ``limit`` when more than ``max_states`` states would be needed.
     """
     if model_cost is None:
         return Alignment("unreachable", None, None, None, None)
+    mv = moves or Moves(net)
     n = len(trace)
     bound = n + model_cost
     start = (0, net.initial)
@@ -129,30 +243,29 @@ def align(net: Net, trace: list[str], model_cost: int | None, max_states: int =
     parent: dict = {start: None}
     counter = itertools.count(1)
     heap = [(0, 0, next(counter), start)]
-    goal = None
+    goal, tail = None, None
     while heap:
         cost, _, _, state = heapq.heappop(heap)
         if cost > best.get(state, cost):
             continue
         i, m = state
-        if i == n and m == net.final:
-            goal = state
-            break
-        moves = []
+        if i == n:
+            tail = mv.final_routing(m)
+            if tail is not None:
+                goal = state
+                break
+        moves_ = []
         if i < n:
-            moves.append((1, (i + 1, m), (trace[i], NO_MOVE), None))
-        for t in range(len(net.labels)):
-            if not enabled(net, m, t):
-                continue
-            m2 = fire(net, m, t)
+            moves_.append((1, (i + 1, m), (trace[i], NO_MOVE), None))
+        for t, m2, fired in mv.successors(m):
             lab = net.labels[t]
             if lab is None:
-                moves.append((0, (i, m2), None, t))
+                moves_.append((0, (i, m2), None, fired))
             else:
                 if i < n and lab == trace[i]:
-                    moves.append((0, (i + 1, m2), (lab, lab), t))
-                moves.append((1, (i, m2), (NO_MOVE, lab), t))
-        for dc, s2, step, t in moves:
+                    moves_.append((0, (i + 1, m2), (lab, lab), fired))
+                moves_.append((1, (i, m2), (NO_MOVE, lab), fired))
+        for dc, s2, step, fired in moves_:
             c2 = cost + dc
             if c2 > bound:
                 continue
@@ -160,21 +273,21 @@ def align(net: Net, trace: list[str], model_cost: int | None, max_states: int =
                 if len(best) >= max_states:
                     return Alignment("limit", None, None, None, None)
                 best[s2] = c2
-                parent[s2] = (state, step, t)
+                parent[s2] = (state, step, fired)
                 heapq.heappush(heap, (c2, -s2[0], next(counter), s2))
     if goal is None:
         return Alignment("unreachable", None, None, None, None)
     steps, firing = [], []
     s = goal
     while parent[s] is not None:
-        prev, step, t = parent[s]
+        prev, step, fired = parent[s]
         if step is not None:
             steps.append(step)
-        if t is not None:
-            firing.append(t)
+        if fired:
+            firing.append(fired)
         s = prev
     steps.reverse()
-    firing.reverse()
+    firing = [t for chunk in reversed(firing) for t in chunk] + list(tail)
     cost = best[goal]
     denom = n + model_cost
     fitness = 1.0 - cost / denom if denom > 0 else 1.0
