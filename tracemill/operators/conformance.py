@@ -133,7 +133,9 @@ def _score_batches(by: tuple[str, ...], do_align: bool, do_replay: bool, max_sta
                 for k in by:
                     out[k].append(rd[k])
                 out["variant"].append(trace)
-                al = petri.align(net, trace, model_cost, max_states, mv) if (do_align or net.silent) else None
+                # Without silent transitions the search space is far smaller: allow more states.
+                budget = max_states if net.silent else 10 * max_states
+                al = petri.align(net, trace, model_cost, budget, mv) if (do_align or net.silent) else None
                 if do_align:
                     res["status"].append(al.status)
                     res["cost"].append(al.cost)

@@ -65,6 +65,21 @@ def table_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 
+def stream_source_path(base_dir: str, table: str) -> str:
+    """Path a file stream can watch for one table.
+
+    A table stored as a folder of Parquet files is watched as that folder. A table
+    stored as a single local file is matched by a glob that names only that file,
+    since a stream source watches folders or globs rather than single files.
+    """
+    import os
+
+    path = table_path(base_dir, table)
+    if "://" in path or os.path.isdir(path):
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Read one source table stored as Parquet under ``base_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(base_dir, table))
