@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 import support
-from tracemill.plans.reference_sql import reference_sql, reference_sql_names
+from tracemill.plans.statements import statement_sql, statement_names
 
 MODULES = [
     "tracemill.plans.construction",
@@ -34,17 +34,17 @@ ODD_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql_small(spark, name):
+@pytest.mark.parametrize("name", statement_names())
+def test_matches_sql_statement_small(spark, name):
     base = support.data_dir("sf0.001")
     got = support.spark_rows(job(name)(spark, base))
-    want = support.duck_rows(support.duck(base), reference_sql(name))
+    want = support.duck_rows(support.duck(base), statement_sql(name))
     assert got == want, support.diff(got, want)
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)
-def test_matches_reference_sql_odd(spark, name):
+def test_matches_sql_statement_odd(spark, name):
     base = support.data_dir("odd")
     got = support.spark_rows(job(name)(spark, base))
-    want = support.duck_rows(support.duck(base), reference_sql(name))
+    want = support.duck_rows(support.duck(base), statement_sql(name))
     assert got == want, support.diff(got, want)

@@ -1,0 +1,3 @@
+WITH {{event_log}}
+SELECT DISTINCT stay_id, 0::BIGINT AS alignment_cost, 1.0::DOUBLE AS alignment_fitness, 1.0::DOUBLE AS replay_fitness
+FROM clean_log

@@ -13,7 +13,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 EVENT_LOG_CTES = "event_log_ctes"
 
 
-def reference_sql(name: str) -> str | None:
+def statement_sql(name: str) -> str | None:
     """The SQL statement of job ``name``, or None when the job has none."""
     path = SQL_DIR / f"{name}.sql"
     if name == EVENT_LOG_CTES or not path.exists():
@@ -28,5 +28,5 @@ def reference_sql(name: str) -> str | None:
     return text
 
 
-def reference_sql_names() -> list[str]:
+def statement_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != EVENT_LOG_CTES)
