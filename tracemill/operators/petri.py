@@ -224,30 +224,72 @@ class Alignment:
     firing: list[int] | None  # transitions fired on the model side, silent ones included
 
 
+def fireable_labels(net: Net, marking: tuple[int, ...]) -> frozenset:
+    """Labels of transitions that might still fire from ``marking``.
+
+    Token counts are ignored: a place counts as markable when it holds a token or
+    some possibly fireable transition produces into it. This over-approximates the
+    future, so a label outside the set can only be matched by log moves.
+    """
+    marked = {p for p, k in enumerate(marking) if k}
+    fired: set[int] = set()
+    changed = True
+    while changed:
+        changed = False
+        for t in range(len(net.labels)):
+            if t not in fired and all(p in marked for p, _ in net.pre[t]):
+                fired.add(t)
+                marked.update(p for p, _ in net.post[t])
+                changed = True
+    return frozenset(net.labels[t] for t in fired if net.labels[t] is not None)
+
+
 def align(net: Net, trace: list[str], model_cost: int | None, max_states: int = 100_000,
           moves: Moves | None = None) -> Alignment:
     """A cheapest alignment of ``trace`` with a complete firing sequence of ``net``.
 
     Log and visible model moves cost 1; synchronous and silent moves cost 0.
-    Dijkstra over (trace position, marking), breaking ties towards progress in
-    the trace, so the returned alignment is deterministic. ``status`` is
-    ``limit`` when more than ``max_states`` states would be needed.
+    A* over (trace position, marking): the estimate counts the remaining trace
+    events whose label can no longer fire (each needs a log move), which never
+    overestimates and never decreases along a move, so the first goal reached is
+    optimal. Ties break towards progress in the trace, so the returned alignment
+    is deterministic. ``status`` is ``limit`` when more than ``max_states`` states
+    would be needed.
     """
     if model_cost is None:
         return Alignment("unreachable", None, None, None, None)
     mv = moves or Moves(net)
     n = len(trace)
     bound = n + model_cost
+    labels = sorted(set(trace))
+    lidx = {a: k for k, a in enumerate(labels)}
+    suffix = [[0] * len(labels) for _ in range(n + 1)]
+    for i in range(n - 1, -1, -1):
+        row = list(suffix[i + 1])
+        row[lidx[trace[i]]] += 1
+        suffix[i] = row
+    fire_cache: dict = {}
+    # Places nothing consumes from: tokens beyond the final marking there can never leave.
+    stuck = [p for p in range(len(net.places)) if not net.consumers[p]]
+    dead = 1 << 40
+
+    def estimate(i: int, m: tuple[int, ...]) -> int:
+        if any(m[p] > net.final[p] for p in stuck):
+            return dead
+        ok = fire_cache.get(m)
+        if ok is None:
+            ok = fire_cache[m] = fireable_labels(net, m)
+        return sum(c for a, c in zip(labels, suffix[i]) if c and a not in ok)
+
     start = (0, net.initial)
     best = {start: 0}
     parent: dict = {start: None}
     counter = itertools.count(1)
-    heap = [(0, 0, next(counter), start)]
+    heap = [(estimate(0, net.initial), 0, next(counter), start)]
     goal, tail = None, None
     while heap:
-        cost, _, _, state = heapq.heappop(heap)
-        if cost > best.get(state, cost):
-            continue
+        _, _, _, state = heapq.heappop(heap)
+        cost = best[state]
         i, m = state
         if i == n:
             tail = mv.final_routing(m)
@@ -270,11 +312,14 @@ def align(net: Net, trace: list[str], model_cost: int | None, max_states: int =
             if c2 > bound:
                 continue
             if c2 < best.get(s2, 1 << 60):
+                h = estimate(*s2)
+                if c2 + h > bound:
+                    continue
                 if len(best) >= max_states:
                     return Alignment("limit", None, None, None, None)
                 best[s2] = c2
                 parent[s2] = (state, step, fired)
-                heapq.heappush(heap, (c2, -s2[0], next(counter), s2))
+                heapq.heappush(heap, (c2 + h, -s2[0], next(counter), s2))
     if goal is None:
         return Alignment("unreachable", None, None, None, None)
     steps, firing = [], []
