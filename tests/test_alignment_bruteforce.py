@@ -1,0 +1,78 @@
+"""Alignment costs against brute force over the complete runs of small nets."""
+
+import itertools
+import random
+
+from tracemill.operators import inductive, petri
+
+import pandas as pd
+
+# The Alpha net of the log abcd, acbd, aed (places named by their input and output sets).
+ALPHA_ARCS = [
+    ("source", "a", "consume"),
+    ("p_a_be", "a", "produce"), ("p_a_ce", "a", "produce"),
+    ("p_a_be", "b", "consume"), ("p_a_be", "e", "consume"),
+    ("p_a_ce", "c", "consume"), ("p_a_ce", "e", "consume"),
+    ("p_be_d", "b", "produce"), ("p_be_d", "e", "produce"),
+    ("p_ce_d", "c", "produce"), ("p_ce_d", "e", "produce"),
+    ("p_be_d", "d", "consume"), ("p_ce_d", "d", "consume"),
+    ("sink", "d", "produce"),
+]
+LANGUAGE = ["abcd", "acbd", "aed"]
+
+
+def lcs(x, y):
+    t = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+    for i, a in enumerate(x):
+        for j, b in enumerate(y):
+            t[i + 1][j + 1] = t[i][j] + 1 if a == b else max(t[i][j + 1], t[i + 1][j])
+    return t[-1][-1]
+
+
+def brute_cost(trace, runs):
+    return min(len(trace) + len(r) - 2 * lcs(trace, r) for r in runs)
+
+
+def alpha_net():
+    places = [("source", 1, 0), ("sink", 0, 1)]
+    return petri.build_net(places, [(t, t) for t in "abcde"], ALPHA_ARCS)
+
+
+def inductive_net():
+    tree = pd.DataFrame(
+        [("r", None, 0, "seq", None), ("r.0", "r", 0, "activity", "a"), ("r.1", "r", 1, "xor", None),
+         ("r.1.0", "r.1", 0, "and", None), ("r.1.0.0", "r.1.0", 0, "activity", "b"),
+         ("r.1.0.1", "r.1.0", 1, "activity", "c"), ("r.1.1", "r.1", 1, "activity", "e"),
+         ("r.2", "r", 2, "activity", "d")],
+        columns=["node", "parent", "position", "operator", "label"],
+    )
+    rows = inductive.tree_to_net(tree)
+    return petri.build_net(
+        [(r[1], r[5], r[6]) for r in rows if r[0] == "place"],
+        [(r[2], r[3]) for r in rows if r[0] == "transition"],
+        [(r[1], r[2], r[4]) for r in rows if r[0] == "arc"],
+    )
+
+
+def test_costs_equal_brute_force():
+    rng = random.Random(7)
+    traces = ["".join(t) for n in range(0, 5) for t in itertools.product("abcde", repeat=n)]
+    traces = rng.sample(traces, 300) + ["abcd", "aed", "abd", "abbcd", "dcba", ""]
+    for net in (alpha_net(), inductive_net()):
+        model_cost = petri.cheapest_model_run(net)
+        assert model_cost == 3
+        for t in traces:
+            al = petri.align(net, list(t), model_cost)
+            assert al.status == "ok"
+            assert al.cost == brute_cost(t, LANGUAGE), t
+            assert [s[0] for s in al.steps if s[0] != petri.NO_MOVE] == list(t)
+            model_side = [s[1] for s in al.steps if s[1] != petri.NO_MOVE]
+            assert "".join(model_side) in LANGUAGE
+
+
+def test_replay_of_fitting_traces_is_perfect_on_silent_net():
+    net = inductive_net()
+    for t in LANGUAGE:
+        al = petri.align(net, list(t), petri.cheapest_model_run(net))
+        rp = petri.replay_firing(net, al.firing)
+        assert al.cost == 0 and rp.missing == 0 and rp.remaining == 0 and rp.fitness == 1.0
