@@ -114,3 +114,10 @@ def distribution(cases: DataFrame, attrs: list[str]) -> DataFrame:
     )
     total = F.sum("n_cases").over(Window.partitionBy("attribute"))
     return counts.withColumn("share", F.col("n_cases") / total)
+
+
+def cohort_crosstab(cases: DataFrame, row: str, col: str) -> DataFrame:
+    """Share of each ``col`` value within each ``row`` value, with counts; nulls are values of their own."""
+    counts = cases.groupBy(row, col).agg(F.count(F.lit(1)).alias("n_cases"))
+    total = F.sum("n_cases").over(Window.partitionBy(row))
+    return counts.withColumn("row_total", total).withColumn("share", F.col("n_cases") / F.col("row_total"))

@@ -227,6 +227,4 @@ def admission_by_crowding(spark: SparkSession, base_dir: str) -> DataFrame:
     cases = cohort_cases(spark, base_dir).select("stay_id", "disposition_case").join(
         crowding_cases(spark, base_dir).select("stay_id", "crowded"), "stay_id"
     )
-    counts = cases.groupBy("crowded", "disposition_case").agg(F.count(F.lit(1)).alias("n_cases"))
-    total = F.sum("n_cases").over(Window.partitionBy("crowded"))
-    return counts.withColumn("row_total", total).withColumn("share", F.col("n_cases") / F.col("row_total"))
+    return cs.cohort_crosstab(cases, "crowded", "disposition_case")

@@ -255,3 +255,11 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
             F.lit(name).alias("model_id"), "*"
         ))
     return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def heuristics_token_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per clean case: token counts and replay fitness on the Heuristics net of the clean log."""
+    return _case_scores(spark, base_dir, "heuristics", heuristics_model).select(
+        "stay_id", "produced", "consumed", "missing", "remaining", "skipped",
+        F.col("replay_fitness").alias("fitness"),
+    )

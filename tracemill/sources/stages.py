@@ -67,6 +67,12 @@ def save_stage(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def append_events(events: DataFrame, path: str) -> str:
+    """Append one batch of events to a stored log (columns by name, as the log stores them)."""
+    events.write.mode("append").parquet(path)
+    return path
+
+
 def run_folder(spark: SparkSession, base_dir: str, name: str) -> str:
     """A fresh folder under the stage root for one run's files."""
     return stage_path(spark, base_dir, f"runs/{name}-{uuid.uuid4().hex[:12]}")
