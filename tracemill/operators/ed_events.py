@@ -182,6 +182,51 @@ def conform_events(events: DataFrame, keep: tuple[str, ...] = HIDDEN) -> DataFra
     return events.select(*cols, *[c for c in keep if c in present])
 
 
+def detail_events_one_join(
+    triage: DataFrame, vitalsign: DataFrame, medrecon: DataFrame, pyxis: DataFrame, stays: DataFrame,
+    offset_seconds: int = 1,
+) -> DataFrame:
+    """Triage, vital-sign, reconciliation and dispensation events with a single join to the stays.
+
+    The four detail tables are widened to the log columns and unioned first, so
+    the stay table is shuffled once for all of them rather than once per table.
+    The result equals the union of the four per-table constructors.
+    """
+    def widen(df: DataFrame, label: str, ts, payload: dict[str, Column]) -> DataFrame:
+        return conform_events(
+            df.select(
+                "stay_id",
+                ts.alias("_chart_ts"),
+                F.lit(label).alias("activity"),
+                *[c.alias(n) for n, c in payload.items()],
+            ),
+            keep=("_chart_ts",),
+        ).drop("subject_id", "hadm_id", "timestamps")
+
+    null_ts = F.lit(None).cast("timestamp_ntz")
+    parts = [
+        widen(triage, TRIAGE, null_ts, {c: F.col(c) for c in (*VITALS, "pain", "acuity", "chiefcomplaint")}),
+        widen(vitalsign, VITAL, parse_time_text("charttime"), {c: F.col(c) for c in (*VITALS, "pain", "rhythm")}),
+        widen(medrecon, MEDRECON, parse_time_text("charttime"), {
+            "name": F.col("name"), "gsn": F.col("gsn"), "ndc": F.col("ndc"), "etc_rn": F.col("etc_rn"),
+            "etccode": integer_text("etccode"), "etcdescription": F.col("etcdescription"),
+        }),
+        widen(pyxis, PYXIS, parse_time_text("charttime"), {
+            "name": F.col("name"), "gsn": integer_text("gsn"), "med_rn": F.col("med_rn"), "gsn_rn": F.col("gsn_rn"),
+        }),
+    ]
+    details = reduce(lambda a, b: a.unionByName(b), parts)
+    joined = details.join(_stay_keys(stays), "stay_id", "inner")
+    is_triage = F.col("activity") == TRIAGE
+    ts = F.when(is_triage, shift_seconds("in_ts", offset_seconds)).otherwise(F.col("_chart_ts"))
+    joined = joined.withColumn("timestamps", ts)
+    at_or_after_exit = F.col("timestamps").isNotNull() & F.col("out_ts").isNotNull() & (
+        F.col("timestamps") >= F.col("out_ts")
+    )
+    kept = joined.where(is_triage | ~at_or_after_exit)
+    return kept.select(*LOG_COLUMNS, *_hidden_cols())
+
+
 def build_event_log(parts: list[DataFrame]) -> DataFrame:
     """Bag union of the activities' events in the 31 log columns; repeats are kept."""
     return reduce(lambda a, b: a.unionByName(b), [conform_events(p) for p in parts])

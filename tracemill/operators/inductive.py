@@ -111,8 +111,8 @@ def sequence_cut(acts: list[str], edges: set[tuple[str, str]]) -> list[list[str]
             if not (before(g1, g2) or before(g2, g1)):
                 return None
     # Order groups: a group precedes every group it reaches.
-    parts.sort(key=lambda g1: -sum(1 for g2 in parts if g2 is not g1 and before(g1, g2)))
-    return parts
+    groups_in = list(parts)
+    return sorted(groups_in, key=lambda g1: -sum(1 for g2 in groups_in if g2 is not g1 and before(g1, g2)))
 
 
 def parallel_cut(acts, edges, starts, ends) -> list[list[str]] | None:

@@ -43,7 +43,15 @@ def event_parts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def _build_raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ev.build_event_log(list(event_parts(spark, base_dir).values()))
+    """Arrivals and departures from the stays, and all detail events through one stay join."""
+    src = source(spark, base_dir)
+    st = stays(spark, base_dir)
+    parts = [
+        ev.enter_events(st),
+        ev.discharge_events(st, src.diagnosis),
+        ev.detail_events_one_join(src.triage, src.vitalsign, src.medrecon, src.pyxis, st),
+    ]
+    return ev.build_event_log(parts)
 
 
 def raw_log_stage(spark: SparkSession, base_dir: str) -> DataFrame:
