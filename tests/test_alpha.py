@@ -66,3 +66,12 @@ def test_textbook_inductive_tree_and_fit(spark):
     out = conformance.score_variants(v.select("variant"), nets, align=True, replay=True).collect()
     for r in out:
         assert r.status == "ok" and r.cost == 0 and r.fitness == 1.0 and r.replay_fitness == 1.0
+
+
+def test_alignment_moves_classify_steps(spark):
+    places, transitions, arcs = alpha.alpha_net(textbook_log(spark), ROLES)
+    v = variant_frame(spark, ["abd", "abbcd"])
+    al = conformance.score_variants(v, conformance.net_columns(places, transitions, arcs), align=True)
+    moves = conformance.alignment_moves(al, keys=("variant",)).groupBy("move").count().collect()
+    got = {r.move: r["count"] for r in moves}
+    assert got.get("sync", 0) == 3 + 4 and got.get("log", 0) + got.get("model", 0) == 2

@@ -99,3 +99,17 @@ def test_invalid_and_lost(spark, six):
     assert lost == {106: 0}
     orphans = {(r.table_name, r.stay_id): r.rows for r in construction.orphan_detail_rows(spark, six).collect()}
     assert orphans == {("vitalsign", 999): 1}
+
+
+def test_helpers_agree_with_the_jobs(spark, six):
+    from tracemill.operators import ed_events as ev
+    from tracemill.plans.common import raw_log, source, stays
+
+    st = stays(spark, six)
+    assert ev.keep_valid_cases(raw_log(spark, six), st).count() == 21
+    assert ev.boundary_events(st, source(spark, six).diagnosis).count() == 11
+    ends = st.select("stay_id", st["out_ts"].alias("end_ts"))
+    vit = ev.conform_events(source(spark, six).vitalsign.select(
+        "stay_id", ev.parse_time_text("charttime").alias("timestamps")), keep=())
+    kept = ev.trim_after_end(vit.join(st.select("stay_id"), "stay_id", "left_semi"), ends)
+    assert kept.count() == 4

@@ -197,3 +197,15 @@ def score_variants(
             T.StructField(n, T.LongType()) for n in ("produced", "consumed", "missing", "remaining", "skipped")
         ] + [T.StructField("replay_fitness", T.DoubleType())]
     return rows.mapInPandas(_score_batches(tuple(keys), align, replay, max_states), T.StructType(out_fields))
+
+
+def alignment_moves(alignments: DataFrame, keys: tuple[str, ...] = ("stay_id",)) -> DataFrame:
+    """One row per alignment step in order, classified as sync, model or log move."""
+    steps = alignments.select(*keys, F.posexplode("steps").alias("step", "s"))
+    kind = (
+        F.when(F.col("s.log_label") == F.col("s.model_label"), F.lit("sync"))
+        .when(F.col("s.log_label") == petri.NO_MOVE, F.lit("model"))
+        .when(F.col("s.model_label") == petri.NO_MOVE, F.lit("log"))
+    )
+    return steps.select(*keys, "step", F.col("s.log_label").alias("log_label"),
+                        F.col("s.model_label").alias("model_label"), kind.alias("move"))

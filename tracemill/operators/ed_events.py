@@ -240,3 +240,28 @@ def trim_before_start(log: DataFrame, stays: DataFrame) -> DataFrame:
     )
     pre = log.join(arrivals, "stay_id", "left")
     return pre.where(~early).drop("_arrival")
+
+
+def boundary_events(stays: DataFrame, diagnosis: DataFrame) -> DataFrame:
+    """Bag union of arrivals (no diagnosis) and departures paired with the primary diagnosis."""
+    return conform_events(enter_events(stays)).unionByName(conform_events(discharge_events(stays, diagnosis)))
+
+
+def trim_after_end(events: DataFrame, ends: DataFrame) -> DataFrame:
+    """Drop events at or after their case's end time; a null on either side keeps the event.
+
+    ``ends`` has (stay_id, end_ts), one row per stay.
+    """
+    late = F.col("timestamps").isNotNull() & F.col("end_ts").isNotNull() & (F.col("timestamps") >= F.col("end_ts"))
+    return events.join(ends.select("stay_id", "end_ts"), "stay_id", "left").where(~late).drop("end_ts")
+
+
+def attach_case_ids(events: DataFrame, ids: DataFrame) -> DataFrame:
+    """Stamp each event with its stay's (subject_id, hadm_id); a stay with several id triples fans out."""
+    return events.drop("subject_id", "hadm_id").join(ids.select("stay_id", "subject_id", "hadm_id"), "stay_id")
+
+
+def keep_valid_cases(log: DataFrame, stays: DataFrame) -> DataFrame:
+    """Keep events of stays whose arrival and departure parse with arrival before departure."""
+    valid = stays.where(F.col(STAY_VALID)).select("stay_id")
+    return log.join(valid, "stay_id", "left_semi")

@@ -38,13 +38,28 @@ def zone_of(acuity_group: str = "acuity_group", los_group: str = "los_group"):
     )
 
 
+def los_group(cases: DataFrame, limit_min: float = LOS_LIMIT_MIN) -> DataFrame:
+    """``Normal`` when ``los_min`` is at most the limit, otherwise (null included) ``Prolonged``."""
+    return cases.withColumn(
+        "los_group", F.when(F.col("los_min") <= F.lit(limit_min), F.lit("Normal")).otherwise(F.lit("Prolonged"))
+    )
+
+
+def acuity_group(cases: DataFrame, high=HIGH_ACUITY) -> DataFrame:
+    """``High`` for the urgent acuity levels, otherwise (null included) ``Low``."""
+    return cases.withColumn(
+        "acuity_group", F.when(F.col("acuity_case").isin(*high), F.lit("High")).otherwise(F.lit("Low"))
+    )
+
+
+def zone(cases: DataFrame) -> DataFrame:
+    """Length-of-stay zone from the acuity and length-of-stay groups."""
+    return cases.withColumn("zone", zone_of())
+
+
 def label_cases(cases: DataFrame, limit_min: float = LOS_LIMIT_MIN) -> DataFrame:
     """Add length of stay, its group, the acuity group and the zone to case rows."""
-    out = cs.length_of_stay(cases, limit_min)
-    out = out.withColumn(
-        "acuity_group", F.when(F.col("acuity_case").isin(*HIGH_ACUITY), F.lit("High")).otherwise(F.lit("Low"))
-    )
-    return out.withColumn("zone", zone_of())
+    return zone(acuity_group(cs.length_of_stay(cases, limit_min)))
 
 
 def _build_cohort_cases(spark: SparkSession, base_dir: str) -> DataFrame:
