@@ -127,19 +127,22 @@ def edge_case_share(
     With ``src`` and ``dst`` given, one row per cohort for that edge only, cohorts
     without it included with zero.
     """
-    pairs = _pairs(log, roles, by)
+    keys = list(by) or ["_all"]
+    if not by:
+        log = log.withColumn("_all", F.lit(1))
+    pairs = _pairs(log, roles, tuple(keys))
     has_next = F.col("dst").isNotNull()
-    per_case_edges = pairs.where(has_next).select(*by, roles.case, "src", "dst").distinct()
-    sizes = log.groupBy(*by).agg(F.count_distinct(roles.case).alias("n_cases"))
+    per_case_edges = pairs.where(has_next).select(*keys, roles.case, "src", "dst").distinct()
+    sizes = log.groupBy(*keys).agg(F.count_distinct(roles.case).alias("n_cases"))
     if src is not None:
         hit = per_case_edges.where((F.col("src") == src) & (F.col("dst") == dst))
-        counts = hit.groupBy(*by).agg(F.count(F.lit(1)).alias("cases_with_edge"))
-        out = sizes.join(counts, list(by), "left").withColumn(
+        counts = hit.groupBy(*keys).agg(F.count(F.lit(1)).alias("cases_with_edge"))
+        out = sizes.join(counts, keys, "left").withColumn(
             "cases_with_edge", F.coalesce("cases_with_edge", F.lit(0)).cast("bigint")
         )
         return out.select(*by, "n_cases", "cases_with_edge", (F.col("cases_with_edge") / F.col("n_cases")).alias("share"))
-    counts = per_case_edges.groupBy(*by, "src", "dst").agg(F.count(F.lit(1)).alias("cases_with_edge"))
-    out = counts.join(sizes, list(by), "inner")
+    counts = per_case_edges.groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("cases_with_edge"))
+    out = counts.join(sizes, keys, "inner")
     return out.select(
         *by, "src", "dst", "cases_with_edge", "n_cases", (F.col("cases_with_edge") / F.col("n_cases")).alias("share")
     )

@@ -9,7 +9,6 @@ names in ``spark.checkpoint.dir`` (or ``spark.tracemill.outputDir`` when set).
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,11 +72,6 @@ def append_events(events: DataFrame, path: str) -> str:
     return path
 
 
-def run_folder(spark: SparkSession, base_dir: str, name: str) -> str:
-    """A fresh folder under the stage root for one run's files."""
-    return stage_path(spark, base_dir, f"runs/{name}-{uuid.uuid4().hex[:12]}")
-
-
 _MATERIALIZED: dict[tuple[str, str, str], str] = {}
 
 
