@@ -9,6 +9,7 @@ names in ``spark.checkpoint.dir`` (or ``spark.tracemill.outputDir`` when set).
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +74,8 @@ def append_events(events: DataFrame, path: str) -> str:
 
 
 _MATERIALIZED: dict[tuple[str, str, str], str] = {}
+_LOCKS: dict[tuple[str, str, str], threading.Lock] = {}
+_GUARD = threading.Lock()
 
 
 def materialized(spark: SparkSession, base_dir: str, name: str, build, refresh: bool = False) -> DataFrame:
@@ -82,8 +85,12 @@ def materialized(spark: SparkSession, base_dir: str, name: str, build, refresh:
     lineage and survives the loss of executors.
     """
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), name)
-    path = _MATERIALIZED.get(key)
-    if path is None or refresh:
-        path = save_stage(build(), stage_path(spark, base_dir, name))
-        _MATERIALIZED[key] = path
+    with _GUARD:
+        lock = _LOCKS.setdefault(key, threading.Lock())
+    # Jobs started from several threads of one application build each stage once.
+    with lock:
+        path = _MATERIALIZED.get(key)
+        if path is None or refresh:
+            path = save_stage(build(), stage_path(spark, base_dir, name))
+            _MATERIALIZED[key] = path
     return spark.read.parquet(path)
