@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tracemill.operators import graphs as g
 from tracemill.operators.tracelog import ED_ROLES, LogRoles
+from tracemill.sources.stages import checkpoint_dir
 
 MAX_LABELS = 16
 SOURCE, SINK = "source", "sink"
@@ -32,15 +33,17 @@ def alpha_net(log: DataFrame, roles: LogRoles = ED_ROLES, by: tuple[str, ...] =
     transition, label); arcs: (by..., place, transition, direction).
     """
     keys = list(by)
+    checkpoint_dir(log.sparkSession)
     labels = g.alphabet(log, roles, by).withColumn(
         "labels",
         F.when(
             F.size("labels") <= max_labels, F.col("labels")
         ).otherwise(F.raise_error(F.lit(f"alpha miner: more than {max_labels} activity labels"))),
-    )
+    ).checkpoint()
     idx = labels.select(*keys, F.posexplode("labels").alias("i", "label"))
     dfg = g.directly_follows(log, roles, by)
-    rel = g.footprint(log, dfg, roles, by)
+    # The log-sized passes run once each; everything after works on these small tables.
+    rel = g.footprint(log, dfg, roles, by).checkpoint()
     ia = idx.select(*keys, F.col("label").alias("a"), F.col("i").alias("ia"))
     ib = idx.select(*keys, F.col("label").alias("b"), F.col("i").alias("ib"))
     per_label = (
@@ -113,7 +116,7 @@ def alpha_net(log: DataFrame, roles: LogRoles = ED_ROLES, by: tuple[str, ...] =
     place_arcs = place_arcs.unionByName(
         named.select(*keys, "place", F.explode("lb").alias("transition"), F.lit("consume").alias("direction"))
     )
-    se = g.start_end_activities(log, roles, by)
+    se = g.start_end_activities(log, roles, by).checkpoint()
     io_arcs = se.where(F.col("n_start") > 0).select(
         *keys, F.lit(SOURCE).alias("place"), F.col("activity").alias("transition"), F.lit("consume").alias("direction")
     ).unionByName(
