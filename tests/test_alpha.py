@@ -75,3 +75,24 @@ def test_alignment_moves_classify_steps(spark):
     moves = conformance.alignment_moves(al, keys=("variant",)).groupBy("move").count().collect()
     got = {r.move: r["count"] for r in moves}
     assert got.get("sync", 0) == 3 + 4 and got.get("log", 0) + got.get("model", 0) == 2
+
+
+def test_relational_replay_equals_python_replay_on_data(spark):
+    import support
+    from tracemill.plans import models
+
+    base = support.data_dir("sf0.001")
+    places, transitions, arcs = models.alpha_model(spark, base)
+    net = petri.build_net(
+        [(r.place, r.initial_tokens, r.final_tokens) for r in places.collect()],
+        [(r.transition, r.label) for r in transitions.collect()],
+        [(r.place, r.transition, r.direction) for r in arcs.collect()],
+    )
+    variants = models.case_variants(spark, base).select("variant")
+    rel = conformance.replay_relational(variants, transitions, arcs).collect()
+    assert rel
+    for r in rel:
+        py = petri.token_replay(net, list(r.variant))
+        assert (r.produced, r.consumed, r.missing, r.remaining, r.skipped) == (
+            py.produced, py.consumed, py.missing, py.remaining, py.skipped)
+        assert abs(r.fitness - py.fitness) < 1e-12
