@@ -113,3 +113,14 @@ def test_helpers_agree_with_the_jobs(spark, six):
         "stay_id", ev.parse_time_text("charttime").alias("timestamps")), keep=())
     kept = ev.trim_after_end(vit.join(st.select("stay_id"), "stay_id", "left_semi"), ends)
     assert kept.count() == 4
+
+
+def test_source_csv_round_trip(spark, six):
+    from tracemill.sources.ed_tables import read_source_csv, read_table
+
+    for table in ("edstays", "triage", "medrecon"):
+        df = read_table(spark, six, table)
+        path = os.path.join(tempfile.mkdtemp(prefix="csv-"), table)
+        df.write.option("header", True).option("escape", '"').csv(path)
+        back = read_source_csv(spark, table, path)
+        assert sorted(back.collect()) == sorted(df.collect())
