@@ -5,6 +5,8 @@ import tempfile
 
 import pytest
 
+import support
+
 from tracemill.plans import cohorts, construction, profiling
 from tracemill.sources.ed_tables import SCHEMAS
 
@@ -123,4 +125,4 @@ def test_source_csv_round_trip(spark, six):
         path = os.path.join(tempfile.mkdtemp(prefix="csv-"), table)
         df.write.option("header", True).option("escape", '"').csv(path)
         back = read_source_csv(spark, table, path)
-        assert sorted(back.collect()) == sorted(df.collect())
+        assert support.spark_rows(back) == support.spark_rows(df)
