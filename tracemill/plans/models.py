@@ -119,7 +119,7 @@ def alpha_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
     return case_traces(spark, base_dir).join(scores, "variant").select("stay_id", "status", "cost", "fitness", "steps")
 
 
-def alignment_summary(alignments: DataFrame, trace_length: str | None = None) -> DataFrame:
+def alignment_summary(alignments: DataFrame) -> DataFrame:
     """Mean fitness over cases aligned ``ok``, total cost, move totals and excluded cases."""
     ok = F.col("status") == "ok"
     moves = F.coalesce(F.col("steps"), F.array())

@@ -4,7 +4,6 @@ timing of transitions, loops, edge coverage and heuristics dependency measures."
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracemill.operators import ed_events as ev
 from tracemill.operators import graphs as g
