@@ -14,61 +14,85 @@ from pyspark.sql import functions as F
 from tracemill.llm.shared import stored
 
 COUNT_SLOTS = 1 << 16
+#: Lookup tables of up to this many rows are sent to every task; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 _LINE = ["doc", "line"]
 
 
+def _split(text: Column) -> Column:
+    """Lower-cased words between ASCII white space; the array may hold one kind of empty word."""
+    return F.split(F.lower(F.translate(text, "\t\n\r\f\v", "     ")), " ")
+
+
 def words_in(line: Column) -> Column:
     """Distinct lower-cased words of a line."""
-    return F.array_distinct(F.split(F.lower(F.trim(F.regexp_replace(line, r"\s+", " "))), " "))
+    return F.array_remove(F.array_distinct(_split(line)), "")
 
 
-def _slot(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(COUNT_SLOTS))
+def _lookup(small: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if its size allows that."""
+    return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
 
 
-def _rarity(lines: DataFrame) -> Column:
-    """Array of word counts by hash slot over all lines: any fixed order is exact, a rare-first one is fast."""
-    slots = lines.select(F.explode("words").alias("word")).groupBy(_slot(F.col("word"))).count()
-    counts = [0] * COUNT_SLOTS
+def _rarity(docs: DataFrame) -> Column:
+    """Array of word counts, in powers of two, by the words' hash slots over all texts.
+
+    Any fixed order of the words gives exact results; from rare to common is the fast one.
+    """
+    words = docs.select(F.explode(_split(F.col("text"))).alias("word"))
+    slots = words.groupBy(F.xxhash64("word").bitwiseAND(COUNT_SLOTS - 1).alias("slot")).count()
+    classes = [0] * COUNT_SLOTS
     for slot, n in slots.collect():  # at most COUNT_SLOTS rows
-        counts[slot] = n
-    return F.split(F.lit(",".join(map(str, counts))), ",").cast("array<long>")
+        classes[slot] = n.bit_length()
+    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<long>")
 
 
-def _first_lines(lines: DataFrame, threshold: float) -> DataFrame:
+def _first_lines(docs: DataFrame, lines: DataFrame, threshold: float, min_words: int) -> DataFrame:
     """The first line of each word sequence, with what the join needs to know of it.
 
-    ``index`` holds the words, as hashes, that a similar line must share one of: the rarest, and
-    one more than the words it may miss. ``parity`` has a bit for each of 64 word classes of which
-    the line holds an odd number; two sets differ by at least as many words as their parities do in bits.
+    ``index`` holds the words, as hashes below their count, that a similar line must share one of: the
+    rarest, and one more than the words it may miss. ``parity`` has a bit for each of 64 word classes of
+    which the line holds an odd number; two sets differ by at least as many words as their parities do in
+    bits. Lines of fewer than ``min_words`` words are all kept, without index.
     """
-    rarity = _rarity(lines)
-    n = F.size("words")
-    ranked = F.array_sort(
-        F.transform("words", lambda w: F.struct(F.get(rarity, _slot(w)).alias("n"), F.xxhash64(w).alias("word")))
-    )
+    rarity = _rarity(docs)
+    low = (1 << 57) - 1
+
+    def ranked(word: Column) -> Column:
+        count = F.get(rarity, word.bitwiseAND(COUNT_SLOTS - 1))
+        return F.shiftleft(count, 57).bitwiseOR(word.bitwiseAND(low))
+
     one = F.lit(1).cast("long")
-    parity = F.aggregate(
-        "words",
-        F.lit(0).cast("long"),
-        lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(F.hash(w), F.lit(64)))),
-    )
-    keyed = lines.select(
+    hashed = lines.select(*_LINE, F.transform(words_in(F.col("content")), lambda w: F.xxhash64(w)).alias("words"))
+    n = F.size("words")
+    keyed = hashed.select(
         *_LINE,
-        F.xxhash64("words").alias("k1"),
-        F.xxhash64(F.lit(1), "words").alias("k2"),
+        F.when(n >= min_words, F.xxhash64("words")).otherwise(F.xxhash64(*_LINE)).alias("k1"),
+        F.when(n >= min_words, F.xxhash64(F.lit(1), "words")).otherwise(F.lit(0)).alias("k2"),
         n.alias("n"),
-        parity.alias("parity"),
-        F.slice(ranked["word"], F.lit(1), (n - F.ceil(n * threshold - 1e-9) + 1).cast("int")).alias("index"),
+        F.aggregate(
+            "words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int")))
+        ).alias("parity"),
+        F.when(
+            n >= min_words,
+            F.slice(F.sort_array(F.transform("words", ranked)), F.lit(1), (n - F.ceil(n * threshold - 1e-9) + 1).cast("int")),
+        ).alias("index"),
     )
     first = Window.partitionBy("k1", "k2").orderBy(*_LINE)
     return keyed.withColumn("nth", F.row_number().over(first)).where("nth = 1").drop("k1", "k2", "nth")
 
 
-def _entries(lines: DataFrame) -> DataFrame:
-    """One row per index word of each line, with the line's place and filter values as ``at``."""
-    return lines.select(F.posexplode("index").alias("i", "word"), *_LINE, "n", "parity").select(
-        "word", F.struct(*_LINE, "n", "parity", "i").alias("at")
+def _shared_entries(firsts: DataFrame) -> DataFrame:
+    """One row per index word and line, for words that index several lines, with the word's earliest line as ``hub``."""
+    entries = firsts.select(F.posexplode("index").alias("i", "word"), *_LINE, "n", "parity")
+    at = F.struct(*_LINE, "n", "parity", "i")
+    by_word = Window.partitionBy("word").orderBy(*_LINE)
+    return (
+        entries.select("word", at.alias("at"), *_LINE)
+        .withColumn("hub", F.first("at").over(by_word.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("next", F.lead("line").over(by_word))
+        .where((F.col("hub") != F.col("at")) | F.col("next").isNotNull())
+        .select("word", "at", "hub")
     )
 
 
@@ -84,20 +108,21 @@ def _may_match(x: Column, y: Column, threshold: float) -> Column:
     )
 
 
-def _later_matches(sources: DataFrame, entries: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """Lines in ``entries`` that match an earlier line in ``sources``, verified on their words."""
-    x, y = sources.select("word", F.col("at").alias("x")), entries.select("word", F.col("at").alias("y"))
-    pairs = x.join(y, "word").where(_may_match(F.col("x"), F.col("y"), threshold))
+def _verified(candidates: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """The later lines (``doc``, ``line``) of the pairs ``x``, ``y`` whose words are similar enough."""
     place = [F.struct(F.col(f"{c}.doc"), F.col(f"{c}.line")).alias(c) for c in ("x", "y")]
-    pairs = stored(pairs.select(*place).distinct(), "line-pairs")
-    ends = pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct()
-    texts = stored(lines.withColumn("at", F.struct(*_LINE)).join(ends, "at", "left_semi").select("at", "words"), "pair-lines")
-    verified = (
-        pairs.join(texts.select(F.col("at").alias("x"), F.col("words").alias("a")), "x")
-        .join(texts.select(F.col("at").alias("y"), F.col("words").alias("b")), "y")
+    pairs = stored(candidates.where(_may_match(F.col("x"), F.col("y"), threshold)).select(*place).distinct(), "line-pairs")
+    ends = stored(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct().select("at.*"), "pair-ends")
+    texts = stored(
+        lines.join(_lookup(ends), _LINE, "left_semi").select(F.struct(*_LINE).alias("at"), "content"), "pair-lines"
+    )
+    similar = (
+        pairs.join(texts.select(F.col("at").alias("x"), F.col("content").alias("a")), "x")
+        .join(texts.select(F.col("at").alias("y"), F.col("content").alias("b")), "y")
+        .select("y", words_in(F.col("a")).alias("a"), words_in(F.col("b")).alias("b"))
         .where(F.size(F.array_intersect("a", "b")) >= F.size(F.array_union("a", "b")) * threshold - 1e-9)
     )
-    return stored(verified.select("y.doc", "y.line").distinct(), "line-matches")
+    return stored(similar.select("y.doc", "y.line").distinct(), "line-matches")
 
 
 def kept_lines(
@@ -109,15 +134,15 @@ def kept_lines(
     That settles groups of many near copies at a cost that grows with the group, not with its square;
     the second pass compares all pairs among the lines that are left.
     """
-    cut = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    lines = cut.select(*_LINE, words_in(F.col("content")).alias("words"))
-    left = stored(_first_lines(lines.where(F.size("words") >= min_words), threshold), "first-lines")
-    entries = _entries(left)
-    earliest = entries.groupBy("word").agg(F.min("at").alias("at"))
-    left = left.join(_later_matches(earliest, entries, lines, threshold), _LINE, "left_anti")
-    entries = _entries(left)
-    left = left.join(_later_matches(entries, entries, lines, threshold), _LINE, "left_anti")
-    return left.select(*_LINE).unionByName(lines.where(F.size("words") < min_words).select(*_LINE))
+    docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    firsts = stored(_first_lines(docs, lines, threshold, min_words), "first-lines")
+    entries = stored(_shared_entries(firsts), "index-entries")
+    near = _verified(entries.select(F.col("hub").alias("x"), F.col("at").alias("y")), lines, threshold)
+    left = entries.select("word", "at", "at.doc", "at.line").join(_lookup(near), _LINE, "left_anti")
+    pairs = left.select("word", F.col("at").alias("x")).join(left.select("word", F.col("at").alias("y")), "word")
+    matched = near.unionByName(_verified(pairs, lines, threshold))
+    return firsts.select(*_LINE).join(matched, _LINE, "left_anti")
 
 
 def dedup_lines(
@@ -132,10 +157,13 @@ def dedup_lines(
     stay null. Adds ``n_lines`` and ``n_removed``; columns of these names are replaced. Keys must be unique.
     """
     kept = kept_lines(docs, threshold, min_words, key, text)
-    by_doc = kept.groupBy(F.col("doc").alias(key)).agg(F.array_sort(F.collect_list("line")).alias("_kept"))
+    by_doc = stored(
+        kept.groupBy(F.col("doc").alias(key)).agg(F.array_sort(F.collect_list("line")).alias("_kept")), "kept-lines"
+    )
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     lines = F.split(text, "\n")
-    joined = docs.select(*names).join(by_doc, key, "left").withColumn("_kept", F.coalesce("_kept", F.array().cast("array<int>")))
+    joined = docs.select(*names).join(_lookup(by_doc), key, "left")
+    joined = joined.withColumn("_kept", F.coalesce("_kept", F.array().cast("array<int>")))
     rebuilt = F.array_join(F.transform("_kept", lambda i: F.get(lines, i)), "\n")
     out = joined.withColumns(
         {
