@@ -10,9 +10,3 @@ def integer_text(c: str | Column) -> Column:
     """A numeric code as integer text: ``37024.0`` gives ``'37024'``; null stays null."""
     c = F.col(c) if isinstance(c, str) else c
     return c.try_cast("bigint").cast("string")
-
-
-def label_list_text(c: str | Column, sep: str = ",") -> Column:
-    """Join an array of labels with ``sep``, adding no spaces."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.array_join(c, sep)

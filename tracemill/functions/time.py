@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shapes of time text: a full timestamp, or a bare date meaning midnight.
-FULL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DATE_ONLY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+FULL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DATE_ONLY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 TIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -56,10 +56,6 @@ def time_shape(c: str | Column) -> Column:
     )
 
 
-def format_time(c: str | Column) -> Column:
-    """Timestamp to whole-second text; midnight prints as ``00:00:00``."""
-    return F.date_format(_col(c), TIME_TEXT_FORMAT)
-
 
 def shift_seconds(c: str | Column, seconds: int) -> Column:
     """Add a whole number of seconds; null stays null."""

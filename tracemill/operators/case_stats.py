@@ -87,14 +87,6 @@ def length_of_stay(intervals: DataFrame, limit_min: float = 500.0) -> DataFrame:
     )
 
 
-def first_value_of(log: DataFrame, activity: str, attr: str, alias: str, roles: LogRoles = ED_ROLES) -> DataFrame:
-    """Per case, ``attr`` on the first ``activity`` event in trace order, even when that value is null."""
-    return (
-        log.where(F.col(roles.activity) == activity)
-        .groupBy(roles.case)
-        .agg(F.min_by(F.col(attr), trace_order_key(roles)).alias(alias))
-    )
-
 
 def first_non_null(log: DataFrame, attr: str, alias: str, roles: LogRoles = ED_ROLES) -> DataFrame:
     """Per case, the first non-null ``attr`` in trace order; null when the case has none."""
@@ -121,13 +113,3 @@ def cohort_crosstab(cases: DataFrame, row: str, col: str) -> DataFrame:
     counts = cases.groupBy(row, col).agg(F.count(F.lit(1)).alias("n_cases"))
     total = F.sum("n_cases").over(Window.partitionBy(row))
     return counts.withColumn("row_total", total).withColumn("share", F.col("n_cases") / F.col("row_total"))
-
-
-def restrict_to_cases(log: DataFrame, cases: DataFrame, case: str = "stay_id") -> DataFrame:
-    """All events of the given cases (a semi-join; the case ids never leave the executors)."""
-    return log.join(cases.select(case), case, "left_semi")
-
-
-def attach_case_features(log: DataFrame, cases: DataFrame, case: str = "stay_id") -> DataFrame:
-    """Add one-row-per-case columns to every event of the case."""
-    return log.join(cases, case, "left")

@@ -112,7 +112,7 @@ def _rows(v) -> list:
     return out
 
 
-def _score_batches(by: tuple[str, ...], do_align: bool, do_replay: bool, max_states: int):
+def _score_batches(by: tuple[str, ...], do_align: bool, do_replay: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache: dict = {}
         for pdf in batches:
@@ -133,9 +133,7 @@ def _score_batches(by: tuple[str, ...], do_align: bool, do_replay: bool, max_sta
                 for k in by:
                     out[k].append(rd[k])
                 out["variant"].append(trace)
-                # Without silent transitions the search space is far smaller: allow more states.
-                budget = max_states if net.silent else 10 * max_states
-                al = petri.align(net, trace, model_cost, budget, mv) if (do_align or net.silent) else None
+                al = petri.align(net, trace, model_cost, mv) if (do_align or net.silent) else None
                 if do_align:
                     res["status"].append(al.status)
                     res["cost"].append(al.cost)
@@ -170,7 +168,7 @@ def _score_batches(by: tuple[str, ...], do_align: bool, do_replay: bool, max_sta
 
 def score_variants(
     variants: DataFrame, nets: DataFrame, by: tuple[str, ...] = (), align: bool = True, replay: bool = False,
-    max_states: int = 20_000, partitions: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Align and/or replay each distinct variant against its cohort's net on executors.
 
@@ -196,7 +194,7 @@ def score_variants(
         out_fields += [
             T.StructField(n, T.LongType()) for n in ("produced", "consumed", "missing", "remaining", "skipped")
         ] + [T.StructField("replay_fitness", T.DoubleType())]
-    return rows.mapInPandas(_score_batches(tuple(keys), align, replay, max_states), T.StructType(out_fields))
+    return rows.mapInPandas(_score_batches(tuple(keys), align, replay), T.StructType(out_fields))
 
 
 def alignment_moves(alignments: DataFrame, keys: tuple[str, ...] = ("stay_id",)) -> DataFrame:

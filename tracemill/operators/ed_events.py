@@ -232,15 +232,6 @@ def build_event_log(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), [conform_events(p) for p in parts])
 
 
-def trim_before_start(log: DataFrame, stays: DataFrame) -> DataFrame:
-    """Opt-in trim: drop events strictly before their stay's arrival."""
-    arrivals = stays.select("stay_id", F.col("in_ts").alias("_arrival"))
-    early = F.col("timestamps").isNotNull() & F.col("_arrival").isNotNull() & (
-        F.col("timestamps") < F.col("_arrival")
-    )
-    pre = log.join(arrivals, "stay_id", "left")
-    return pre.where(~early).drop("_arrival")
-
 
 def boundary_events(stays: DataFrame, diagnosis: DataFrame) -> DataFrame:
     """Bag union of arrivals (no diagnosis) and departures paired with the primary diagnosis."""
@@ -256,10 +247,6 @@ def trim_after_end(events: DataFrame, ends: DataFrame) -> DataFrame:
     return events.join(ends.select("stay_id", "end_ts"), "stay_id", "left").where(~late).drop("end_ts")
 
 
-def attach_case_ids(events: DataFrame, ids: DataFrame) -> DataFrame:
-    """Stamp each event with its stay's (subject_id, hadm_id); a stay with several id triples fans out."""
-    return events.drop("subject_id", "hadm_id").join(ids.select("stay_id", "subject_id", "hadm_id"), "stay_id")
-
 
 def keep_valid_cases(log: DataFrame, stays: DataFrame) -> DataFrame:
     """Keep events of stays whose arrival and departure parse with arrival before departure."""

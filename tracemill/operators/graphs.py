@@ -177,7 +177,3 @@ def dependency_graph(
         loop2.alias("loop2"),
         (dependency >= F.lit(threshold)).alias("kept"),
     )
-
-
-def cohort_sizes(log: DataFrame, roles: LogRoles = ED_ROLES, by: tuple[str, ...] = ()) -> DataFrame:
-    return log.groupBy(*by).agg(F.count_distinct(roles.case).alias("n_cases"))

@@ -244,8 +244,7 @@ def fireable_labels(net: Net, marking: tuple[int, ...]) -> frozenset:
     return frozenset(net.labels[t] for t in fired if net.labels[t] is not None)
 
 
-def align(net: Net, trace: list[str], model_cost: int | None, max_states: int = 100_000,
-          moves: Moves | None = None) -> Alignment:
+def align(net: Net, trace: list[str], model_cost: int | None, moves: Moves | None = None) -> Alignment:
     """A cheapest alignment of ``trace`` with a complete firing sequence of ``net``.
 
     Log and visible model moves cost 1; synchronous and silent moves cost 0.
@@ -253,8 +252,8 @@ def align(net: Net, trace: list[str], model_cost: int | None, max_states: int =
     events whose label can no longer fire (each needs a log move), which never
     overestimates and never decreases along a move, so the first goal reached is
     optimal. Ties break towards progress in the trace, so the returned alignment
-    is deterministic. ``status`` is ``limit`` when more than ``max_states`` states
-    would be needed.
+    is deterministic. Nothing costs more than removing the whole trace and running the
+    model alone, which bounds the search.
     """
     if model_cost is None:
         return Alignment("unreachable", None, None, None, None)
@@ -315,8 +314,6 @@ def align(net: Net, trace: list[str], model_cost: int | None, max_states: int =
                 h = estimate(*s2)
                 if c2 + h > bound:
                     continue
-                if len(best) >= max_states:
-                    return Alignment("limit", None, None, None, None)
                 best[s2] = c2
                 parent[s2] = (state, step, fired)
                 heapq.heappush(heap, (c2 + h, -s2[0], next(counter), s2))

@@ -89,40 +89,3 @@ def variants(trace_df: DataFrame, by: tuple[str, ...] = (), sep: str = ",") -> D
         F.col("trace").alias("variant"),
         "n_cases",
     )
-
-
-def as_event_log(df: DataFrame, case: str, activity: str, ts: str, order: str | None = None) -> DataFrame:
-    """Bind column roles by renaming to ``case_id``, ``activity``, ``ts`` (and ``event_order``).
-
-    Of several columns with the same name, the first is kept.
-    """
-    first: dict[str, int] = {}
-    for i, name in enumerate(df.columns):
-        first.setdefault(name, i)
-    out = df.toDF(*[f"_c{i}" for i in range(len(df.columns))]).select(
-        *[F.col(f"_c{i}").alias(name) for name, i in first.items()]
-    )
-    renames = {case: "case_id", activity: "activity", ts: "ts"}
-    if order:
-        renames[order] = "event_order"
-    return out.withColumnsRenamed(renames)
-
-
-def filter_activities(log: DataFrame, labels, roles: LogRoles = ED_ROLES) -> DataFrame:
-    """Keep events whose label is one of ``labels``."""
-    return log.where(F.col(roles.activity).isin(*labels))
-
-
-def filter_cases(log: DataFrame, attr: str, values) -> DataFrame:
-    """Keep events whose case attribute ``attr`` is one of ``values`` (nulls are dropped)."""
-    return log.where(F.col(attr).isin(*values))
-
-
-def sort_log(log: DataFrame, roles: LogRoles = ED_ROLES, by_case: bool = True) -> DataFrame:
-    """Order events by case then trace order, or by time alone; null times last.
-
-    A global sort is a range-partitioned shuffle: use it only before a sink that
-    needs ordered files.
-    """
-    keys = [F.col(roles.ts).asc_nulls_last(), roles.order_expr()]
-    return log.orderBy(*([F.col(roles.case)] if by_case else []), *keys)

@@ -117,7 +117,7 @@ def sample_fraction_frame(cases: DataFrame, target: int = TARGET_EVENTS) -> Data
     return cases.agg(F.coalesce(F.sum("n_events"), F.lit(0)).cast("bigint").alias("events")).select(
         "events",
         F.lit(target).cast("bigint").alias("target_events"),
-        F.least(F.lit(1.0), F.try_divide(F.lit(float(target)), F.col("events").cast("double"))).alias("fraction"),
+        F.when(F.col("events") > 0, F.least(F.lit(1.0), F.lit(float(target)) / F.col("events"))).alias("fraction"),
     )
 
 

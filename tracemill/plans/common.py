@@ -54,14 +54,14 @@ def _build_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.build_event_log(parts)
 
 
-def raw_log_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+def raw_log_stage(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
     """The stored raw log with hidden columns ``_stay_valid`` and ``_arrival``."""
-    return materialized(spark, base_dir, RAW_LOG_STAGE, lambda: _build_raw(spark, base_dir))
+    return materialized(spark, base_dir, RAW_LOG_STAGE, lambda: _build_raw(spark, base_dir), refresh)
 
 
-def raw_log(spark: SparkSession, base_dir: str) -> DataFrame:
+def raw_log(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
     """All six activities' events in the 31 log columns, repeats kept, no stay dropped."""
-    return raw_log_stage(spark, base_dir).select(*ev.LOG_COLUMNS)
+    return raw_log_stage(spark, base_dir, refresh).select(*ev.LOG_COLUMNS)
 
 
 def clean_log(spark: SparkSession, base_dir: str, hidden: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.text import integer_text
@@ -122,13 +122,13 @@ def pyxis_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ed_event_log_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw event log: all six activities in 31 columns, stored as a replaceable stage."""
-    return raw_log(spark, base_dir)
+    """The raw event log: all six activities in 31 columns, built anew and stored."""
+    return raw_log(spark, base_dir, refresh=True)
 
 
 def ed_event_log_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean event log, stored as its own replaceable stage table."""
-    return materialized(spark, base_dir, CLEAN_LOG_STAGE, lambda: clean_log(spark, base_dir))
+    """The clean event log, built anew and stored as a table of its own."""
+    return materialized(spark, base_dir, CLEAN_LOG_STAGE, lambda: clean_log(spark, base_dir), refresh=True)
 
 
 def case_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,11 +181,22 @@ def trimmed_after_discharge(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union(frames)
 
 
+def _before_arrival() -> Column:
+    return F.coalesce(F.col("timestamps") < F.col(ARRIVAL), F.lit(False))
+
+
+def study_population_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean log without events strictly before their stay's arrival, so every trace starts with it.
+
+    Events at the arrival and events without a time stay.
+    """
+    return clean_log(spark, base_dir, hidden=True).where(~_before_arrival()).select(*ev.LOG_COLUMNS)
+
+
 def pre_arrival_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean-log events strictly before their stay's arrival, which an opt-in trim removes."""
     log = clean_log(spark, base_dir, hidden=True)
-    early = F.col("timestamps").isNotNull() & F.col(ARRIVAL).isNotNull() & (F.col("timestamps") < F.col(ARRIVAL))
-    return log.where(early).select(
+    return log.where(_before_arrival()).select(
         "stay_id", "activity", "timestamps",
         F.col(ARRIVAL).alias("arrival"),
         (F.timestamp_diff("MICROSECOND", F.col("timestamps"), F.col(ARRIVAL)) / F.lit(60_000_000.0)).alias(

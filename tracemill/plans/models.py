@@ -214,30 +214,6 @@ def _case_scores(spark: SparkSession, base_dir: str, name: str, model) -> DataFr
     return case_traces(spark, base_dir).join(_scores(spark, base_dir, name, model), "variant")
 
 
-def conformance_summary(cases: DataFrame) -> DataFrame:
-    """Replay and alignment fitness of a log on one model, each case counted once."""
-    ok = F.col("status") == "ok"
-    moves = F.coalesce(F.col("steps"), F.array())
-    return cases.agg(
-        F.count(F.lit(1)).alias("n_cases"),
-        F.avg("replay_fitness").alias("replay_fitness"),
-        F.avg(F.when(ok, F.col("fitness"))).alias("alignment_fitness"),
-        F.count_if(~ok).alias("excluded_cases"),
-        *[F.sum(c).cast("bigint").alias(c) for c in ("produced", "consumed", "missing", "remaining")],
-        F.coalesce(F.sum(F.when(ok, F.col("cost"))), F.lit(0)).cast("bigint").alias("total_cost"),
-        F.coalesce(F.sum(F.when(ok, F.size(F.filter(moves, lambda s: s["log_label"] == s["model_label"])))), F.lit(0))
-        .cast("bigint").alias("sync_moves"),
-        F.coalesce(F.sum(F.when(ok, F.size(F.filter(moves, lambda s: s["model_label"] == ">>")))), F.lit(0))
-        .cast("bigint").alias("log_moves"),
-        F.coalesce(F.sum(F.when(ok, F.size(F.filter(moves, lambda s: s["log_label"] == ">>")))), F.lit(0))
-        .cast("bigint").alias("model_moves"),
-        F.coalesce(F.sum(F.when(ok, F.col("silent_moves"))), F.lit(0)).cast("bigint").alias("silent_moves"),
-    )
-
-
-def heuristics_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Token-replay and alignment fitness of the clean log on its Heuristics net."""
-    return conformance_summary(_case_scores(spark, base_dir, "heuristics", heuristics_model))
 
 
 def inductive_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,21 +221,3 @@ def inductive_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
     return _case_scores(spark, base_dir, "inductive", inductive_model).select(
         "stay_id", F.col("cost").alias("alignment_cost"), F.col("fitness").alias("alignment_fitness"), "replay_fitness"
     )
-
-
-def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alpha, Heuristics and Inductive models of the clean log side by side."""
-    rows = []
-    for name, model in (("alpha", alpha_model), ("heuristics", heuristics_model), ("inductive", inductive_model)):
-        rows.append(conformance_summary(_case_scores(spark, base_dir, name, model)).select(
-            F.lit(name).alias("model_id"), "*"
-        ))
-    return rows[0].unionByName(rows[1]).unionByName(rows[2])
-
-
-def heuristics_token_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per clean case: token counts and replay fitness on the Heuristics net of the clean log."""
-    return _case_scores(spark, base_dir, "heuristics", heuristics_model).select(
-        "stay_id", "produced", "consumed", "missing", "remaining", "skipped",
-        F.col("replay_fitness").alias("fitness"),
-    )

@@ -1,15 +1,16 @@
 """Stored stage tables and shared folders.
 
-A stage is a named intermediate result written as Parquet and replaced on rerun,
-so a pipeline can be restarted from any stage and later jobs read a short lineage
-instead of recomputing joins. Stages live under the shared folder the cluster
-names in ``spark.checkpoint.dir`` (or ``spark.tracemill.outputDir`` when set).
+A stage is a named intermediate result written as Parquet, so later jobs read a short
+lineage instead of recomputing joins. It is built anew when its source files change, each
+time in a new folder: tables that were read before keep working. Stages, exports and stream
+state live in one fixed folder that the driver and all executors share.
 """
 
 from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,38 +18,30 @@ OUTPUT_DIR_CONF = "spark.tracemill.outputDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def _conf(spark: SparkSession, key: str) -> str | None:
-    try:
-        value = spark.conf.get(key, None)
-    except Exception:
-        value = None
-    return value or None
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting one only when the session names none.
+def output_root(spark: SparkSession) -> str:
+    """Root folder of everything the jobs write; the same one for every application with the same settings.
 
-    The fallback sits in the session's warehouse folder, which is the shared
-    storage of a cluster deployment.
+    It is ``spark.tracemill.outputDir``, or a folder in ``spark.checkpoint.dir``. Only a session on one
+    machine may do without both and then writes to its warehouse; a cluster raises ValueError.
     """
-    current = spark.sparkContext.getCheckpointDir() or _conf(spark, CHECKPOINT_CONF)
-    if not current:
-        warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
-        current = f"{warehouse.rstrip('/')}/_checkpoints"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(current)
-    return spark.sparkContext.getCheckpointDir() or current
-
-
-def output_root(spark: SparkSession) -> str:
-    """Root folder for stage tables and exports."""
-    explicit = _conf(spark, OUTPUT_DIR_CONF)
+    explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = _conf(spark, CHECKPOINT_CONF) or spark.sparkContext.getCheckpointDir() or checkpoint_dir(spark)
+    base = spark.conf.get(CHECKPOINT_CONF, None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"Set {OUTPUT_DIR_CONF} or {CHECKPOINT_CONF} to a folder that all machines share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/tracemill"
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set in the output folder only when the session names none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{output_root(spark)}/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def dataset_tag(base_dir: str) -> str:
     """Short stable tag naming the source folder, so stages of different inputs never collide."""
     return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -58,39 +51,44 @@ def stage_path(spark: SparkSession, base_dir: str, name: str) -> str:
     return f"{output_root(spark)}/{dataset_tag(base_dir)}/{name}"
 
 
-def save_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to ``path``, replacing what a previous run left there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def save_stage(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new version below ``path`` and return the version's folder."""
+    version = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    return version
 
 
-def append_events(events: DataFrame, path: str) -> str:
-    """Append one batch of events to a stored log (columns by name, as the log stores them)."""
-    events.write.mode("append").parquet(path)
-    return path
+def source_state(spark: SparkSession, base_dir: str) -> tuple[str, ...]:
+    """Names, sizes and times of the Parquet files in a table folder."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    top = hadoop.Path(base_dir)
+    files = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for pattern in ("*.parquet", "*.parquet/*.parquet"):
+        for status in files.globStatus(hadoop.Path(top, pattern)) or ():
+            if status.isFile():
+                found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return tuple(sorted(found))
 
 
-_MATERIALIZED: dict[tuple[str, str, str], str] = {}
+_MATERIALIZED: dict[tuple[str, str, str], tuple[tuple[str, ...], str]] = {}
 _LOCKS: dict[tuple[str, str, str], threading.Lock] = {}
 _GUARD = threading.Lock()
 
 
 def materialized(spark: SparkSession, base_dir: str, name: str, build, refresh: bool = False) -> DataFrame:
-    """Read stage ``name`` for ``base_dir``, building and writing it once per application.
+    """Read stage ``name`` for ``base_dir``, building it if this application has none of the source as it is now.
 
-    Later jobs in the same application read the stored table, which cuts the
-    lineage and survives the loss of executors.
+    ``refresh`` builds it in any case.
     """
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), name)
     with _GUARD:
         lock = _LOCKS.setdefault(key, threading.Lock())
     # Jobs started from several threads of one application build each stage once.
     with lock:
-        path = _MATERIALIZED.get(key)
-        if path is None or refresh:
+        state = source_state(spark, base_dir)
+        known, path = _MATERIALIZED.get(key, ((), ""))
+        if refresh or not path or known != state:
             path = save_stage(build(), stage_path(spark, base_dir, name))
-            _MATERIALIZED[key] = path
+            _MATERIALIZED[key] = state, path
     return spark.read.parquet(path)

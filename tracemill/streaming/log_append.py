@@ -1,13 +1,11 @@
 """Keep a stored event log current as detail rows arrive.
 
-Vital-sign, reconciliation and dispensation rows are read as streams, joined to
-the stay table as it stands (a stream-static join on ``stay_id``), trimmed at
-departure exactly like the batch constructors, widened to the 31 log columns
-and appended to the stored log by Spark's file sink. The sink's commit log and
-the query checkpoint record progress durably: after a stop or failure the query
-resumes with the next uncommitted batch, so every source row is appended once,
-repeated source rows included, and rows arriving late in file order are still
-picked up.
+Vital-sign, reconciliation and dispensation rows are read as streams and landed as they are by
+Spark's file sink, whose commit log and checkpoint record progress durably: after a stop or failure
+the next run resumes with the next uncommitted batch, so every source row is landed once, repeated
+source rows included. The log is then made from all landed rows and the stay table as it stands.
+Rows that came before their stay therefore enter the log with it, and a stay whose departure changes
+is trimmed afresh.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracemill.operators import ed_events as ev
 from tracemill.sources.ed_tables import SCHEMAS, read_table, stream_source_path
-from tracemill.sources.stages import stage_path
+from tracemill.sources.stages import save_stage, stage_path
 
 BUILDERS = {
     "vitalsign": ev.vitalsign_events,
@@ -27,34 +25,27 @@ BUILDERS = {
 }
 
 
-def detail_event_stream(spark: SparkSession, source_paths: dict[str, str], stays: DataFrame,
-                        max_files_per_trigger: int = 1) -> DataFrame:
-    """The union of the detail tables' event streams in the 31 log columns."""
-    parts = []
-    for table, path in source_paths.items():
-        rows = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
-        parts.append(ev.conform_events(BUILDERS[table](rows, stays), keep=()))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def append_detail_events(spark: SparkSession, base_dir: str, log_path: str, state_dir: str) -> str:
-    """Append every not yet committed detail row of ``base_dir`` to the log at ``log_path``."""
-    stays = ev.prepared_stays(read_table(spark, base_dir, "edstays"))
-    paths = {t: stream_source_path(base_dir, t) for t in BUILDERS}
+def land_new_rows(spark: SparkSession, base_dir: str, table: str, root: str) -> DataFrame:
+    """Land every row of ``table`` not landed yet, and return all landed rows."""
+    rows = spark.readStream.schema(SCHEMAS[table]).parquet(stream_source_path(base_dir, table))
+    landed = f"{root}/rows/{table}"
     query = (
-        detail_event_stream(spark, paths, stays)
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .outputMode("append")
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        .option("checkpointLocation", f"{root}/state/{table}")
         .trigger(availableNow=True)
-        .start(log_path)
+        .start(landed)
     )
     query.awaitTermination()
-    return log_path
+    return spark.read.schema(SCHEMAS[table]).parquet(landed)
 
 
 def incremental_log_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bring the stored detail-event log up to date and return its committed rows."""
+    """Bring the stored detail-event log up to date and return it."""
     root = stage_path(spark, base_dir, "streams/detail_event_log")
-    path = append_detail_events(spark, base_dir, f"{root}/log", f"{root}/state")
-    return spark.read.schema(ev.LOG_SCHEMA).parquet(path)
+    stays = ev.prepared_stays(read_table(spark, base_dir, "edstays"))
+    parts = [
+        ev.conform_events(build(land_new_rows(spark, base_dir, table, root), stays), keep=())
+        for table, build in BUILDERS.items()
+    ]
+    return spark.read.parquet(save_stage(reduce(lambda a, b: a.unionByName(b), parts), f"{root}/log"))
