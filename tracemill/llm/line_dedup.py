@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tracemill.llm.shared import stored
 
 COUNT_SLOTS = 1 << 16
+#: Lines of at least this many words have 192 more parity bits, as 64 say little about them.
+WIDE_WORDS = 60
 #: Lookup tables of up to this many rows are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 _LINE = ["doc", "line"]
@@ -63,6 +65,18 @@ def _first_lines(docs: DataFrame, lines: DataFrame, threshold: float, min_words:
         return F.shiftleft(count, 57).bitwiseOR(word.bitwiseAND(low))
 
     one = F.lit(1).cast("long")
+
+    def parity(words: Column) -> Column:
+        start = F.lit(0).cast("long")
+        return F.aggregate(
+            words, start, lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int")))
+        )
+
+    def wide_parity(part: int) -> Column:
+        """Parity of the words of one in three classes, by other bits of their hashes."""
+        shifted = F.transform("words", lambda w: F.shiftrightunsigned(w, 8))
+        return parity(F.filter(shifted, lambda w: F.shiftrightunsigned(w, 8) % 3 == part))
+
     hashed = lines.select(*_LINE, F.transform(words_in(F.col("content")), lambda w: F.xxhash64(w)).alias("words"))
     n = F.size("words")
     keyed = hashed.select(
@@ -70,9 +84,8 @@ def _first_lines(docs: DataFrame, lines: DataFrame, threshold: float, min_words:
         F.when(n >= min_words, F.xxhash64("words")).otherwise(F.xxhash64(*_LINE)).alias("k1"),
         F.when(n >= min_words, F.xxhash64(F.lit(1), "words")).otherwise(F.lit(0)).alias("k2"),
         n.alias("n"),
-        F.aggregate(
-            "words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int")))
-        ).alias("parity"),
+        parity(F.col("words")).alias("parity"),
+        F.when(n >= WIDE_WORDS, F.array(*[wide_parity(part) for part in range(3)])).alias("wide"),
         F.when(
             n >= min_words,
             F.slice(F.sort_array(F.transform("words", ranked)), F.lit(1), (n - F.ceil(n * threshold - 1e-9) + 1).cast("int")),
@@ -84,8 +97,8 @@ def _first_lines(docs: DataFrame, lines: DataFrame, threshold: float, min_words:
 
 def _shared_entries(firsts: DataFrame) -> DataFrame:
     """One row per index word and line, for words that index several lines, with the word's earliest line as ``hub``."""
-    entries = firsts.select(F.posexplode("index").alias("i", "word"), *_LINE, "n", "parity")
-    at = F.struct(*_LINE, "n", "parity", "i")
+    entries = firsts.select(F.posexplode("index").alias("i", "word"), *_LINE, "n", "parity", "wide")
+    at = F.struct(*_LINE, "n", "parity", "wide", "i")
     by_word = Window.partitionBy("word").orderBy(*_LINE)
     return (
         entries.select("word", at.alias("at"), *_LINE)
@@ -105,6 +118,7 @@ def _may_match(x: Column, y: Column, threshold: float) -> Column:
         & (F.least(x["n"], y["n"]) >= F.greatest(x["n"], y["n"]) * threshold - 1e-9)
         & (F.least(x["n"] - x["i"], y["n"] - y["i"]) >= overlap)
         & (F.bit_count(x["parity"].bitwiseXOR(y["parity"])) <= both - 2 * overlap)
+        & F.coalesce(sum(F.bit_count(x["wide"][i].bitwiseXOR(y["wide"][i])) for i in range(3)) <= both - 2 * overlap, F.lit(True))
     )
 
 
