@@ -135,8 +135,14 @@ def test_line_dedup_removes_only_and_all_later_matches(spark):
     pool = lines + near
     docs = [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 6)))) for i in range(120)]
     df = spark.createDataFrame(docs, "doc_id long, text string")
-    kept = {(r["doc"], r["line"]) for r in line_dedup.kept_lines(df).collect()}
+    gone = [(r["doc"], r["line"]) for r in line_dedup.repeated_lines(df).collect()]
+    assert len(gone) == len(set(gone))
     every = [(i, n, line) for i, t in docs for n, line in enumerate(t.split("\n"))]
+    kept = {x[:2] for x in every} - set(gone)
+    cleaned = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.dedup_lines(df).collect()}
+    for i, t in docs:
+        stay = [line for n, line in enumerate(t.split("\n")) if (i, n) in kept]
+        assert cleaned[i] == ("\n".join(stay), t.count("\n") + 1 - len(stay))
     long_kept = [x for x in every if x[:2] in kept and len(set(x[2].split())) >= 5]
     for at, (i, n, line) in enumerate(every):
         if (i, n) not in kept:

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from tracemill.llm.shared import stored
 
 COUNT_SLOTS = 1 << 16
-#: Lines of at least this many words have 192 more parity bits, as 64 say little about them.
-WIDE_WORDS = 60
+#: Lines of at least this many words have 128 more parity bits, as 64 say little about them.
+WIDE_WORDS = 90
 #: Lookup tables of up to this many rows are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 _LINE = ["doc", "line"]
+_AT = [*_LINE, "n", "i", "parity", "wide0", "wide1"]
 
 
 def _split(text: Column) -> Column:
     """Lower-cased words between ASCII white space; the array may hold one kind of empty word."""
-    return F.split(F.lower(F.translate(text, "\t\n\r\f\v", "     ")), " ")
+    other = "\t\n\r\f\v"
+    plain = F.when(text.rlike(f"[{other}]"), F.translate(text, other, " " * len(other))).otherwise(text)
+    return F.split(F.lower(plain), " ")
 
 
 def words_in(line: Column) -> Column:
@@ -31,6 +34,11 @@ def words_in(line: Column) -> Column:
     return F.array_remove(F.array_distinct(_split(line)), "")
 
 
+def _word_hashes(line: Column) -> Column:
+    """Hashes of the distinct lower-cased words of a line."""
+    return F.array_remove(F.array_distinct(F.transform(_split(line), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
+
+
 def _lookup(small: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if its size allows that."""
     return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
@@ -39,93 +47,108 @@ def _lookup(small: DataFrame) -> DataFrame:
 def _rarity(docs: DataFrame) -> Column:
     """Array of word counts, in powers of two, by the words' hash slots over all texts.
 
-    Any fixed order of the words gives exact results; from rare to common is the fast one.
+    Any fixed order of the words gives exact results; from rare to common is the fast one. So words next
+    to a line break or tab may count as one here.
     """
-    words = docs.select(F.explode(_split(F.col("text"))).alias("word"))
-    slots = words.groupBy(F.xxhash64("word").bitwiseAND(COUNT_SLOTS - 1).alias("slot")).count()
+    words = docs.select(F.explode(F.split(F.lower("text"), " ")).alias("word"))
+    slots = words.groupBy(F.xxhash64("word").bitwiseAND(COUNT_SLOTS - 1).cast("int").alias("slot")).count()
     classes = [0] * COUNT_SLOTS
-    for slot, n in slots.collect():  # at most COUNT_SLOTS rows
-        classes[slot] = n.bit_length()
-    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<long>")
+    for slot, bits in slots.select("slot", F.length(F.bin("count"))).collect():  # at most COUNT_SLOTS rows
+        classes[slot] = bits
+    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<tinyint>")
 
 
-def _first_lines(docs: DataFrame, lines: DataFrame, threshold: float, min_words: int) -> DataFrame:
-    """The first line of each word sequence, with what the join needs to know of it.
+def _indexed_lines(docs: DataFrame, lines: DataFrame, threshold: float, min_words: int) -> DataFrame:
+    """Every line with what the join needs to know of it; ``repeated`` marks all but the first of a word sequence.
 
     ``index`` holds the words, as hashes below their count, that a similar line must share one of: the
     rarest, and one more than the words it may miss. ``parity`` has a bit for each of 64 word classes of
     which the line holds an odd number; two sets differ by at least as many words as their parities do in
-    bits. Lines of fewer than ``min_words`` words are all kept, without index.
+    bits. Lines of fewer than ``min_words`` words never count as repeated and have no index.
     """
     rarity = _rarity(docs)
-    low = (1 << 57) - 1
+    low = (1 << 40) - 1
 
     def ranked(word: Column) -> Column:
-        count = F.get(rarity, word.bitwiseAND(COUNT_SLOTS - 1))
-        return F.shiftleft(count, 57).bitwiseOR(word.bitwiseAND(low))
+        count = F.get(rarity, word.bitwiseAND(COUNT_SLOTS - 1).cast("int")).cast("long")
+        return F.shiftleft(count, 40).bitwiseOR(word.bitwiseAND(low))
 
-    one = F.lit(1).cast("long")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
 
-    def parity(words: Column) -> Column:
-        start = F.lit(0).cast("long")
-        return F.aggregate(
-            words, start, lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int")))
-        )
+    def parity(words: Column, skip: int = 0) -> Column:
+        def flip(bits: Column, word: Column) -> Column:
+            place = F.shiftrightunsigned(word, skip) if skip else word
+            return bits.bitwiseXOR(F.call_function("shiftleft", one, place.bitwiseAND(63).cast("int")))
 
-    def wide_parity(part: int) -> Column:
-        """Parity of the words of one in three classes, by other bits of their hashes."""
-        shifted = F.transform("words", lambda w: F.shiftrightunsigned(w, 8))
-        return parity(F.filter(shifted, lambda w: F.shiftrightunsigned(w, 8) % 3 == part))
+        return F.aggregate(words, zero, flip)
+
+    def wide_parity(half: int) -> Column:
+        """Parity of one half of the words by other bits of their hashes."""
+        chosen = F.filter("words", lambda w: w.bitwiseAND(1 << 20) == half << 20)
+        return F.when(F.size("words") >= WIDE_WORDS, parity(chosen, 24))
 
-    hashed = lines.select(*_LINE, F.transform(words_in(F.col("content")), lambda w: F.xxhash64(w)).alias("words"))
     n = F.size("words")
-    keyed = hashed.select(
+    keyed = lines.select(*_LINE, _word_hashes(F.col("content")).alias("words")).select(
         *_LINE,
         F.when(n >= min_words, F.xxhash64("words")).otherwise(F.xxhash64(*_LINE)).alias("k1"),
-        F.when(n >= min_words, F.xxhash64(F.lit(1), "words")).otherwise(F.lit(0)).alias("k2"),
+        F.when(n >= min_words, F.xxhash64(F.lit(1), "words")).otherwise(F.xxhash64(F.lit(1), *_LINE)).alias("k2"),
         n.alias("n"),
         parity(F.col("words")).alias("parity"),
-        F.when(n >= WIDE_WORDS, F.array(*[wide_parity(part) for part in range(3)])).alias("wide"),
+        wide_parity(0).alias("wide0"),
+        wide_parity(1).alias("wide1"),
         F.when(
             n >= min_words,
             F.slice(F.sort_array(F.transform("words", ranked)), F.lit(1), (n - F.ceil(n * threshold - 1e-9) + 1).cast("int")),
         ).alias("index"),
     )
     first = Window.partitionBy("k1", "k2").orderBy(*_LINE)
-    return keyed.withColumn("nth", F.row_number().over(first)).where("nth = 1").drop("k1", "k2", "nth")
-
-
-def _shared_entries(firsts: DataFrame) -> DataFrame:
-    """One row per index word and line, for words that index several lines, with the word's earliest line as ``hub``."""
-    entries = firsts.select(F.posexplode("index").alias("i", "word"), *_LINE, "n", "parity", "wide")
-    at = F.struct(*_LINE, "n", "parity", "wide", "i")
-    by_word = Window.partitionBy("word").orderBy(*_LINE)
-    return (
-        entries.select("word", at.alias("at"), *_LINE)
-        .withColumn("hub", F.first("at").over(by_word.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("next", F.lead("line").over(by_word))
-        .where((F.col("hub") != F.col("at")) | F.col("next").isNotNull())
-        .select("word", "at", "hub")
-    )
+    numbered = keyed.withColumn("repeated", F.row_number().over(first) > 1).drop("k1", "k2")
+    return numbered.withColumn("index", F.when(~F.col("repeated"), F.col("index")))
 
 
 def _may_match(x: Column, y: Column, threshold: float) -> Column:
-    """Whether line ``x`` comes before ``y`` and the length, position and parity filters let them match."""
+    """Whether the length, position and parity filters let lines ``x`` and ``y`` match."""
     both = x["n"] + y["n"]
     overlap = F.ceil(both * (threshold / (1 + threshold)) - 1e-9)
+
+    def differing(name: str) -> Column:
+        return F.bit_count(x[name].bitwiseXOR(y[name]))
+
     return (
-        (F.struct(x["doc"], x["line"]) < F.struct(y["doc"], y["line"]))
-        & (F.least(x["n"], y["n"]) >= F.greatest(x["n"], y["n"]) * threshold - 1e-9)
+        (F.least(x["n"], y["n"]) >= F.greatest(x["n"], y["n"]) * threshold - 1e-9)
         & (F.least(x["n"] - x["i"], y["n"] - y["i"]) >= overlap)
-        & (F.bit_count(x["parity"].bitwiseXOR(y["parity"])) <= both - 2 * overlap)
-        & F.coalesce(sum(F.bit_count(x["wide"][i].bitwiseXOR(y["wide"][i])) for i in range(3)) <= both - 2 * overlap, F.lit(True))
+        & (differing("parity") <= both - 2 * overlap)
+        & F.coalesce(differing("wide0") + differing("wide1") <= both - 2 * overlap, F.lit(True))
+    )
+
+
+def _with_first_of_word(entries: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``x``, ``y`` of the earliest line under an index word and each later one that may match it."""
+    by_word = Window.partitionBy("word").orderBy(*_LINE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hubs = entries.withColumn("hub", F.first(F.struct(*_AT)).over(by_word))
+    later = F.struct(*_LINE) > F.struct("hub.doc", "hub.line")
+    at = F.struct(*_AT)
+    return hubs.where(later).select(F.col("hub").alias("x"), at.alias("y")).where(
+        _may_match(F.col("x"), F.col("y"), threshold)
     )
 
 
+def _under_same_word(entries: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``x``, ``y`` of an earlier and a later line under one index word that may match."""
+    x, y = entries.alias("x"), entries.alias("y")
+
+    def side(name: str) -> dict[str, Column]:
+        return {c: F.col(f"{name}.{c}") for c in _AT}
+
+    earlier = F.struct("x.doc", "x.line") < F.struct("y.doc", "y.line")
+    pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & _may_match(side("x"), side("y"), threshold) & earlier)
+    return pairs.select(*[F.struct(*[F.col(f"{c}.{k}") for k in _LINE]).alias(c) for c in ("x", "y")])
+
+
 def _verified(candidates: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """The later lines (``doc``, ``line``) of the pairs ``x``, ``y`` whose words are similar enough."""
     place = [F.struct(F.col(f"{c}.doc"), F.col(f"{c}.line")).alias(c) for c in ("x", "y")]
-    pairs = stored(candidates.where(_may_match(F.col("x"), F.col("y"), threshold)).select(*place).distinct(), "line-pairs")
+    pairs = stored(candidates.select(*place).distinct(), "line-pairs")
     ends = stored(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct().select("at.*"), "pair-ends")
     texts = stored(
         lines.join(_lookup(ends), _LINE, "left_semi").select(F.struct(*_LINE).alias("at"), "content"), "pair-lines"
@@ -139,10 +162,10 @@ def _verified(candidates: DataFrame, lines: DataFrame, threshold: float) -> Data
     return stored(similar.select("y.doc", "y.line").distinct(), "line-matches")
 
 
-def kept_lines(
+def repeated_lines(
     docs: DataFrame, threshold: float = 0.8, min_words: int = 5, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """``doc`` and ``line`` (from 0) of the lines that stay; see ``dedup_lines``.
+    """``doc`` and ``line`` (from 0) of the lines that repeat an earlier one; see ``dedup_lines``.
 
     The first pass compares each line with the earliest line under each of its index words only.
     That settles groups of many near copies at a cost that grows with the group, not with its square;
@@ -150,13 +173,15 @@ def kept_lines(
     """
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    firsts = stored(_first_lines(docs, lines, threshold, min_words), "first-lines")
-    entries = stored(_shared_entries(firsts), "index-entries")
-    near = _verified(entries.select(F.col("hub").alias("x"), F.col("at").alias("y")), lines, threshold)
-    left = entries.select("word", "at", "at.doc", "at.line").join(_lookup(near), _LINE, "left_anti")
-    pairs = left.select("word", F.col("at").alias("x")).join(left.select("word", F.col("at").alias("y")), "word")
-    matched = near.unionByName(_verified(pairs, lines, threshold))
-    return firsts.select(*_LINE).join(matched, _LINE, "left_anti")
+    indexed = stored(_indexed_lines(docs, lines, threshold, min_words), "indexed-lines")
+
+    def entries(of: DataFrame) -> DataFrame:
+        return of.select(*[c for c in _AT if c != "i"], F.posexplode("index").alias("i", "word"))
+
+    near = _verified(_with_first_of_word(entries(indexed), threshold), lines, threshold)
+    left = indexed.where("not repeated").join(_lookup(near), _LINE, "left_anti")
+    matched = _verified(_under_same_word(entries(left), threshold), lines, threshold)
+    return indexed.where("repeated").select(*_LINE).unionByName(near).unionByName(matched)
 
 
 def dedup_lines(
@@ -170,19 +195,26 @@ def dedup_lines(
     ``min_words`` distinct words always stay, so does every document, if with an empty text. Null texts
     stay null. Adds ``n_lines`` and ``n_removed``; columns of these names are replaced. Keys must be unique.
     """
-    kept = kept_lines(docs, threshold, min_words, key, text)
-    by_doc = stored(
-        kept.groupBy(F.col("doc").alias(key)).agg(F.array_sort(F.collect_list("line")).alias("_kept")), "kept-lines"
-    )
+    repeated = repeated_lines(docs, threshold, min_words, key, text)
+    by_doc = stored(repeated.groupBy(F.col("doc").alias(key)).agg(F.collect_list("line").alias("_gone")), "repeated-lines")
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    lines = F.split(text, "\n")
-    joined = docs.select(*names).join(_lookup(by_doc), key, "left")
-    joined = joined.withColumn("_kept", F.coalesce("_kept", F.array().cast("array<int>")))
-    rebuilt = F.array_join(F.transform("_kept", lambda i: F.get(lines, i)), "\n")
-    out = joined.withColumns(
-        {
-            "n_lines": F.coalesce(F.size(lines), F.lit(0)),
-            text: F.when(F.col(text).isNotNull(), rebuilt),
-        }
+    n_lines = F.coalesce(F.size(F.split(text, "\n")), F.lit(0))
+
+    def without_gone(lines: Column) -> Column:
+        stay = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone"))
+        return F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
+
+    # The outer transform splits each text once, not once for every line.
+    rebuilt = F.get(F.transform(F.array(F.split(text, "\n")), without_gone), 0)
+    return (
+        docs.select(*names)
+        .join(_lookup(by_doc), key, "left")
+        .withColumns(
+            {
+                "n_lines": n_lines,
+                "n_removed": F.coalesce(F.size("_gone"), F.lit(0)),
+                text: F.when(F.col("_gone").isNull(), F.col(text)).otherwise(rebuilt),
+            }
+        )
+        .select(*names, "n_lines", "n_removed")
     )
-    return out.withColumn("n_removed", F.col("n_lines") - F.size("_kept")).select(*names, "n_lines", "n_removed")
