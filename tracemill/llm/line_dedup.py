@@ -8,6 +8,10 @@ filters leave few pairs to verify on the words themselves.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,20 +27,23 @@ _AT = [*_LINE, "n", "i", "parity", "wide0", "wide1"]
 
 
 def _split(text: Column) -> Column:
-    """Lower-cased words between ASCII white space; the array may hold one kind of empty word."""
+    """Words between ASCII white space, as they are written; the array may hold empty words."""
     other = "\t\n\r\f\v"
-    plain = F.when(text.rlike(f"[{other}]"), F.translate(text, other, " " * len(other))).otherwise(text)
-    return F.split(F.lower(plain), " ")
+    found = reduce(or_, [text.contains(c) for c in other])
+    plain = F.when(found, F.translate(text, other, " " * len(other))).otherwise(text)
+    return F.split(plain, " ")
 
 
 def words_in(line: Column) -> Column:
     """Distinct lower-cased words of a line."""
-    return F.array_remove(F.array_distinct(_split(line)), "")
+    return F.array_remove(F.array_distinct(F.transform(_split(line), F.lower)), "")
 
 
 def _word_hashes(line: Column) -> Column:
     """Hashes of the distinct lower-cased words of a line."""
-    return F.array_remove(F.array_distinct(F.transform(_split(line), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
+    # Single words are lower-cased faster than whole lines, as most of them are plain ASCII.
+    hashes = F.transform(_split(line), lambda w: F.xxhash64(F.lower(w)))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def _lookup(small: DataFrame) -> DataFrame:
@@ -50,8 +57,8 @@ def _rarity(docs: DataFrame) -> Column:
     Any fixed order of the words gives exact results; from rare to common is the fast one. So words next
     to a line break or tab may count as one here.
     """
-    words = docs.select(F.explode(F.split(F.lower("text"), " ")).alias("word"))
-    slots = words.groupBy(F.xxhash64("word").bitwiseAND(COUNT_SLOTS - 1).cast("int").alias("slot")).count()
+    words = docs.select(F.explode(F.split("text", " ")).alias("word"))
+    slots = words.groupBy(F.xxhash64(F.lower("word")).bitwiseAND(COUNT_SLOTS - 1).cast("int").alias("slot")).count()
     classes = [0] * COUNT_SLOTS
     for slot, bits in slots.select("slot", F.length(F.bin("count"))).collect():  # at most COUNT_SLOTS rows
         classes[slot] = bits
@@ -134,15 +141,27 @@ def _with_first_of_word(entries: DataFrame, threshold: float) -> DataFrame:
 
 
 def _under_same_word(entries: DataFrame, threshold: float) -> DataFrame:
-    """All pairs ``x``, ``y`` of an earlier and a later line under one index word that may match."""
-    x, y = entries.alias("x"), entries.alias("y")
+    """All pairs ``x``, ``y`` of an earlier and a later line that share an index word and may match.
+
+    The shorter line of a pair needs fewer index words than the longer one. Lengths fall into classes
+    that grow by the factor that similar lines may differ in, so a line meets only lines of its own
+    and the next class.
+    """
+    n = F.col("n")
+    size_class = F.floor(F.log(n.cast("double")) / math.log(1 / threshold) + 1e-9).cast("int")
+    fewest = n - F.ceil(n * (2 * threshold / (1 + threshold)) - 1e-9) + 1
+    classes = F.explode(F.array(size_class, size_class + 1)).alias("class")
+    x = entries.where(F.col("i") < fewest).select(*_AT, "word", classes).alias("x")
+    y = entries.select(*_AT, "word", size_class.alias("class")).alias("y")
 
     def side(name: str) -> dict[str, Column]:
         return {c: F.col(f"{name}.{c}") for c in _AT}
 
-    earlier = F.struct("x.doc", "x.line") < F.struct("y.doc", "y.line")
-    pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & _may_match(side("x"), side("y"), threshold) & earlier)
-    return pairs.select(*[F.struct(*[F.col(f"{c}.{k}") for k in _LINE]).alias(c) for c in ("x", "y")])
+    shorter = F.struct("x.n", "x.doc", "x.line") < F.struct("y.n", "y.doc", "y.line")
+    same = (F.col("x.word") == F.col("y.word")) & (F.col("x.class") == F.col("y.class"))
+    pairs = x.join(y, same & _may_match(side("x"), side("y"), threshold) & shorter)
+    ends = [F.struct(*[F.col(f"{c}.{k}") for k in _LINE]) for c in ("x", "y")]
+    return pairs.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
 
 
 def _verified(candidates: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
