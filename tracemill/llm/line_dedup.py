@@ -8,7 +8,6 @@ filters leave few pairs to verify on the words themselves.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 from operator import or_
 
@@ -18,12 +17,12 @@ from pyspark.sql import functions as F
 from tracemill.llm.shared import stored
 
 COUNT_SLOTS = 1 << 16
-#: Lines of at least this many words have 128 more parity bits, as 64 say little about them.
+#: Lines of at least this many words have 128 parity bits, as 64 say little about them.
 WIDE_WORDS = 90
 #: Lookup tables of up to this many rows are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 _LINE = ["doc", "line"]
-_AT = [*_LINE, "n", "i", "parity", "wide0", "wide1"]
+_AT = [*_LINE, "n", "i", "parity", "parity2"]
 
 
 def _split(text: Column) -> Column:
@@ -71,7 +70,7 @@ def _indexed_lines(docs: DataFrame, lines: DataFrame, threshold: float, min_word
     ``index`` holds the words, as hashes below their count, that a similar line must share one of: the
     rarest, and one more than the words it may miss. ``parity`` has a bit for each of 64 word classes of
     which the line holds an odd number; two sets differ by at least as many words as their parities do in
-    bits. Lines of fewer than ``min_words`` words never count as repeated and have no index.
+    bits. Long lines have one parity for each half of all words, the second in ``parity2``. Lines of fewer than ``min_words`` words never count as repeated and have no index.
     """
     rarity = _rarity(docs)
     low = (1 << 40) - 1
@@ -82,17 +81,14 @@ def _indexed_lines(docs: DataFrame, lines: DataFrame, threshold: float, min_word
 
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
 
-    def parity(words: Column, skip: int = 0) -> Column:
+    def parity(words: Column) -> Column:
         def flip(bits: Column, word: Column) -> Column:
-            place = F.shiftrightunsigned(word, skip) if skip else word
-            return bits.bitwiseXOR(F.call_function("shiftleft", one, place.bitwiseAND(63).cast("int")))
+            return bits.bitwiseXOR(F.call_function("shiftleft", one, word.bitwiseAND(63).cast("int")))
 
         return F.aggregate(words, zero, flip)
 
-    def wide_parity(half: int) -> Column:
-        """Parity of one half of the words by other bits of their hashes."""
-        chosen = F.filter("words", lambda w: w.bitwiseAND(1 << 20) == half << 20)
-        return F.when(F.size("words") >= WIDE_WORDS, parity(chosen, 24))
+    def half(which: int) -> Column:
+        return F.filter("words", lambda w: w.bitwiseAND(1 << 20) == which << 20)
 
     n = F.size("words")
     keyed = lines.select(*_LINE, _word_hashes(F.col("content")).alias("words")).select(
@@ -100,9 +96,8 @@ def _indexed_lines(docs: DataFrame, lines: DataFrame, threshold: float, min_word
         F.when(n >= min_words, F.xxhash64("words")).otherwise(F.xxhash64(*_LINE)).alias("k1"),
         F.when(n >= min_words, F.xxhash64(F.lit(1), "words")).otherwise(F.xxhash64(F.lit(1), *_LINE)).alias("k2"),
         n.alias("n"),
-        parity(F.col("words")).alias("parity"),
-        wide_parity(0).alias("wide0"),
-        wide_parity(1).alias("wide1"),
+        F.when(n < WIDE_WORDS, parity(F.col("words"))).otherwise(parity(half(0))).alias("parity"),
+        F.when(n >= WIDE_WORDS, parity(half(1))).otherwise(zero).alias("parity2"),
         F.when(
             n >= min_words,
             F.slice(F.sort_array(F.transform("words", ranked)), F.lit(1), (n - F.ceil(n * threshold - 1e-9) + 1).cast("int")),
@@ -114,19 +109,20 @@ def _indexed_lines(docs: DataFrame, lines: DataFrame, threshold: float, min_word
 
 
 def _may_match(x: Column, y: Column, threshold: float) -> Column:
-    """Whether the length, position and parity filters let lines ``x`` and ``y`` match."""
-    both = x["n"] + y["n"]
-    overlap = F.ceil(both * (threshold / (1 + threshold)) - 1e-9)
-
-    def differing(name: str) -> Column:
-        return F.bit_count(x[name].bitwiseXOR(y[name]))
+    """Whether the length, position and parity filters let lines ``x`` and ``y`` match.
 
-    return (
-        (F.least(x["n"], y["n"]) >= F.greatest(x["n"], y["n"]) * threshold - 1e-9)
-        & (F.least(x["n"] - x["i"], y["n"] - y["i"]) >= overlap)
-        & (differing("parity") <= both - 2 * overlap)
-        & F.coalesce(differing("wide0") + differing("wide1") <= both - 2 * overlap, F.lit(True))
-    )
+    This runs for every pair under an index word, so it is kept short: the words that the two lines can
+    share at most, by position and by parity, are held against the number they must share.
+    """
+    both = x["n"] + y["n"]
+    first = x["parity"].bitwiseXOR(y["parity"])
+    second = x["parity2"].bitwiseXOR(y["parity2"])
+    # Both halves together give the parity of all words, which is all that a short line has.
+    differing = F.when(
+        F.least(x["n"], y["n"]) >= WIDE_WORDS, F.bit_count(first) + F.bit_count(second)
+    ).otherwise(F.bit_count(first.bitwiseXOR(second)))
+    shared = F.least(x["n"], y["n"], x["n"] - x["i"], y["n"] - y["i"], F.shiftright(both - differing, 1))
+    return shared >= both * (threshold / (1 + threshold)) - 1e-9
 
 
 def _with_first_of_word(entries: DataFrame, threshold: float) -> DataFrame:
@@ -141,27 +137,15 @@ def _with_first_of_word(entries: DataFrame, threshold: float) -> DataFrame:
 
 
 def _under_same_word(entries: DataFrame, threshold: float) -> DataFrame:
-    """All pairs ``x``, ``y`` of an earlier and a later line that share an index word and may match.
-
-    The shorter line of a pair needs fewer index words than the longer one. Lengths fall into classes
-    that grow by the factor that similar lines may differ in, so a line meets only lines of its own
-    and the next class.
-    """
-    n = F.col("n")
-    size_class = F.floor(F.log(n.cast("double")) / math.log(1 / threshold) + 1e-9).cast("int")
-    fewest = n - F.ceil(n * (2 * threshold / (1 + threshold)) - 1e-9) + 1
-    classes = F.explode(F.array(size_class, size_class + 1)).alias("class")
-    x = entries.where(F.col("i") < fewest).select(*_AT, "word", classes).alias("x")
-    y = entries.select(*_AT, "word", size_class.alias("class")).alias("y")
+    """All pairs ``x``, ``y`` of an earlier and a later line under one index word that may match."""
+    x, y = entries.alias("x"), entries.alias("y")
 
     def side(name: str) -> dict[str, Column]:
         return {c: F.col(f"{name}.{c}") for c in _AT}
 
-    shorter = F.struct("x.n", "x.doc", "x.line") < F.struct("y.n", "y.doc", "y.line")
-    same = (F.col("x.word") == F.col("y.word")) & (F.col("x.class") == F.col("y.class"))
-    pairs = x.join(y, same & _may_match(side("x"), side("y"), threshold) & shorter)
-    ends = [F.struct(*[F.col(f"{c}.{k}") for k in _LINE]) for c in ("x", "y")]
-    return pairs.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
+    earlier = F.struct("x.doc", "x.line") < F.struct("y.doc", "y.line")
+    pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & _may_match(side("x"), side("y"), threshold) & earlier)
+    return pairs.select(*[F.struct(*[F.col(f"{c}.{k}") for k in _LINE]).alias(c) for c in ("x", "y")])
 
 
 def _verified(candidates: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
