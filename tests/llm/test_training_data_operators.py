@@ -162,6 +162,16 @@ def test_line_dedup_keeps_rows_columns_and_short_lines(spark, odd_docs):
     assert line_dedup.dedup_lines(odd_docs.limit(0)).count() == 0
 
 
+def test_line_dedup_of_repeated_and_null_keys(spark):
+    line, other = " ".join(WORDS[:6]), " ".join(WORDS[6:])
+    docs = [(7, line, "a"), (7, line, "a"), (None, other, "b"), (None, other, "b"), (8, f"{other}\n{line}", "c")]
+    got = line_dedup.dedup_lines(spark.createDataFrame(docs, "doc_id long, text string, lang string"))
+    assert got.columns == ["doc_id", "text", "lang", "n_lines", "n_removed"]
+    rows = collections.Counter(map(tuple, got.collect()))
+    first = {(7, line, "a", 1, 0): 1, (None, other, "b", 1, 0): 1}
+    assert rows == first | {(7, "", "a", 1, 1): 1, (None, "", "b", 1, 1): 1, (8, "", "c", 2, 2): 1}
+
+
 # --- quality
 
 

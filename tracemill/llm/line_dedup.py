@@ -170,6 +170,7 @@ def repeated_lines(
 ) -> DataFrame:
     """``doc`` and ``line`` (from 0) of the lines that repeat an earlier one; see ``dedup_lines``.
 
+    Keys must be unique and not null here, as they tell the lines apart.
     The first pass compares each line with the earliest line under each of its index words only.
     That settles groups of many near copies at a cost that grows with the group, not with its square;
     the second pass compares all pairs among the lines that are left.
@@ -187,6 +188,19 @@ def repeated_lines(
     return indexed.where("repeated").select(*_LINE).unionByName(near).unionByName(matched)
 
 
+def _numbered(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with a column ``_doc``, unique and never null, that orders the rows as ``key`` does.
+
+    It is the key itself where that serves. Otherwise the rows are sorted and stored once, as their
+    numbers must be the same whenever they are read; rows of one key follow a checksum of their content.
+    """
+    shared = docs.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+    if shared.isEmpty():
+        return docs.withColumn("_doc", F.col(key))
+    ordered = docs.orderBy(key, F.xxhash64(F.to_json(F.struct(*docs.columns))))
+    return stored(ordered.withColumn("_doc", F.monotonically_increasing_id()), "numbered-docs")
+
+
 def dedup_lines(
     docs: DataFrame, threshold: float = 0.8, min_words: int = 5, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -196,11 +210,13 @@ def dedup_lines(
     similarity of their sets of lower-cased words is at least ``threshold``. Every removed line matches
     an earlier line of the corpus, and no two lines that stay match each other. Lines of fewer than
     ``min_words`` distinct words always stay, so does every document, if with an empty text. Null texts
-    stay null. Adds ``n_lines`` and ``n_removed``; columns of these names are replaced. Keys must be unique.
+    stay null. Adds ``n_lines`` and ``n_removed``; columns of these names are replaced. Keys may be null,
+    which is before all others, or repeated: each row is a document of its own.
     """
-    repeated = repeated_lines(docs, threshold, min_words, key, text)
-    by_doc = stored(repeated.groupBy(F.col("doc").alias(key)).agg(F.collect_list("line").alias("_gone")), "repeated-lines")
-    names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    docs = _numbered(docs, key)
+    repeated = repeated_lines(docs, threshold, min_words, "_doc", text)
+    by_doc = stored(repeated.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("line").alias("_gone")), "repeated-lines")
+    names = [c for c in docs.columns if c not in ("_doc", "n_lines", "n_removed")]
     n_lines = F.coalesce(F.size(F.split(text, "\n")), F.lit(0))
 
     def without_gone(lines: Column) -> Column:
@@ -210,8 +226,8 @@ def dedup_lines(
     # The outer transform splits each text once, not once for every line.
     rebuilt = F.get(F.transform(F.array(F.split(text, "\n")), without_gone), 0)
     return (
-        docs.select(*names)
-        .join(_lookup(by_doc), key, "left")
+        docs.select("_doc", *names)
+        .join(_lookup(by_doc), "_doc", "left")
         .withColumns(
             {
                 "n_lines": n_lines,
