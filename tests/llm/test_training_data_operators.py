@@ -123,7 +123,8 @@ def _similar(a, b):
     return len(a & b) >= 0.8 * len(a | b) - 1e-9
 
 
-def test_line_dedup_removes_only_and_all_later_matches(spark):
+@pytest.mark.parametrize("min_words", [1, 5])
+def test_line_dedup_removes_only_and_all_later_matches(spark, min_words):
     rng = random.Random(11)
     words = [f"w{i}" for i in range(60)]
     lines = [" ".join(rng.sample(words, rng.randint(3, 14))) for _ in range(60)]
@@ -135,25 +136,25 @@ def test_line_dedup_removes_only_and_all_later_matches(spark):
     pool = lines + near
     docs = [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 6)))) for i in range(120)]
     df = spark.createDataFrame(docs, "doc_id long, text string")
-    gone = [(r["doc"], r["line"]) for r in line_dedup.repeated_lines(df).collect()]
+    gone = [(r["doc"], r["line"]) for r in line_dedup.repeated_lines(df, min_words=min_words).collect()]
     assert len(gone) == len(set(gone))
     every = [(i, n, line) for i, t in docs for n, line in enumerate(t.split("\n"))]
     kept = {x[:2] for x in every} - set(gone)
-    cleaned = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.dedup_lines(df).collect()}
+    cleaned = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.dedup_lines(df, min_words=min_words).collect()}
     for i, t in docs:
         stay = [line for n, line in enumerate(t.split("\n")) if (i, n) in kept]
         assert cleaned[i] == ("\n".join(stay), t.count("\n") + 1 - len(stay))
-    long_kept = [x for x in every if x[:2] in kept and len(set(x[2].split())) >= 5]
+    long_kept = [x for x in every if x[:2] in kept and len(set(x[2].split())) >= min_words]
     for at, (i, n, line) in enumerate(every):
         if (i, n) not in kept:
-            assert len(set(line.split())) >= 5
+            assert len(set(line.split())) >= min_words
             assert any(_similar(line, other) for _, _, other in every[:at])
     for (_, _, a), (_, _, b) in itertools.combinations(long_kept, 2):
         assert not _similar(a, b)
 
 
 def test_line_dedup_keeps_rows_columns_and_short_lines(spark, odd_docs):
-    got = {r["doc_id"]: r for r in line_dedup.dedup_lines(odd_docs).collect()}
+    got = {r["doc_id"]: r for r in line_dedup.dedup_lines(odd_docs, min_words=5).collect()}
     before = {r["doc_id"]: r for r in odd_docs.collect()}
     assert got.keys() == before.keys()
     assert got[0]["text"] is None and got[0]["n_lines"] == 0
@@ -162,6 +163,13 @@ def test_line_dedup_keeps_rows_columns_and_short_lines(spark, odd_docs):
     assert line_dedup.dedup_lines(odd_docs.limit(0)).count() == 0
 
 
+def test_line_dedup_removes_repeats_of_short_and_unspaced_lines(spark):
+    lines = ["Read more", "", "the " * 150, "河流和石头在安静的市场里", " \t"]
+    df = spark.createDataFrame([(i, "\n".join(lines)) for i in range(2)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(df).collect()}
+    assert got == {0: "\n".join(lines), 1: "\n \t"}
+
+
 def test_line_dedup_of_repeated_and_null_keys(spark):
     line, other = " ".join(WORDS[:6]), " ".join(WORDS[6:])
     docs = [(7, line, "a"), (7, line, "a"), (None, other, "b"), (None, other, "b"), (8, f"{other}\n{line}", "c")]

@@ -166,7 +166,7 @@ def _verified(candidates: DataFrame, lines: DataFrame, threshold: float) -> Data
 
 
 def repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, min_words: int = 5, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, threshold: float = 0.8, min_words: int = 1, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """``doc`` and ``line`` (from 0) of the lines that repeat an earlier one; see ``dedup_lines``.
 
@@ -202,14 +202,15 @@ def _numbered(docs: DataFrame, key: str) -> DataFrame:
 
 
 def dedup_lines(
-    docs: DataFrame, threshold: float = 0.8, min_words: int = 5, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, threshold: float = 0.8, min_words: int = 1, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one.
 
     Earlier means a smaller key, or further up in the same text. Two lines match when the Jaccard
     similarity of their sets of lower-cased words is at least ``threshold``. Every removed line matches
     an earlier line of the corpus, and no two lines that stay match each other. Lines of fewer than
-    ``min_words`` distinct words always stay, so does every document, if with an empty text. Null texts
+    ``min_words`` distinct words always stay, by default only blank ones; so does every document, if with an
+    empty text. Null texts
     stay null. Adds ``n_lines`` and ``n_removed``; columns of these names are replaced. Keys may be null,
     which is before all others, or repeated: each row is a document of its own.
     """
