@@ -139,6 +139,9 @@ def test_line_dedup_removes_only_and_all_later_matches(spark, min_words):
     gone = [(r["doc"], r["line"]) for r in line_dedup.repeated_lines(df, min_words=min_words).collect()]
     assert len(gone) == len(set(gone))
     every = [(i, n, line) for i, t in docs for n, line in enumerate(t.split("\n"))]
+    compared = [x for x in every if len(set(x[2].split())) >= min_words]
+    later = {y[:2] for at, y in enumerate(compared) if any(_similar(x[2], y[2]) for x in compared[:at])}
+    assert set(gone) == later
     kept = {x[:2] for x in every} - set(gone)
     cleaned = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.dedup_lines(df, min_words=min_words).collect()}
     for i, t in docs:

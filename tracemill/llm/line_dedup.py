@@ -136,15 +136,15 @@ def _with_first_of_word(entries: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _under_same_word(entries: DataFrame, threshold: float) -> DataFrame:
-    """All pairs ``x``, ``y`` of an earlier and a later line under one index word that may match."""
-    x, y = entries.alias("x"), entries.alias("y")
+def _under_same_word(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of a line ``x`` of ``earlier`` and one further down, ``y`` of ``later``, that share an index word and may match."""
+    x, y = earlier.alias("x"), later.alias("y")
 
     def side(name: str) -> dict[str, Column]:
         return {c: F.col(f"{name}.{c}") for c in _AT}
 
-    earlier = F.struct("x.doc", "x.line") < F.struct("y.doc", "y.line")
-    pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & _may_match(side("x"), side("y"), threshold) & earlier)
+    in_order = F.struct("x.doc", "x.line") < F.struct("y.doc", "y.line")
+    pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & _may_match(side("x"), side("y"), threshold) & in_order)
     return pairs.select(*[F.struct(*[F.col(f"{c}.{k}") for k in _LINE]).alias(c) for c in ("x", "y")])
 
 
@@ -173,7 +173,7 @@ def repeated_lines(
     Keys must be unique and not null here, as they tell the lines apart.
     The first pass compares each line with the earliest line under each of its index words only.
     That settles groups of many near copies at a cost that grows with the group, not with its square;
-    the second pass compares all pairs among the lines that are left.
+    the second pass compares the lines that are left with all earlier ones, those of the first pass included.
     """
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
@@ -183,8 +183,11 @@ def repeated_lines(
         return of.select(*[c for c in _AT if c != "i"], F.posexplode("index").alias("i", "word"))
 
     near = _verified(_with_first_of_word(entries(indexed), threshold), lines, threshold)
-    left = indexed.where("not repeated").join(_lookup(near), _LINE, "left_anti")
-    matched = _verified(_under_same_word(entries(left), threshold), lines, threshold)
+    once, found = indexed.where("not repeated"), _lookup(near)
+    left, gone = (entries(once.join(found, _LINE, how)) for how in ("left_anti", "left_semi"))
+    # Two joins, as lines that are gone need not meet each other; both read the same shuffle of the lines left.
+    pairs = _under_same_word(left, left, threshold).unionByName(_under_same_word(gone, left, threshold))
+    matched = _verified(pairs, lines, threshold)
     return indexed.where("repeated").select(*_LINE).unionByName(near).unionByName(matched)
 
 
@@ -207,8 +210,8 @@ def dedup_lines(
     """``docs`` without the lines that repeat an earlier one.
 
     Earlier means a smaller key, or further up in the same text. Two lines match when the Jaccard
-    similarity of their sets of lower-cased words is at least ``threshold``. Every removed line matches
-    an earlier line of the corpus, and no two lines that stay match each other. Lines of fewer than
+    similarity of their sets of lower-cased words is at least ``threshold``. A line is removed exactly if it
+    matches an earlier line of the corpus, whether that one stays or not. Lines of fewer than
     ``min_words`` distinct words always stay, by default only blank ones; so does every document, if with an
     empty text. Null texts
     stay null. Adds ``n_lines`` and ``n_removed``; columns of these names are replaced. Keys may be null,
