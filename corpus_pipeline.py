@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracemill.llm import bpe, contamination, line_dedup, quality, simhash
 from tracemill.llm.queries import rank_file, table
-from tracemill.llm.shared import stored
+from tracemill.llm.shared import numbered, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,9 +28,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near-duplicates, that of smallest id; a null id is before all others."""
+    rows = numbered(docs, "doc_id")
+    groups = simhash.near_duplicates(rows, shingle_words=3, max_bits=2, key="_doc")
+    return rows.join(groups.where("_doc = component").select("_doc"), "_doc", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tracemill.llm import (
     bpe, components, contamination, kneser_ney, line_dedup, quality, sharding, simhash, token_files, top_k_search,
     toxicity,
@@ -254,6 +255,14 @@ def test_near_duplicates_keep_every_row(spark, odd_docs):
     assert [got[i] for i in range(5)] == [0, 0, 0, 3, 3]
 
 
+def test_pipeline_keeps_one_of_each_group_with_null_and_repeated_ids(spark):
+    a, b, c, d = texts(12, 4, length=(40, 40))
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, c), (5, d), (6, d), (7, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = collections.Counter(map(tuple, corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()))
+    assert got == {(None, a): 1, (None, b): 1, (5, c): 1, (5, d): 1}
+
+
 # --- benchmark contamination
 
 

@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemill.llm.shared import stored
+from tracemill.llm.shared import numbered, stored
 
 COUNT_SLOTS = 1 << 16
 #: Lines of at least this many words have 128 parity bits, as 64 say little about them.
@@ -191,19 +191,6 @@ def repeated_lines(
     return indexed.where("repeated").select(*_LINE).unionByName(near).unionByName(matched)
 
 
-def _numbered(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with a column ``_doc``, unique and never null, that orders the rows as ``key`` does.
-
-    It is the key itself where that serves. Otherwise the rows are sorted and stored once, as their
-    numbers must be the same whenever they are read; rows of one key follow a checksum of their content.
-    """
-    shared = docs.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
-    if shared.isEmpty():
-        return docs.withColumn("_doc", F.col(key))
-    ordered = docs.orderBy(key, F.xxhash64(F.to_json(F.struct(*docs.columns))))
-    return stored(ordered.withColumn("_doc", F.monotonically_increasing_id()), "numbered-docs")
-
-
 def dedup_lines(
     docs: DataFrame, threshold: float = 0.8, min_words: int = 1, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -217,7 +204,7 @@ def dedup_lines(
     stay null. Adds ``n_lines`` and ``n_removed``; columns of these names are replaced. Keys may be null,
     which is before all others, or repeated: each row is a document of its own.
     """
-    docs = _numbered(docs, key)
+    docs = numbered(docs, key)
     repeated = repeated_lines(docs, threshold, min_words, "_doc", text)
     by_doc = stored(repeated.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("line").alias("_gone")), "repeated-lines")
     names = [c for c in docs.columns if c not in ("_doc", "n_lines", "n_removed")]
