@@ -22,7 +22,7 @@ from tracemill.llm import (
     toxicity,
 )
 from tracemill.llm.queries import FREE_ID, rank_file
-from tracemill.llm.shared import new_folder
+from tracemill.llm.shared import new_folder, stored
 
 WORDS = "river stone lantern market quiet copper window garden thunder velvet harbor meadow".split()
 
@@ -174,6 +174,22 @@ def test_line_dedup_removes_repeats_of_short_and_unspaced_lines(spark):
     assert got == {0: "\n".join(lines), 1: "\n \t"}
 
 
+def test_line_dedup_never_gathers_all_copies_of_a_line(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(line_dedup, "stored", recorded)
+    monkeypatch.setattr(line_dedup, "BROADCAST_ROWS", 0)
+    hot = " ".join(WORDS)
+    df = spark.createDataFrame([(i, f"{hot}\nw{i}") for i in range(50)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(df).collect()}
+    assert got == {i: f"w{i}" if i else f"{hot}\nw0" for i in range(50)}
+    assert plans and not any("Window" in plan for plan in plans)
+
+
 def test_line_dedup_of_repeated_and_null_keys(spark):
     line, other = " ".join(WORDS[:6]), " ".join(WORDS[6:])
     docs = [(7, line, "a"), (7, line, "a"), (None, other, "b"), (None, other, "b"), (8, f"{other}\n{line}", "c")]

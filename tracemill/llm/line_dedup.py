@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.llm.shared import numbered, stored
@@ -50,6 +50,15 @@ def _lookup(small: DataFrame) -> DataFrame:
     return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
 
 
+def _first_of_several(rows: DataFrame, by: list[str], columns: list[str]) -> DataFrame:
+    """The smallest ``columns`` as ``first``, for each value of ``by`` that several rows have.
+
+    Rows are combined before the shuffle, so a value that a large part of them has stays cheap.
+    """
+    found = rows.groupBy(*by).agg(F.min(F.struct(*columns)).alias("first"), F.count("*").alias("rows"))
+    return found.where("rows > 1").drop("rows")
+
+
 def _rarity(docs: DataFrame) -> Column:
     """Array of word counts, in powers of two, by the words' hash slots over all texts.
 
@@ -93,8 +102,8 @@ def _indexed_lines(docs: DataFrame, lines: DataFrame, threshold: float, min_word
     n = F.size("words")
     keyed = lines.select(*_LINE, _word_hashes(F.col("content")).alias("words")).select(
         *_LINE,
-        F.when(n >= min_words, F.xxhash64("words")).otherwise(F.xxhash64(*_LINE)).alias("k1"),
-        F.when(n >= min_words, F.xxhash64(F.lit(1), "words")).otherwise(F.xxhash64(F.lit(1), *_LINE)).alias("k2"),
+        F.when(n >= min_words, F.xxhash64("words")).alias("k1"),
+        F.when(n >= min_words, F.xxhash64(F.lit(1), "words")).alias("k2"),
         n.alias("n"),
         F.when(n < WIDE_WORDS, parity(F.col("words"))).otherwise(parity(half(0))).alias("parity"),
         F.when(n >= WIDE_WORDS, parity(half(1))).otherwise(zero).alias("parity2"),
@@ -103,9 +112,11 @@ def _indexed_lines(docs: DataFrame, lines: DataFrame, threshold: float, min_word
             F.slice(F.sort_array(F.transform("words", ranked)), F.lit(1), (n - F.ceil(n * threshold - 1e-9) + 1).cast("int")),
         ).alias("index"),
     )
-    first = Window.partitionBy("k1", "k2").orderBy(*_LINE)
-    numbered = keyed.withColumn("repeated", F.row_number().over(first) > 1).drop("k1", "k2")
-    return numbered.withColumn("index", F.when(~F.col("repeated"), F.col("index")))
+    keyed = stored(keyed, "keyed-lines")
+    firsts = stored(_first_of_several(keyed.where("k1 is not null"), ["k1", "k2"], _LINE), "first-lines")
+    repeated = F.coalesce(F.struct(*_LINE) > F.col("first"), F.lit(False))
+    marked = keyed.join(_lookup(firsts), ["k1", "k2"], "left").withColumn("repeated", repeated)
+    return marked.drop("k1", "k2", "first").withColumn("index", F.when(~F.col("repeated"), F.col("index")))
 
 
 def _may_match(x: Column, y: Column, threshold: float) -> Column:
@@ -127,13 +138,10 @@ def _may_match(x: Column, y: Column, threshold: float) -> Column:
 
 def _with_first_of_word(entries: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``x``, ``y`` of the earliest line under an index word and each later one that may match it."""
-    by_word = Window.partitionBy("word").orderBy(*_LINE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hubs = entries.withColumn("hub", F.first(F.struct(*_AT)).over(by_word))
-    later = F.struct(*_LINE) > F.struct("hub.doc", "hub.line")
-    at = F.struct(*_AT)
-    return hubs.where(later).select(F.col("hub").alias("x"), at.alias("y")).where(
-        _may_match(F.col("x"), F.col("y"), threshold)
-    )
+    firsts = stored(_first_of_several(entries, ["word"], _AT), "first-of-words")
+    later = F.struct(*_LINE) > F.struct("first.doc", "first.line")
+    pairs = entries.join(_lookup(firsts), "word").where(later).select(F.col("first").alias("x"), F.struct(*_AT).alias("y"))
+    return pairs.where(_may_match(F.col("x"), F.col("y"), threshold))
 
 
 def _under_same_word(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
