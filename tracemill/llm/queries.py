@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.llm import (
-    bpe, contamination, kneser_ney, line_dedup, quality, sharding, simhash, token_files, top_k_search, toxicity,
+    bpe, contamination, kneser_ney, line_dedup, quality, sharding, simhash, token_files, top_k_search, toxicity, whitening,
 )
 from tracemill.llm.shared import new_folder, stored
 
@@ -147,3 +147,22 @@ def document_log_probability(spark: SparkSession, tables: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable vector on the first 8 principal components, one row per vector and component.
+
+    Entries count as floor(1024 * x) + 100000. ``deviation`` is null where it doesn't fit 64 bits.
+    """
+    fixed = top_k_search.scaled_vector(F.col("embedding"), 1024)
+    vectors = table(spark, tables, "embeddings").select("vec_id", F.transform(fixed, lambda x: x + 100_000).alias("vector"))
+    turned = whitening.whiten(vectors, most=8)
+    return turned.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get("explained", "at").alias("explained"),
+        "identity_error",
+    )
