@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.llm import (
-    bpe, contamination, kneser_ney, line_dedup, quality, sharding, simhash, token_files, top_k_search, toxicity, whitening,
+    bpe, contamination, kneser_ney, line_dedup, phrases, quality, sharding, simhash, token_files, top_k_search, toxicity, whitening,
 )
 from tracemill.llm.shared import new_folder, stored
 
@@ -149,6 +149,11 @@ def document_log_probability(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words stand together most, of those that occur 30 times or more."""
+    return phrases.collocations(table(spark, tables, "documents"), support=30, top=2000)
+
+
 def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Every usable vector on the first 8 principal components, one row per vector and component.
 
