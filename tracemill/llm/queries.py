@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.llm import (
-    bpe, contamination, kneser_ney, line_dedup, phrases, quality, sharding, simhash, token_files, top_k_search, toxicity, whitening,
+    bpe, contamination, kneser_ney, line_dedup, phrases, quality, sharding, shingle_join, simhash, token_files, top_k_search, toxicity, whitening,
 )
 from tracemill.llm.shared import new_folder, stored
 
@@ -149,6 +149,12 @@ def document_log_probability(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of 5-word shingles of every document and the smallest id among those at least 80 % alike."""
+    groups = shingle_join.similar_documents(table(spark, tables, "documents"), words=5, percent=80)
+    return groups.withColumnRenamed("component", "component_id")
+
+
 def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
     """The 2,000 phrases of every language whose words stand together most, of those that occur 30 times or more."""
     return phrases.collocations(table(spark, tables, "documents"), support=30, top=2000)
