@@ -1,7 +1,7 @@
 """Groups of documents whose sets of word n-grams are alike, by a join over prefix trees.
 
 Every document is a set of shingles in one global order, from rare to common. Two sets that are similar
-enough share one of their few rarest shingles, so the sets under one such shingle meet in a group. Each group
+enough share some of their rarest shingles, so the sets under one such shingle meet in a group. Each group
 is stored as a prefix tree, common shingles first, in which near copies share long paths. A set runs down the tree once
 for all sets below a node, and leaves a subtree when the shingles still to come cannot make up the overlap.
 """
@@ -100,30 +100,42 @@ def _mark_slot(shingles: np.ndarray) -> np.ndarray:
     return wh.mix(shingles) >> np.uint64(64 - MARK_BITS)
 
 
+def _overlap(n: int, percent: int) -> int:
+    """Shingles that a set of ``n`` shares at least with any similar one, which is also the size of the smallest of these."""
+    return -(-n * percent // 100)
+
+
+def _shared_of_rarest(n: int, percent: int) -> int:
+    """How many shingles two sets of ``n`` share at least among the rarest of each; see ``_rarest``."""
+    return 1 + (_overlap(n, percent) - 1) // 8
+
+
 def _rarest(docs: DataFrame, words: int, percent: int, rarity: np.ndarray, marks: np.ndarray | None) -> DataFrame:
-    """``shingle`` for the rarest shingles of each set, of which a similar set has one at least.
+    """``shingle`` for the rarest shingles of each set, in such number that similar sets share several of them.
 
-    With ``marks``, only those whose slot is marked, and with their ``doc`` and the size ``n`` of its set.
+    With ``marks``, only those whose slot is marked, each with its ``doc``, the size ``n`` of the set and the number
+    ``least`` of them that any similar set has too. Sets with fewer marked ones are left out, as nothing is similar to them.
     """
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _with_sets(batches, words):
-            # A similar set lacks at most n - ceil(n * percent / 100) of a set's n shingles.
-            firsts = [_in_order(s, rarity)[: len(s) - -(-len(s) * percent // 100) + 1] for s in sets if len(s)]
-            if not firsts:
-                continue
-            shingles = np.concatenate(firsts)
+            sizes = np.array([len(s) for s in sets], dtype=np.int64)
+            # A similar set lacks at most n - overlap shingles, so it has all but that many of any selection.
+            counts = [n - _overlap(n, percent) + _shared_of_rarest(n, percent) if n else 0 for n in sizes.tolist()]
+            shingles = np.concatenate([_in_order(s, rarity)[:c] for s, c in zip(sets, counts)])
             if marks is None:
                 yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64))], names=["shingle"])
                 continue
+            of = np.repeat(np.arange(len(sets)), counts)
             slots = _mark_slot(shingles)
             kept = (marks[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            sizes = np.array([len(s) for s in sets])
-            of = np.repeat(np.flatnonzero(sizes), [len(f) for f in firsts])[kept]
-            columns = [pa.array(shingles[kept].view(np.int64)), part.column("doc").take(pa.array(of)), pa.array(sizes[of])]
-            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "doc", "n"])
+            least = np.array([_shared_of_rarest(_overlap(n, percent), percent) for n in sizes.tolist()], dtype=np.int64)
+            kept &= (np.bincount(of[kept], minlength=len(sets)) >= least)[of]
+            of = of[kept]
+            columns = [pa.array(shingles[kept].view(np.int64)), part.column("doc").take(pa.array(of)), pa.array(sizes[of]), pa.array(least[of])]
+            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "doc", "n", "least"])
 
-    return docs.mapInArrow(rarest, "shingle long" + ("" if marks is None else ", doc long, n long"))
+    return docs.mapInArrow(rarest, "shingle long" + ("" if marks is None else ", doc long, n long, least long"))
 
 
 def _marks_of_shared(shingles: DataFrame) -> np.ndarray:
@@ -142,6 +154,13 @@ def _marks_of_shared(shingles: DataFrame) -> np.ndarray:
     return table.view(np.uint8)
 
 
+def _with_partners(entries: DataFrame) -> DataFrame:
+    """Entries of the sets that really share as many of their rarest shingles with others as a similar set needs."""
+    shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
+    likely = entries.join(shared, "shingle").groupBy("doc").agg(F.count("*").alias("rows"), F.max("least").alias("least"))
+    return entries.join(likely.where("rows >= least").select("doc"), "doc", "left_semi")
+
+
 def _slices(size: str) -> Column:
     """Into how many slices a group of so many shingles is cut."""
     return F.ceil(F.coalesce(F.col(size), F.lit(0)) / GROUP_SHINGLES + 1e-9).cast("int")
@@ -231,7 +250,8 @@ def linked_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """
     rarity = _rarity(docs, words)
     marks = _marks_of_shared(_rarest(docs, words, percent, rarity, None))
-    entries = stored(_rarest(docs, words, percent, rarity, marks), "shared-shingles")
+    entries = stored(_rarest(docs, words, percent, rarity, marks), "marked-shingles")
+    entries = stored(_with_partners(entries), "shared-shingles")
     groups = _groups(entries)
     links = stored(_links(docs, _tree_places(groups), words, percent, rarity), "set-links")
     components = connected_components(links)
