@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.llm import word_hashes as wh
@@ -174,11 +174,16 @@ def _groups(entries: DataFrame) -> DataFrame:
     """The sets under each shared shingle, by the first of them: ``leader``, ``doc``, ``n`` and the ``slices`` of the group.
 
     All shingles with one leader make one group, so near copies meet in few groups and not once for every shingle.
+    A set leaves the groups that it is in for its fewest shingles, together under half of the ``least`` that it shares with
+    a similar one: even if both do so, one group is left in which they meet.
     """
     leaders = entries.groupBy("shingle").agg(F.min("doc").alias("leader"), F.count("*").alias("rows")).where("rows > 1")
-    members = stored(entries.join(leaders, "shingle").select("leader", "doc", "n").distinct(), "set-groups")
-    sizes = members.groupBy("leader").agg(F.sum("n").alias("size")).select("leader", _slices("size").alias("slices"))
-    return stored(members.join(sizes, "leader"), "sized-groups")
+    members = entries.join(leaders.select("shingle", "leader"), "shingle").groupBy("leader", "doc", "n", "least").agg(F.count("*").alias("rows"))
+    upwards = Window.partitionBy("doc").orderBy("rows", "leader").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    members = members.withColumn("up_to", F.sum("rows").over(upwards)).where("2 * up_to >= least").select("leader", "doc", "n")
+    members = stored(members, "set-groups")
+    sizes = members.groupBy("leader").agg(F.sum("n").alias("size"), F.count("*").alias("sets")).where("sets > 1")
+    return stored(members.join(sizes.select("leader", _slices("size").alias("slices")), "leader"), "sized-groups")
 
 
 def _tree_places(groups: DataFrame) -> DataFrame:
