@@ -7,6 +7,7 @@ the union of what the shards find holds every frequent phrase, and a last pass c
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,8 @@ from tracemill.llm.shared import stored
 SHARDS = 6
 #: Bits of the table that marks found phrases by their hash. Phrases may share a bit, which costs time but changes no result.
 MARK_BITS = 26
-BUFFER_BYTES = 12 << 20  # text whose phrases a task counts at once
+BUFFER_BYTES = 4 << 20  # text that a task scans at once
+HELD_PHRASES = 4_000_000  # phrase hashes that a task gathers before it counts them
 TOP_SLICES = 64  # slices of a language's phrases that are ranked apart before all of them are
 
 _BREAK = np.zeros(256, dtype=bool)
@@ -40,7 +42,7 @@ class PhraseText:
         self.words = wh.span_hashes(self.data, self.begin, self.end)
         self.first_words = np.searchsorted(self.begin, starts)  # of each text, and the number of all words
         piece = np.cumsum(np.isin(np.arange(len(self.begin)), self.first_words))
-        piece += np.concatenate(([0], np.cumsum(_BREAK[self.data])))[self.begin]
+        piece += np.searchsorted(np.flatnonzero(_BREAK[self.data]), self.begin)
         after = np.searchsorted(piece, piece, side="right")  # pieces are numbered in ascending order
         self.room = after - np.arange(len(piece))
 
@@ -123,13 +125,23 @@ def _found_in(
 def _shard_counts(texts: DataFrame, lengths: range, marks: np.ndarray, marked: int) -> DataFrame:
     """How often each phrase hash occurs in each shard and language."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (shard, lang), _, _, _, hashes in _found_in(batches, ["shard", "lang"], lengths, marks, marked):
-            phrases, counts = np.unique(hashes, return_counts=True)
+    def counted(held: dict[tuple, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for (shard, lang), hashes in held.items():
+            phrases, counts = np.unique(np.concatenate(hashes), return_counts=True)
             n = len(phrases)
             columns = [pa.repeat(pa.scalar(shard, pa.int32()), n), pa.repeat(lang, n), pa.array(phrases.view(np.int64)), pa.array(counts)]
             yield pa.RecordBatch.from_arrays(columns, names=["shard", "lang", "phrase", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = defaultdict(list), 0
+        for key, _, _, _, hashes in _found_in(batches, ["shard", "lang"], lengths, marks, marked):
+            held[key].append(hashes)
+            n += len(hashes)
+            if n >= HELD_PHRASES:
+                yield from counted(held)
+                held, n = defaultdict(list), 0
+        yield from counted(held)
+
     parts = texts.mapInArrow(count, "shard int, lang string, phrase long, n long")
     return parts.groupBy("shard", "lang", "phrase").agg(F.sum("n").alias("n"))
 
