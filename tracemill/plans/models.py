@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.operators import alpha, heuristics, inductive
+from tracemill.operators import ed_events as ev
 from tracemill.operators import conformance as cf
+from tracemill.operators.flow_alignment import Flow, align_with_flow
 from tracemill.operators.heuristics import split_net
 from tracemill.operators import tracelog as tl
 from tracemill.plans.cohorts import cohort_log
@@ -19,6 +21,8 @@ from tracemill.plans.common import clean_log
 from tracemill.sources.stages import materialized
 
 BY_ACUITY = ("acuity_case",)
+#: Arrival and triage, then treatments in any order, then discharge.
+STANDARD_FLOW = Flow((ev.ENTER, ev.TRIAGE), (ev.VITAL, ev.MEDRECON, ev.PYXIS), (ev.DISCHARGE,))
 
 
 def _log_for(spark: SparkSession, base_dir: str, by: tuple[str, ...]) -> DataFrame:
@@ -221,3 +225,9 @@ def inductive_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
     return _case_scores(spark, base_dir, "inductive", inductive_model).select(
         "stay_id", F.col("cost").alias("alignment_cost"), F.col("fitness").alias("alignment_fitness"), "replay_fitness"
     )
+
+
+def standard_flow_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far every clean case is from the standard flow, with the labels to remove and to add."""
+    traces = case_traces(spark, base_dir).withColumnRenamed("variant", "trace")
+    return align_with_flow(traces, STANDARD_FLOW).select("stay_id", "conforms", "deviations", "fitness", "steps")
