@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
-from textbook import ROLES, textbook_log, variant_frame
-from tracemill.operators import alpha, conformance, graphs, petri
+from textbook import ROLES, accepts, textbook_log, token_game, variant_frame
+from tracemill.operators import alpha, conformance, graphs
 
 
 def test_textbook_dfg(spark):
@@ -32,19 +32,6 @@ def test_textbook_replay_and_alignment(spark):
     assert (rep["abbcd"].produced, rep["abbcd"].consumed, rep["abbcd"].missing, rep["abbcd"].remaining) == (7, 7, 1, 1)
     assert abs(rep["abbcd"].fitness - 6 / 7) < 1e-12
 
-    nets = conformance.net_columns(places, transitions, arcs)
-    al = {"".join(r.variant): r for r in conformance.score_variants(v, nets, align=True, replay=True).collect()}
-    assert al["abcd"].cost == 0 and al["aed"].cost == 0
-    assert al["abd"].cost == 1 and abs(al["abd"].fitness - 5 / 6) < 1e-12
-    assert al["abbcd"].cost == 1 and abs(al["abbcd"].fitness - 7 / 8) < 1e-12
-    # The Python replay agrees with the relational one on a net without silent transitions.
-    for t in traces:
-        assert (al[t].produced, al[t].consumed, al[t].missing, al[t].remaining) == (
-            rep[t].produced, rep[t].consumed, rep[t].missing, rep[t].remaining)
-    # The log side of an alignment is the trace itself.
-    for t in traces:
-        assert [s.log_label for s in al[t].steps if s.log_label != petri.NO_MOVE] == list(t)
-
 
 def test_textbook_inductive_tree_and_fit(spark):
     from tracemill.operators import inductive
@@ -61,38 +48,19 @@ def test_textbook_inductive_tree_and_fit(spark):
         return f"{op}(" + ",".join(show(n) for _, n in kids) + ")"
 
     assert show("r") == "seq(a,xor(and(b,c),e),d)"
-    _, (places, transitions, arcs) = inductive.tree_net(spark.createDataFrame(tree))
-    nets = conformance.net_columns(places, transitions, arcs)
-    out = conformance.score_variants(v.select("variant"), nets, align=True, replay=True).collect()
-    for r in out:
-        assert r.status == "ok" and r.cost == 0 and r.fitness == 1.0 and r.replay_fitness == 1.0
-
-
-def test_alignment_moves_classify_steps(spark):
-    places, transitions, arcs = alpha.alpha_net(textbook_log(spark), ROLES)
-    v = variant_frame(spark, ["abd", "abbcd"])
-    al = conformance.score_variants(v, conformance.net_columns(places, transitions, arcs), align=True)
-    moves = conformance.alignment_moves(al, keys=("variant",)).groupBy("move").count().collect()
-    got = {r.move: r["count"] for r in moves}
-    assert got.get("sync", 0) == 3 + 4 and got.get("log", 0) + got.get("model", 0) == 2
+    assert all(accepts(tree, t) for t in ("abcd", "acbd", "aed")) and not accepts(tree, "abd")
 
 
-def test_relational_replay_equals_python_replay_on_data(spark):
+def test_replay_equals_the_token_game_on_data(spark):
     import support
     from tracemill.plans import models
 
     base = support.data_dir("sf0.001")
-    places, transitions, arcs = models.alpha_model(spark, base)
-    net = petri.build_net(
-        [(r.place, r.initial_tokens, r.final_tokens) for r in places.collect()],
-        [(r.transition, r.label) for r in transitions.collect()],
-        [(r.place, r.transition, r.direction) for r in arcs.collect()],
-    )
-    variants = models.case_variants(spark, base).select("variant")
-    rel = conformance.replay_relational(variants, transitions, arcs).collect()
-    assert rel
-    for r in rel:
-        py = petri.token_replay(net, list(r.variant))
-        assert (r.produced, r.consumed, r.missing, r.remaining, r.skipped) == (
-            py.produced, py.consumed, py.missing, py.remaining, py.skipped)
-        assert abs(r.fitness - py.fitness) < 1e-12
+    _, transitions, arcs = models.alpha_model(spark, base)
+    rows = [(r.place, r.transition, r.direction) for r in arcs.collect()]
+    replayed = conformance.replay_relational(models.case_variants(spark, base).select("variant"), transitions, arcs).collect()
+    assert replayed
+    for r in replayed:
+        made, used, missing, remaining = token_game(rows, r.variant)
+        assert (r.produced, r.consumed, r.missing, r.remaining, r.skipped) == (made, used, missing, remaining, 0)
+        assert abs(r.fitness - (1 - missing / used) / 2 - (1 - remaining / made) / 2) < 1e-12

@@ -2,7 +2,8 @@
 
 import random
 
-from tracemill.operators import conformance, inductive
+from textbook import accepts
+from tracemill.operators import inductive
 
 
 def test_sequence_cut_orders_groups_by_reachability():
@@ -20,8 +21,5 @@ def test_every_trace_fits_the_mined_tree(spark):
             t = tuple(rng.choice("abcde") for _ in range(rng.randint(0, 6)))
             traces[t] = traces.get(t, 0) + 1
         v = spark.createDataFrame([(list(t), n) for t, n in traces.items()], "variant array<string>, n_cases long")
-        tree = inductive.discover_tree(v)
-        _, (places, transitions, arcs) = inductive.tree_net(tree)
-        nets = conformance.net_columns(places, transitions, arcs)
-        for r in conformance.score_variants(v.select("variant"), nets, align=True, replay=True).collect():
-            assert r.status == "ok" and r.cost == 0 and r.replay_fitness == 1.0, r.variant
+        tree = inductive.discover_tree(v).collect()
+        assert all(accepts(tree, t) for t in traces)

@@ -1,37 +1,8 @@
-"""Laws that hold for any input: token balance, alignment log side, DFG totals."""
-
-from hypothesis import given, settings
-from hypothesis import strategies as st
+"""Laws that hold for any log: totals of the directly-follows graph."""
 
 import support
-from test_alignment_bruteforce import alpha_net, inductive_net
-from tracemill.operators import petri
 from tracemill.plans import process_maps, profiling
 
-TRACES = st.lists(st.sampled_from("abcdex"), max_size=8)
-
-
-@settings(max_examples=200, deadline=None)
-@given(TRACES)
-def test_token_balance(trace):
-    for net in (alpha_net(), inductive_net()):
-        r = petri.token_replay(net, trace)
-        assert r.produced + r.missing == r.consumed + r.remaining
-        assert r.skipped == trace.count("x")
-        assert 0.0 <= r.fitness <= 1.0
-
-
-@settings(max_examples=100, deadline=None)
-@given(TRACES)
-def test_alignment_log_side_is_the_trace(trace):
-    for net in (alpha_net(), inductive_net()):
-        al = petri.align(net, trace, petri.cheapest_model_run(net))
-        assert al.status == "ok"
-        assert [s[0] for s in al.steps if s[0] != petri.NO_MOVE] == trace
-        log_moves = sum(1 for s in al.steps if s[1] == petri.NO_MOVE)
-        model_moves = sum(1 for s in al.steps if s[0] == petri.NO_MOVE)
-        assert log_moves + model_moves == al.cost
-
 
 def test_dfg_totals(spark):
     base = support.data_dir("sf0.001")

@@ -1,37 +1,15 @@
-"""Conformance checking as Spark jobs: token replay and alignments of distinct variants.
+"""Token replay of variants on a Petri net, as a relational job.
 
-Cases that follow the same trace get the same score, so each cohort's distinct
-variants are scored once and the results are joined back to the cases.
-
-* Nets whose transitions carry distinct labels and no silent transitions (such
-  as Alpha nets) are replayed relationally: per variant and place, a running
-  token balance over the trace positions gives missing and remaining tokens.
-* Other nets, and all alignments, run a per-variant search inside
-  ``mapInPandas``; the cohort's net travels with its variants as array columns,
-  so no model or data passes through the driver.
+Cases that follow the same trace get the same score, so each cohort's distinct variants are scored once and the
+results are joined back to the cases. Per variant and place, a running token balance over the trace positions gives
+the missing and remaining tokens. This needs a net whose transitions carry distinct labels, none of them silent, such
+as an Alpha net.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tracemill.operators import petri
-
-STEP_TYPE = T.ArrayType(
-    T.StructType([T.StructField("log_label", T.StringType()), T.StructField("model_label", T.StringType())])
-)
-
-
-def _join_cohort(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    if keys:
-        return left.join(right, keys)
-    # A single model for the whole log: one row, joined by a constant key.
-    return left.withColumn("_one", F.lit(1)).join(F.broadcast(right.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
 def replay_relational(
@@ -86,124 +64,3 @@ def replay_fitness(produced: str, consumed: str, missing: str, remaining: str) -
     f1 = F.when(F.col(consumed) > 0, 1.0 - F.col(missing) / F.col(consumed)).otherwise(F.lit(1.0))
     f2 = F.when(F.col(produced) > 0, 1.0 - F.col(remaining) / F.col(produced)).otherwise(F.lit(1.0))
     return 0.5 * f1 + 0.5 * f2
-
-
-def net_columns(places: DataFrame, transitions: DataFrame, arcs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """One row per cohort holding its net as three array columns (small: the size of the model)."""
-    keys = list(by)
-    p = places.groupBy(*keys).agg(
-        F.collect_list(F.struct("place", "initial_tokens", "final_tokens")).alias("net_places")
-    )
-    t = transitions.groupBy(*keys).agg(F.collect_list(F.struct("transition", "label")).alias("net_transitions"))
-    a = arcs.groupBy(*keys).agg(F.collect_list(F.struct("place", "transition", "direction")).alias("net_arcs"))
-    out = p.join(t, keys) if keys else _join_cohort(p, t, [])
-    return out.join(a, keys) if keys else _join_cohort(out, a, [])
-
-
-def _rows(v) -> list:
-    if v is None:
-        return []
-    out = []
-    for r in list(v):
-        if isinstance(r, dict):
-            out.append(tuple(r.values()))
-        else:
-            out.append(tuple(r))
-    return out
-
-
-def _score_batches(by: tuple[str, ...], do_align: bool, do_replay: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache: dict = {}
-        for pdf in batches:
-            out = {k: [] for k in (*by, "variant")}
-            res: dict[str, list] = {
-                k: []
-                for k in ("status", "cost", "fitness", "steps", "silent_moves",
-                          "produced", "consumed", "missing", "remaining", "skipped", "replay_fitness")
-            }
-            for row in pdf.itertuples(index=False):
-                rd = row._asdict()
-                key = tuple(rd[k] for k in by)
-                if key not in cache:
-                    net = petri.build_net(_rows(rd["net_places"]), _rows(rd["net_transitions"]), _rows(rd["net_arcs"]))
-                    cache[key] = (net, petri.cheapest_model_run(net), petri.Moves(net))
-                net, model_cost, mv = cache[key]
-                trace = [str(x) for x in list(rd["variant"])]
-                for k in by:
-                    out[k].append(rd[k])
-                out["variant"].append(trace)
-                al = petri.align(net, trace, model_cost, mv) if (do_align or net.silent) else None
-                if do_align:
-                    res["status"].append(al.status)
-                    res["cost"].append(al.cost)
-                    res["fitness"].append(al.fitness)
-                    steps = al.steps or []
-                    res["steps"].append([{"log_label": a, "model_label": b} for a, b in steps] if al.steps is not None else None)
-                    res["silent_moves"].append(
-                        sum(1 for t in (al.firing or []) if net.labels[t] is None) if al.status == "ok" else None
-                    )
-                if do_replay:
-                    if al is not None and al.status == "ok" and al.cost == 0:
-                        rp = petri.replay_firing(net, al.firing)
-                    else:
-                        rp = petri.token_replay(net, trace)
-                    res["produced"].append(rp.produced)
-                    res["consumed"].append(rp.consumed)
-                    res["missing"].append(rp.missing)
-                    res["remaining"].append(rp.remaining)
-                    res["skipped"].append(rp.skipped)
-                    res["replay_fitness"].append(rp.fitness)
-            cols = dict(out)
-            if do_align:
-                for k in ("status", "cost", "fitness", "steps", "silent_moves"):
-                    cols[k] = res[k]
-            if do_replay:
-                for k in ("produced", "consumed", "missing", "remaining", "skipped", "replay_fitness"):
-                    cols[k] = res[k]
-            yield pd.DataFrame(cols)
-
-    return run
-
-
-def score_variants(
-    variants: DataFrame, nets: DataFrame, by: tuple[str, ...] = (), align: bool = True, replay: bool = False,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Align and/or replay each distinct variant against its cohort's net on executors.
-
-    ``variants`` has (by..., variant); ``nets`` comes from :func:`net_columns`.
-    Replay fires silent transitions as needed: a trace the net can run exactly
-    (alignment cost 0) is replayed along that run, so it scores 1.0.
-    """
-    keys = list(by)
-    rows = _join_cohort(variants.select(*keys, "variant"), nets, keys)
-    # Searches are CPU-bound per variant: spread the variants over every core
-    # rather than the few partitions their small size would get by default.
-    n = partitions or max(8, 2 * variants.sparkSession.sparkContext.defaultParallelism)
-    rows = rows.repartition(n, *keys, "variant")
-    fields = [f for f in variants.select(*keys, "variant").schema.fields]
-    out_fields = list(fields)
-    if align:
-        out_fields += [
-            T.StructField("status", T.StringType()), T.StructField("cost", T.LongType()),
-            T.StructField("fitness", T.DoubleType()), T.StructField("steps", STEP_TYPE),
-            T.StructField("silent_moves", T.LongType()),
-        ]
-    if replay:
-        out_fields += [
-            T.StructField(n, T.LongType()) for n in ("produced", "consumed", "missing", "remaining", "skipped")
-        ] + [T.StructField("replay_fitness", T.DoubleType())]
-    return rows.mapInPandas(_score_batches(tuple(keys), align, replay), T.StructType(out_fields))
-
-
-def alignment_moves(alignments: DataFrame, keys: tuple[str, ...] = ("stay_id",)) -> DataFrame:
-    """One row per alignment step in order, classified as sync, model or log move."""
-    steps = alignments.select(*keys, F.posexplode("steps").alias("step", "s"))
-    kind = (
-        F.when(F.col("s.log_label") == F.col("s.model_label"), F.lit("sync"))
-        .when(F.col("s.log_label") == petri.NO_MOVE, F.lit("model"))
-        .when(F.col("s.model_label") == petri.NO_MOVE, F.lit("log"))
-    )
-    return steps.select(*keys, "step", F.col("s.log_label").alias("log_label"),
-                        F.col("s.model_label").alias("model_label"), kind.alias("move"))

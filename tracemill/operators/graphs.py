@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracemill.functions.time import elapsed_minutes
 from tracemill.operators.case_stats import trace_order_key
 from tracemill.operators.tracelog import ED_ROLES, NEXT2_ACT, NEXT_ACT, NEXT_TS, LogRoles, with_successors
 
@@ -97,6 +98,19 @@ def transition_times(
     )
 
 
+def step_minutes(log: DataFrame, group: str, start: str, end: str, roles: LogRoles = ED_ROLES) -> DataFrame:
+    """Minutes that the cases of each ``group`` spend on each step from one event to the next.
+
+    Only events with a time from ``start`` to ``end`` of their case count, so the minutes of a case add up to the
+    time between these if both are events. One row per group, ``src`` and ``dst``.
+    """
+    within = log.where(F.col(roles.ts).between(F.col(start), F.col(end)))
+    steps = with_successors(within, roles).where(F.col(NEXT_ACT).isNotNull())
+    return steps.groupBy(group, F.col(roles.activity).alias("src"), F.col(NEXT_ACT).alias("dst")).agg(
+        F.sum(elapsed_minutes(roles.ts, NEXT_TS)).alias("minutes")
+    )
+
+
 def self_loop_rate(log: DataFrame, activity: str, roles: LogRoles = ED_ROLES, by: tuple[str, ...] = ()) -> DataFrame:
     """Cases and events where ``activity`` is directly followed by itself, per cohort."""
     pairs = _pairs(log, roles, by)

@@ -84,11 +84,15 @@ def cohort_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialized(spark, base_dir, "cohort_log", lambda: _build_cohort_log(spark, base_dir))
 
 
+def write_zone_log(spark: SparkSession, base_dir: str) -> str:
+    """Export the enriched cohort log as CSV with a header and return its folder."""
+    return write_log_csv(cohort_log(spark, base_dir), stage_path(spark, base_dir, "exports/los_zone_csv"))
+
+
 def los_zone_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """The enriched cohort log, also exported as CSV with a header."""
-    log = cohort_log(spark, base_dir)
-    write_log_csv(log, stage_path(spark, base_dir, "exports/los_zone_csv"))
-    return log
+    write_zone_log(spark, base_dir)
+    return cohort_log(spark, base_dir)
 
 
 def zone_case_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,15 +153,23 @@ def event_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def los_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Length-of-stay quartiles and the share within 500 minutes, per acuity and overall (null acuity)."""
-    cases = cohort_cases(spark, base_dir).where(F.col("los_min").isNotNull())
-    q = F.percentile("los_min", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = cases.rollup("acuity_case").agg(
+    """Length-of-stay quartiles and the share within 500 minutes, per acuity and overall (null acuity).
+
+    The overall row is there without any cases too, with null figures.
+    """
+    return los_profile_of(cohort_cases(spark, base_dir))
+
+
+def los_profile_of(cases: DataFrame) -> DataFrame:
+    """``los_profile`` of case rows with ``acuity_case`` and ``los_min``; rows without a length of stay don't count."""
+    cases = cases.where(F.col("los_min").isNotNull())
+    figures = [
         F.count(F.lit(1)).alias("n_cases"),
-        q.alias("_q"),
+        F.percentile("los_min", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.avg(F.when(F.col("los_min") <= LOS_LIMIT_MIN, 1.0).otherwise(0.0)).alias("share_within_limit"),
-    )
-    return out.select(
+    ]
+    overall = cases.agg(*figures).withColumn("acuity_case", F.lit(None).cast("double"))
+    return cases.groupBy("acuity_case").agg(*figures).unionByName(overall).select(
         "acuity_case", "n_cases",
         F.col("_q")[0].alias("q1_min"), F.col("_q")[1].alias("median_min"), F.col("_q")[2].alias("q3_min"),
         "share_within_limit",

@@ -42,10 +42,9 @@ def event_parts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def _build_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_raw(src: EDSource) -> DataFrame:
     """Arrivals and departures from the stays, and all detail events through one stay join."""
-    src = source(spark, base_dir)
-    st = stays(spark, base_dir)
+    st = ev.prepared_stays(src.edstays)
     parts = [
         ev.enter_events(st),
         ev.discharge_events(st, src.diagnosis),
@@ -56,7 +55,7 @@ def _build_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_log_stage(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
     """The stored raw log with hidden columns ``_stay_valid`` and ``_arrival``."""
-    return materialized(spark, base_dir, RAW_LOG_STAGE, lambda: _build_raw(spark, base_dir), refresh)
+    return materialized(spark, base_dir, RAW_LOG_STAGE, lambda: build_raw(source(spark, base_dir)), refresh)
 
 
 def raw_log(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:

@@ -16,10 +16,11 @@ from tracemill.operators import ed_events as ev
 from tracemill.plans import common
 from tracemill.plans.common import ARRIVAL, clean_log, raw_log, source, stays
 from tracemill.sources.csv_io import read_log_csv, write_log_csv
-from tracemill.sources.ed_tables import DETAIL_TABLES, TABLES, TIME_COLUMNS, TIMED_DETAIL_TABLES, read_table
+from tracemill.sources.ed_tables import DETAIL_TABLES, TABLES, TIME_COLUMNS, TIMED_DETAIL_TABLES, csv_source, read_table
 from tracemill.sources.stages import materialized, save_stage, stage_path
 
-CLEAN_LOG_STAGE = "ed_eventlog_clean"
+LOG_STAGE = "ed_event_log"
+CLEAN_LOG_STAGE = "ed_event_log_clean"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -122,8 +123,8 @@ def pyxis_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ed_event_log_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw event log: all six activities in 31 columns, built anew and stored."""
-    return raw_log(spark, base_dir, refresh=True)
+    """The raw event log: all six activities in 31 columns, built anew and stored as a table of its own."""
+    return materialized(spark, base_dir, LOG_STAGE, lambda: raw_log(spark, base_dir, refresh=True), refresh=True)
 
 
 def ed_event_log_clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,6 +132,15 @@ def ed_event_log_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialized(spark, base_dir, CLEAN_LOG_STAGE, lambda: clean_log(spark, base_dir), refresh=True)
 
 
+def clean_log_from_csv(spark: SparkSession, delivery: str) -> DataFrame:
+    """The clean event log of a CSV delivery, stored; ``delivery`` has a folder of CSV files for each source table.
+
+    A malformed row fails the load. Each file is read whole by one task.
+    """
+    raw = common.build_raw(csv_source(spark, delivery)).where(ev.STAY_VALID).select(*ev.LOG_COLUMNS)
+    return spark.read.parquet(save_stage(raw, stage_path(spark, delivery, CLEAN_LOG_STAGE)))
+
+
 def case_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct (subject_id, hadm_id, stay_id) triples of all stays."""
     return source(spark, base_dir).edstays.select("subject_id", "hadm_id", "stay_id").distinct()
@@ -262,10 +272,9 @@ def repeated_source_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def log_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the clean log as CSV ordered by stay then trace order, and read it back."""
     log = clean_log(spark, base_dir)
-    path = stage_path(spark, base_dir, "exports/clean_log_csv")
-    write_log_csv(
+    path = write_log_csv(
         log,
-        path,
+        stage_path(spark, base_dir, "exports/clean_log_csv"),
         order_by=[F.col("stay_id"), F.col("timestamps").asc_nulls_last(), ev.activity_rank("activity")],
     )
     return read_log_csv(spark, path, ev.LOG_SCHEMA)

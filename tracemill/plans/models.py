@@ -16,9 +16,10 @@ from tracemill.operators import conformance as cf
 from tracemill.operators.flow_alignment import Flow, align_with_flow
 from tracemill.operators.heuristics import split_net
 from tracemill.operators import tracelog as tl
-from tracemill.plans.cohorts import cohort_log
+from tracemill.plans.cohorts import cohort_log, write_zone_log
 from tracemill.plans.common import clean_log
-from tracemill.sources.stages import materialized
+from tracemill.sources.csv_io import read_log_columns
+from tracemill.sources.stages import materialized, save_stage, stage_path
 
 BY_ACUITY = ("acuity_case",)
 #: Arrival and triage, then treatments in any order, then discharge.
@@ -108,61 +109,7 @@ def alpha_replay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay_summary(alpha_token_replay(spark, base_dir))
 
 
-def _alpha_alignment_variants(spark: SparkSession, base_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
-    def build():
-        places, transitions, arcs = alpha_model(spark, base_dir, by)
-        nets = cf.net_columns(places, transitions, arcs, by)
-        return cf.score_variants(case_variants(spark, base_dir, by).select(*by, "variant"), nets, by, align=True)
-
-    return materialized(spark, base_dir, f"alpha_alignments{_suffix(by)}", build)
-
-
-def alpha_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cheapest alignment of every clean case against the Alpha net of the clean log."""
-    scores = _alpha_alignment_variants(spark, base_dir)
-    return case_traces(spark, base_dir).join(scores, "variant").select("stay_id", "status", "cost", "fitness", "steps")
-
-
-def alignment_summary(alignments: DataFrame) -> DataFrame:
-    """Mean fitness over cases aligned ``ok``, total cost, move totals and excluded cases."""
-    ok = F.col("status") == "ok"
-    moves = F.coalesce(F.col("steps"), F.array())
-    sync = F.size(F.filter(moves, lambda s: (s["log_label"] == s["model_label"])))
-    model_moves = F.size(F.filter(moves, lambda s: s["log_label"] == ">>"))
-    log_moves = F.size(F.filter(moves, lambda s: s["model_label"] == ">>"))
-    return alignments.agg(
-        F.count_if(ok).alias("n_cases"),
-        F.count_if(~ok).alias("excluded_cases"),
-        F.avg(F.when(ok, F.col("fitness"))).alias("mean_fitness"),
-        F.coalesce(F.sum(F.when(ok, F.col("cost"))), F.lit(0)).cast("bigint").alias("total_cost"),
-        F.coalesce(F.sum(F.when(ok, sync)), F.lit(0)).cast("bigint").alias("sync_moves"),
-        F.coalesce(F.sum(F.when(ok, log_moves)), F.lit(0)).cast("bigint").alias("log_moves"),
-        F.coalesce(F.sum(F.when(ok, model_moves)), F.lit(0)).cast("bigint").alias("model_moves"),
-    )
-
-
-def alpha_alignment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return alignment_summary(alpha_alignments(spark, base_dir))
-
-
-def alpha_fitness_by_acuity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One Alpha net per acuity cohort, scored by replay and alignments on its own cases."""
-    by = BY_ACUITY
-    cases = case_traces(spark, base_dir, by)
-    rep = cases.join(_alpha_replay_variants(spark, base_dir, by), [*by, "variant"]).select(*by, "stay_id", "fitness")
-    al = cases.join(_alpha_alignment_variants(spark, base_dir, by), [*by, "variant"]).select(
-        *by, "stay_id", F.col("status"), F.col("fitness").alias("al_fitness")
-    )
-    per_case = rep.join(al, [*by, "stay_id"])
-    return per_case.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_cases"),
-        F.avg("fitness").alias("replay_fitness"),
-        F.avg(F.when(F.col("status") == "ok", F.col("al_fitness"))).alias("alignment_fitness"),
-        F.count_if(F.col("status") != "ok").alias("excluded_cases"),
-    )
-
-
-# Heuristics and Inductive models, and their comparison.
+# Heuristics and Inductive models.
 
 def heuristics_model(spark: SparkSession, base_dir: str, by: tuple[str, ...] = ()):
     def build():
@@ -203,31 +150,27 @@ def discover_inductive(spark: SparkSession, base_dir: str) -> DataFrame:
     return inductive_tree(spark, base_dir, BY_ACUITY)
 
 
-def _scores(spark: SparkSession, base_dir: str, name: str, model, by: tuple[str, ...] = ()) -> DataFrame:
-    """Per-variant alignment and replay scores against a stored model (stored stage)."""
-    def build():
-        places, transitions, arcs = model(spark, base_dir, by)
-        nets = cf.net_columns(places, transitions, arcs, by)
-        return cf.score_variants(case_variants(spark, base_dir, by).select(*by, "variant"), nets, by,
-                                 align=True, replay=True)
-
-    return materialized(spark, base_dir, f"{name}_scores{_suffix(by)}", build)
-
-
-def _case_scores(spark: SparkSession, base_dir: str, name: str, model) -> DataFrame:
-    return case_traces(spark, base_dir).join(_scores(spark, base_dir, name, model), "variant")
-
+def standard_flow_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far every clean case is from the standard flow, with the labels to remove and to add."""
+    traces = case_traces(spark, base_dir).withColumnRenamed("variant", "trace")
+    return align_with_flow(traces, STANDARD_FLOW).select("stay_id", "conforms", "deviations", "fitness", "steps")
 
 
+def mine_log(log: DataFrame, folder: str, roles: tl.LogRoles = tl.ED_ROLES) -> DataFrame:
+    """Mine all three models of a log whose columns ``roles`` names, and return the Alpha net as arcs.
 
-def inductive_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per clean case: alignment cost and fitness and replay fitness on the Inductive net of the log."""
-    return _case_scores(spark, base_dir, "inductive", inductive_model).select(
-        "stay_id", F.col("cost").alias("alignment_cost"), F.col("fitness").alias("alignment_fitness"), "replay_fitness"
-    )
+    The Alpha net, the Heuristics net and the process tree are stored below ``folder``.
+    """
+    spark = log.sparkSession
+    log = spark.read.parquet(save_stage(log, f"{folder}/log"))
+    arcs = spark.read.parquet(save_stage(combine_net(*alpha.alpha_net(log, roles)), f"{folder}/alpha_net")).where("kind = 'arc'")
+    save_stage(combine_net(*heuristics.heuristics_net(log, roles)), f"{folder}/heuristics_net")
+    variants = tl.variants(tl.traces(log, roles)).select("variant", "n_cases")
+    save_stage(inductive.discover_tree(variants), f"{folder}/process_tree")
+    return arcs.select("place", "transition", "direction")
 
 
-def standard_flow_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How far every clean case is from the standard flow, with the labels to remove and to add."""
-    traces = case_traces(spark, base_dir).withColumnRenamed("variant", "trace")
-    return align_with_flow(traces, STANDARD_FLOW).select("stay_id", "conforms", "deviations", "fitness", "steps")
+def mine_exported_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Models of the exported zone log, from nothing but its CSV file: the Alpha net as arcs, the others stored."""
+    log = read_log_columns(spark, write_zone_log(spark, base_dir), "stay_id", "activity", "timestamps")
+    return mine_log(log, stage_path(spark, base_dir, "exported_log_models"))

@@ -3,12 +3,13 @@ timing of transitions, loops, edge coverage and heuristics dependency measures."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracemill.operators import ed_events as ev
 from tracemill.operators import graphs as g
 from tracemill.operators import tracelog as tl
-from tracemill.plans.cohorts import cohort_log, crowding_log
+from tracemill.plans.cohorts import cohort_cases, cohort_log, crowding_log
 from tracemill.plans.common import clean_log
 
 APPROX_ACCURACY = 10_000
@@ -78,3 +79,22 @@ def dependency_graph_by_acuity(spark: SparkSession, base_dir: str) -> DataFrame:
 def variants_by_acuity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Variants and their case counts within each acuity cohort."""
     return tl.variants(tl.traces(cohort_log(spark, base_dir), by=("acuity_case",)), by=("acuity_case",))
+
+
+def delay_bottlenecks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes per case on each step between activities, in normal and in prolonged stays, and what the latter lose there.
+
+    The minutes of a group's steps add up to its mean length of stay. A group without cases has null minutes.
+    """
+    cases = cohort_cases(spark, base_dir).where("los_min is not null").select("stay_id", "enter_ts", "exit_ts", "los_group")
+    log = clean_log(spark, base_dir).select("stay_id", "activity", "timestamps").join(cases, "stay_id")
+    steps = g.step_minutes(log, "los_group", "enter_ts", "exit_ts")
+    sizes = {row["los_group"]: row["count"] for row in cases.groupBy("los_group").count().collect()}  # two groups at most
+
+    def per_case(group: str) -> Column:
+        total = F.coalesce(F.sum(F.when(F.col("los_group") == group, F.col("minutes"))), F.lit(0.0))
+        return total / F.lit(sizes.get(group)).cast("long")
+
+    return steps.groupBy("src", "dst").agg(
+        per_case("Normal").alias("normal_min"), per_case("Prolonged").alias("prolonged_min")
+    ).withColumn("extra_min", F.col("prolonged_min") - F.col("normal_min"))

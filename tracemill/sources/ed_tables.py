@@ -7,6 +7,8 @@ text here; the event constructors parse them with
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -86,28 +88,38 @@ def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
 
 
 def read_source_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read one source table from standard quoted CSV with a header, by column position.
+    """Read one source table from standard quoted CSV files with a header each, by column position.
 
-    A quote inside a quoted field is written twice, and fields may hold line breaks.
+    A quote inside a quoted field is written twice, and fields may hold line breaks. An empty field without quotes is
+    null. A row with too few or too many fields, or a value that isn't of its column's type, fails the read, also when
+    a plan uses only other columns. A file is read by one task, so a large delivery should come in many files.
     """
     return (
         spark.read.schema(SCHEMAS[table])
         .option("header", True)
+        .option("enforceSchema", True)
         .option("escape", '"')
         .option("multiLine", True)
         .option("mode", "FAILFAST")
+        .option("columnPruning", False)
         .csv(path)
     )
 
 
 class EDSource:
-    """Lazy handles on the six tables of one folder."""
+    """Lazy handles on the six tables of one folder, by default stored as Parquet."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, read: Callable[[SparkSession, str, str], DataFrame] = read_table):
         self.spark = spark
         self.base_dir = base_dir
+        self.read = read
 
     def __getattr__(self, table: str) -> DataFrame:
         if table in SCHEMAS:
-            return read_table(self.spark, self.base_dir, table)
+            return self.read(self.spark, self.base_dir, table)
         raise AttributeError(table)
+
+
+def csv_source(spark: SparkSession, folder: str) -> EDSource:
+    """The six tables of a CSV delivery: a sub-folder of files, named as the table, for each."""
+    return EDSource(spark, folder, lambda session, base_dir, table: read_source_csv(session, table, f"{base_dir}/{table}"))

@@ -2,8 +2,9 @@
 
 A stage is a named intermediate result written as Parquet, so later jobs read a short
 lineage instead of recomputing joins. It is built anew when its source files change, each
-time in a new folder: tables that were read before keep working. Stages, exports and stream
-state live in one fixed folder that the driver and all executors share.
+time in a new folder: tables that were read before keep working. A small file beside the versions names
+the current one and is switched in one step, so any application can read a stage by its name. Stages, exports
+and stream state live in one fixed folder that the driver and all executors share.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.tracemill.outputDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+CURRENT = "current-version"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -51,11 +53,43 @@ def stage_path(spark: SparkSession, base_dir: str, name: str) -> str:
     return f"{output_root(spark)}/{dataset_tag(base_dir)}/{name}"
 
 
+def _folder(spark: SparkSession, path: str):
+    """Hadoop's handle on a folder, and the file system it is on."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def publish(spark: SparkSession, path: str, version: str) -> None:
+    """Make ``version`` the current one of the versions below ``path``; readers see the old name or the new one."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder, files = _folder(spark, path)
+    draft = hadoop.Path(folder, f"{CURRENT}-{uuid.uuid4().hex}")
+    out = files.create(draft, False)
+    out.write(bytearray(version.encode()))
+    out.close()
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(files.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(files.makeQualified(draft), files.makeQualified(hadoop.Path(folder, CURRENT)), replace)
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the current version below ``path``."""
+    named = spark.read.text(f"{path}/{CURRENT}").first()
+    return f"{path}/{named['value']}"
+
+
 def save_stage(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new version below ``path`` and return the version's folder."""
-    version = f"{path}/{uuid.uuid4().hex}"
-    df.write.parquet(version)
-    return version
+    """Write ``df`` as a new version below ``path``, make it the current one and return its folder."""
+    version = uuid.uuid4().hex
+    df.write.parquet(f"{path}/{version}")
+    publish(df.sparkSession, path, version)
+    return f"{path}/{version}"
+
+
+def read_stage(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The current version of stage ``name`` of a source folder, whichever application wrote it."""
+    return spark.read.parquet(current_version(spark, stage_path(spark, base_dir, name)))
 
 
 def source_state(spark: SparkSession, base_dir: str) -> tuple[str, ...]:
