@@ -439,3 +439,39 @@ def test_pair_model_of_an_empty_corpus(spark, odd_docs):
     model = kneser_ney.fit_pairs(odd_docs.limit(0))
     scored = kneser_ney.score_texts(odd_docs, model).collect()
     assert len(scored) == odd_docs.count() and all(r["score"] == 0 for r in scored)
+
+
+def test_merged_counts_pass_32_bits(tmp_path):
+    import pandas as pd
+
+    keys, counts = np.array([1, 5], dtype="<u8"), np.array([2**32 - 1, 3], dtype="<u4")
+    parts = pd.DataFrame({"keys": [keys.tobytes()] * 4, "counts": [counts.tobytes()] * 4})
+    merged = kneser_ney._unpacked(parts)
+    name = kneser_ney._write(str(tmp_path), keys=merged[0], counts=merged[1].astype("<u8"))
+    stored_words = kneser_ney.HashShards(str(tmp_path), [name], [2])
+    assert stored_words.find(np.array([5, 1, 2], dtype=np.uint64))[1].tolist() == [12, 4 * (2**32 - 1), 0]
+
+
+def test_workers_need_no_copy_of_the_library(tmp_path):
+    """A session started elsewhere, without the library on the workers' path, runs the operators."""
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    code = f"""
+import sys
+sys.path.insert(0, {root!r})
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config(
+    "spark.sql.shuffle.partitions", "2").config("spark.checkpoint.dir", {str(tmp_path / "shared")!r}).getOrCreate()
+from tracemill.llm import kneser_ney, phrases, quality, shingle_join, toxicity
+docs = spark.createDataFrame([(i, "river stone " * (i % 5 + 1), "en") for i in range(20)], "doc_id long, text string, lang string")
+labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(20)], "doc_id long, quality int, toxic int")
+print("rows", quality.score_quality(docs, quality.fit_quality(docs, labels), reach=1).count(),
+      toxicity.tag_toxicity(docs, toxicity.fit_toxicity(docs, labels)).count(),
+      kneser_ney.score_texts(docs, kneser_ney.fit_pairs(docs)).count(),
+      shingle_join.similar_documents(docs).count(), phrases.frequent_phrases(docs, 2)[0].count() > 0)
+"""
+    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    run = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
+    assert "rows 20 20 20 20 True" in run.stdout, run.stderr[-3000:]

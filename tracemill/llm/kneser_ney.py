@@ -81,7 +81,7 @@ class HashShards:
                 at = np.minimum(np.searchsorted(keys, wanted[part]), len(keys) - 1)
                 known = keys[at] == wanted[part]
                 numbers[part] = np.where(known, start + at, -1)
-                counts[part] = np.where(known, self.mapped(shard, "counts", "<u4")[at], 0)
+                counts[part] = np.where(known, self.mapped(shard, "counts", "<u8")[at], 0)
         return numbers[back], counts[back]
 
 
@@ -135,7 +135,7 @@ def _count_words(texts: DataFrame, folder: str, n_shards: int) -> tuple[HashShar
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         keys, counts = _unpacked(rows)
-        name = _write(folder, keys=keys, counts=counts.astype("<u4"))
+        name = _write(folder, keys=keys, counts=counts.astype("<u8"))
         return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "file": [name], "size": [len(keys)], "n": [counts.sum()]})
 
     parts = texts.mapInArrow(count, "shard int, keys binary, counts binary")
@@ -187,7 +187,7 @@ def _count_pairs(texts: DataFrame, words: HashShards, n_shards: int) -> tuple[Ha
         pairs, counts = _unpacked(rows)
         hashes = wh.mix(pairs)  # one to one, so different pairs never meet
         order = np.argsort(hashes)
-        name = _write(folder, keys=hashes[order], counts=counts[order].astype("<u4"))
+        name = _write(folder, keys=hashes[order], counts=counts[order].astype("<u8"))
         small = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
         shard = int(rows["shard"].iloc[0])
         out = [(-1 - shard, name, np.append(small, len(pairs)).astype("<i8").tobytes())]

@@ -6,8 +6,6 @@ texts is scanned with a handful of NumPy passes and no Python loop over words.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -22,16 +20,24 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-@lru_cache(maxsize=2)
+_known_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
+    # A plain dictionary, as functions with a cache decorator are not sent to workers by value.
+    if n in _known_powers:
+        return _known_powers[n]
 
     def run(base: int) -> np.ndarray:
         steps = np.full(n, base, dtype=np.uint64)
         steps[0] = 1
         return np.multiply.accumulate(steps)
 
-    return run(_BASE), run(pow(_BASE, -1, 1 << 64))
+    found = run(_BASE), run(pow(_BASE, -1, 1 << 64))
+    if n == WINDOW:  # longer ones, for single long words, are not worth their memory
+        _known_powers[n] = found
+    return found
 
 
 def mix(h: np.ndarray) -> np.ndarray:
