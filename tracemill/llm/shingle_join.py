@@ -96,8 +96,13 @@ def _in_order(shingles: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return np.sort((classes << np.uint64(56)) | (wh.mix(shingles) & _LOW))
 
 
-def _mark_slot(shingles: np.ndarray) -> np.ndarray:
-    return wh.mix(shingles) >> np.uint64(64 - MARK_BITS)
+def _short(shingles: np.ndarray) -> np.ndarray:
+    """32 bits of each shingle, enough to find most that stand alone; the upper MARK_BITS are its slot."""
+    return (wh.mix(shingles) >> np.uint64(32)).astype(np.uint32)
+
+
+def _slot(short: np.ndarray) -> np.ndarray:
+    return short >> np.uint32(32 - MARK_BITS)
 
 
 def _overlap(n: int, percent: int) -> int:
@@ -111,9 +116,9 @@ def _shared_of_rarest(n: int, percent: int) -> int:
 
 
 def _rarest(docs: DataFrame, words: int, percent: int, rarity: np.ndarray, marks: np.ndarray | None) -> DataFrame:
-    """``shingle`` for the rarest shingles of each set, in such number that similar sets share several of them.
+    """The rarest shingles of each set, in such number that similar sets share several of them, as ``short`` hashes.
 
-    With ``marks``, only those whose slot is marked, each with its ``doc``, the size ``n`` of the set and the number
+    With ``marks``, whole as ``shingle``, but only those whose slot is marked, each with its ``doc``, the size ``n`` of the set and the number
     ``least`` of them that any similar set has too. Sets with fewer marked ones are left out, as nothing is similar to them.
     """
 
@@ -124,41 +129,40 @@ def _rarest(docs: DataFrame, words: int, percent: int, rarity: np.ndarray, marks
             counts = [n - _overlap(n, percent) + _shared_of_rarest(n, percent) if n else 0 for n in sizes.tolist()]
             shingles = np.concatenate([_in_order(s, rarity)[:c] for s, c in zip(sets, counts)])
             if marks is None:
-                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64))], names=["shingle"])
+                yield pa.RecordBatch.from_arrays([pa.array(_short(shingles).view(np.int32))], names=["short"])
                 continue
             of = np.repeat(np.arange(len(sets)), counts)
-            slots = _mark_slot(shingles)
-            kept = (marks[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            slots = _slot(_short(shingles))
+            kept = (marks[slots >> np.uint32(3)] >> (slots & np.uint32(7)).astype(np.uint8)) & 1 == 1
             least = np.array([_shared_of_rarest(_overlap(n, percent), percent) for n in sizes.tolist()], dtype=np.int64)
             kept &= (np.bincount(of[kept], minlength=len(sets)) >= least)[of]
             of = of[kept]
             columns = [pa.array(shingles[kept].view(np.int64)), part.column("doc").take(pa.array(of)), pa.array(sizes[of]), pa.array(least[of])]
             yield pa.RecordBatch.from_arrays(columns, names=["shingle", "doc", "n", "least"])
 
-    return docs.mapInArrow(rarest, "shingle long" + ("" if marks is None else ", doc long, n long, least long"))
+    return docs.mapInArrow(rarest, "short int" if marks is None else "shingle long, doc long, n long, least long")
 
 
 def _marks_of_shared(shingles: DataFrame) -> np.ndarray:
-    """A table of 2**MARK_BITS bits in which the bit of every repeated ``shingle`` is set."""
+    """A table of 2**MARK_BITS bits in which the bit of every repeated ``short`` hash is set."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = _mark_slot(batch.column(0).to_numpy().view(np.uint64))
+            slots = _slot(batch.column(0).to_numpy().view(np.uint32)).astype(np.uint64)
             cells, bits = (slots >> np.uint64(6)).astype(np.int32), np.uint64(1) << (slots & np.uint64(63))
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(bits.view(np.int64))], names=["cell", "bits"])
 
-    shared = shingles.groupBy("shingle").count().where("count > 1").select("shingle")
+    shared = shingles.groupBy("short").count().where("count > 1").select("short")
     found = shared.mapInArrow(mark, "cell int, bits long").groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(1 << (MARK_BITS - 6), dtype="<i8")  # as many rows come back at most
     table[found.column("cell").to_numpy()] = found.column("bits").to_numpy()
     return table.view(np.uint8)
 
 
-def _with_partners(entries: DataFrame) -> DataFrame:
-    """Entries of the sets that really share as many of their rarest shingles with others as a similar set needs."""
-    shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
-    likely = entries.join(shared, "shingle").groupBy("doc").agg(F.count("*").alias("rows"), F.max("least").alias("least"))
-    return entries.join(likely.where("rows >= least").select("doc"), "doc", "left_semi")
+def _led(entries: DataFrame) -> DataFrame:
+    """Entries of shingles that several sets have, each with the first of these sets as ``leader``."""
+    leaders = entries.groupBy("shingle").agg(F.min("doc").alias("leader"), F.count("*").alias("rows")).where("rows > 1")
+    return entries.join(leaders.drop("rows"), "shingle")
 
 
 def _slices(size: str) -> Column:
@@ -170,17 +174,19 @@ def _slice_of(slices: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "doc"), slices).cast("int")
 
 
-def _groups(entries: DataFrame) -> DataFrame:
-    """The sets under each shared shingle, by the first of them: ``leader``, ``doc``, ``n`` and the ``slices`` of the group.
+def _groups(led: DataFrame) -> DataFrame:
+    """The sets under each shared shingle, by their leader: ``leader``, ``doc``, ``n`` and the ``slices`` of the group.
 
     All shingles with one leader make one group, so near copies meet in few groups and not once for every shingle.
-    A set leaves the groups that it is in for its fewest shingles, together under half of the ``least`` that it shares with
-    a similar one: even if both do so, one group is left in which they meet.
+    Sets that share fewer than the ``least`` shingles with others drop out. The rest leave the groups that they are in
+    for their fewest shingles, together under half of that number: even if two similar sets do so, one group is left in
+    which they meet.
     """
-    leaders = entries.groupBy("shingle").agg(F.min("doc").alias("leader"), F.count("*").alias("rows")).where("rows > 1")
-    members = entries.join(leaders.select("shingle", "leader"), "shingle").groupBy("leader", "doc", "n", "least").agg(F.count("*").alias("rows"))
-    upwards = Window.partitionBy("doc").orderBy("rows", "leader").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    members = members.withColumn("up_to", F.sum("rows").over(upwards)).where("2 * up_to >= least").select("leader", "doc", "n")
+    members = led.groupBy("leader", "doc", "n", "least").agg(F.count("*").alias("rows"))
+    of_doc = Window.partitionBy("doc")
+    upwards = of_doc.orderBy("rows", "leader").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {"up_to": F.sum("rows").over(upwards), "total": F.sum("rows").over(of_doc)}
+    members = members.withColumns(sums).where("total >= least and 2 * up_to >= least").select("leader", "doc", "n")
     members = stored(members, "set-groups")
     sizes = members.groupBy("leader").agg(F.sum("n").alias("size"), F.count("*").alias("sets")).where("sets > 1")
     return stored(members.join(sizes.select("leader", _slices("size").alias("slices")), "leader"), "sized-groups")
@@ -193,15 +199,14 @@ def _tree_places(groups: DataFrame) -> DataFrame:
     return groups.select("doc", F.col("doc").alias("label"), "leader", slices.alias("i"), F.lit(0).alias("j"))
 
 
-def _places_of_rest(entries: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:
+def _places_of_rest(led: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:
     """The trees for the pairs of sets that large groups left apart.
 
     Under a shingle, only sets of different components still have to meet. All but those of its largest component
     lead the new groups. These are cut both ways, so that each of the others meets every set of the group once.
     """
-    large = groups.where("slices > 1").select("leader").distinct()
-    leaders = entries.groupBy("shingle").agg(F.min("doc").alias("leader")).join(large, "leader", "left_semi")
-    known = entries.join(leaders.select("shingle"), "shingle").join(
+    large = stored(groups.where("slices > 1").select("leader").distinct(), "large-groups")
+    known = led.join(large, "leader", "left_semi").drop("leader").join(
         components.select(F.col("node").alias("doc"), "component"), "doc", "left"
     )
     known = stored(known.withColumn("label", F.coalesce("component", "doc")).drop("component"), "labelled-sets")
@@ -255,12 +260,11 @@ def linked_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """
     rarity = _rarity(docs, words)
     marks = _marks_of_shared(_rarest(docs, words, percent, rarity, None))
-    entries = stored(_rarest(docs, words, percent, rarity, marks), "marked-shingles")
-    entries = stored(_with_partners(entries), "shared-shingles")
-    groups = _groups(entries)
+    led = stored(_led(stored(_rarest(docs, words, percent, rarity, marks), "marked-shingles")), "shared-shingles")
+    groups = _groups(led)
     links = stored(_links(docs, _tree_places(groups), words, percent, rarity), "set-links")
     components = connected_components(links)
-    rest = _links(docs, _places_of_rest(entries, groups, components), words, percent, rarity)
+    rest = _links(docs, _places_of_rest(led, groups, components), words, percent, rarity)
     return connected_components(links.unionByName(rest))
 
 
