@@ -22,8 +22,8 @@ from tracemill.llm.shared import stored
 SHARDS = 6
 #: Bits of the table that marks found phrases by their hash. Phrases may share a bit, which costs time but changes no result.
 MARK_BITS = 26
-BUFFER_BYTES = 4 << 20  # text that a task scans at once
-HELD_PHRASES = 4_000_000  # phrase hashes that a task gathers before it counts them
+BUFFER_BYTES = 2 << 20  # text that a task scans at once
+HELD_PHRASES = 1_500_000  # phrase hashes that a task gathers before it counts them
 TOP_SLICES = 64  # slices of a language's phrases that are ranked apart before all of them are
 
 _BREAK = np.zeros(256, dtype=bool)
