@@ -23,6 +23,7 @@ from tracemill.llm.shared import numbered, stored
 SLOT_BITS = 18  # shingles are counted in 2**SLOT_BITS slots of their hash, which tells common ones from rare ones
 MARK_BITS = 27  # size of the table that marks shingles under which several sets meet; they may share a bit
 GROUP_SHINGLES = 500_000  # shingles of the sets that one prefix tree holds
+BROADCAST_DOCS = 300_000  # a table of up to so many documents is sent to every task, so that texts aren't shuffled
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_SHIFT = np.uint64(64 - SLOT_BITS)
 _LOW = np.uint64((1 << 56) - 1)
@@ -165,6 +166,11 @@ def _led(entries: DataFrame) -> DataFrame:
     return entries.join(leaders.drop("rows"), "shingle")
 
 
+def _for_texts(small: DataFrame) -> DataFrame:
+    """A stored table to join texts with, marked for broadcast if its size allows that."""
+    return F.broadcast(small) if small.count() <= BROADCAST_DOCS else small
+
+
 def _slices(size: str) -> Column:
     """Into how many slices a group of so many shingles is cut."""
     return F.ceil(F.coalesce(F.col(size), F.lit(0)) / GROUP_SHINGLES + 1e-9).cast("int")
@@ -247,7 +253,7 @@ def _links(docs: DataFrame, places: DataFrame, words: int, percent: int, rarity:
 
     trees = "array<struct<leader:long,i:int,j:int>>"
     by_doc = places.groupBy("doc", "label").agg(F.collect_list(F.struct("leader", "i", "j")).alias("trees"))
-    wanted = docs.join(stored(by_doc, "tree-places"), "doc").select("doc", "text", "label", "trees")
+    wanted = docs.join(_for_texts(stored(by_doc, "tree-places")), "doc").select("doc", "text", "label", "trees")
     sets = wanted.mapInArrow(ordered, f"doc long, label long, trees {trees}, shingles binary")
     members = sets.select("doc", "label", "shingles", F.explode("trees").alias("tree")).select("doc", "label", "shingles", "tree.*")
     return members.groupBy("leader", "i", "j").applyInArrow(link, "a long, b long")
@@ -286,7 +292,7 @@ def similar_documents(
     equal = stored(equal, "different-sets")
     # One document stands for all that have its set.
     copies = digests.join(equal.where("rows > 1"), "digest").where("doc <> node").select("doc")
-    once = rows.select("doc", "text").join(stored(copies, "copied-sets"), "doc", "left_anti")
+    once = rows.select("doc", "text").join(_for_texts(stored(copies, "copied-sets")), "doc", "left_anti")
     groups = equal.join(linked_sets(once, words, percent), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = groups.groupBy("component").agg(F.min("key").alias("smallest"))
     named = groups.join(smallest, "component").select("digest", "smallest")
