@@ -1,4 +1,5 @@
 import datetime as dt
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
@@ -41,3 +42,19 @@ def test_peaks_equal_naive_range_join(spark):
     peaks = {r.stay_id: r.peak for r in occupancy.peak_concurrency(iv, timeline, bucket_seconds=1800).collect()}
     for sid, a, b in rows:
         assert peaks[sid] == max(l for ts, _, _, l in pts if a <= ts <= b)
+
+
+def test_peaks_of_a_crowded_hour_and_a_stay_of_years(spark):
+    base = dt.datetime(1965, 3, 1, 8)
+    rows = [(i, base + dt.timedelta(seconds=i % 3000), base + dt.timedelta(seconds=i % 3000 + i * 7 % 590)) for i in range(5000)]
+    rows += [(5000 + i, base + dt.timedelta(days=40 * i), base + dt.timedelta(days=40 * i, hours=i)) for i in range(100)]
+    rows.append((9000, base - dt.timedelta(hours=2), base + dt.timedelta(days=365 * 12)))
+    rows.append((9001, base + dt.timedelta(days=1), base + dt.timedelta(days=365 * 9)))
+    intervals = spark.createDataFrame(
+        [*rows, (9002, base, None)], "stay_id long, enter_ts timestamp_ntz, exit_ts timestamp_ntz"
+    )
+    timeline = occupancy.occupancy_timeline(intervals)
+    peaks = {r.stay_id: r.peak for r in occupancy.peak_concurrency(intervals, timeline).collect()}
+    points = sorted((r.ts, r.level) for r in timeline.collect())
+    times, levels = [p[0] for p in points], [p[1] for p in points]
+    assert peaks == {i: max(levels[bisect_left(times, a) : bisect_right(times, b)]) for i, a, b in rows}

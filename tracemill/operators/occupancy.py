@@ -6,8 +6,9 @@ inside each bucket and shifted by the bucket's offset, a prefix sum over the
 small table of bucket totals (one row per bucket of the time span). The peak of
 a stay is then the greatest of the suffix maximum from its arrival inside the
 first bucket, the prefix maximum up to its departure inside the last bucket,
-and the maxima of the whole buckets between; a stay inside one bucket is
-matched to that bucket's instants by an equi-join on the bucket.
+and the maximum over the whole buckets between. That one, and the peak of a stay
+inside a single bucket, come from maxima stored for blocks of doubling length:
+any range is covered by a few blocks, about two for each doubling of its length.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracemill.sources.stages import checkpoint_dir
+
+
 def time_bucket(ts: str | Column, bucket_seconds: int) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -59,58 +63,74 @@ def occupancy_timeline(intervals: DataFrame, case: str = "stay_id", bucket_secon
     )
 
 
+def block_maxima(values: DataFrame, top_size: Column) -> DataFrame:
+    """Greatest ``m`` in each aligned block of two to the ``size`` positions, for sizes from 0 to ``top_size``.
+
+    ``values`` has (part, at, m); blocks lie within a part, and block ``n`` of a size starts at ``n * 2**size``.
+    """
+    sized = values.select("part", "at", "m", F.explode(F.sequence(F.lit(0), top_size)).alias("size"))
+    return sized.groupBy("part", "size", F.expr("shiftright(at, size)").alias("block")).agg(F.max("m").alias("m"))
+
+
+def covering_blocks(first: str, last: str) -> Column:
+    """The largest aligned blocks (size, block) that together cover exactly the positions ``first`` to ``last``."""
+    # Of each size only an odd first block and an even last one can count: others are halves of a larger block.
+    return F.expr(
+        f"""if({first} > {last}, null, flatten(transform(sequence(0, length(bin({last} - {first} + 1)) - 1), size ->
+              transform(
+                filter(array(shiftright({first} + shiftleft(1L, size) - 1, size), shiftright({last} + 1, size) - 1),
+                       (block, i) -> (block & 1) = 1 - i
+                         and shiftleft(block, size) >= {first} and shiftleft(block + 1, size) <= {last} + 1),
+                block -> struct(size, block)))))"""
+    )
+
+
 def peak_concurrency(
     intervals: DataFrame, timeline: DataFrame, case: str = "stay_id", bucket_seconds: int = 3600
 ) -> DataFrame:
-    """Greatest timeline level at any point inside each closed interval [enter_ts, exit_ts]."""
-    instants = timeline.groupBy("_bucket", "ts").agg(F.max("level").alias("m"))
-    w = Window.partitionBy("_bucket").orderBy("ts")
-    instants = instants.withColumns(
-        {
-            "pmax": F.max("m").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "smax": F.max("m").over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
-        }
-    )
-    bucket_max = instants.groupBy("_bucket").agg(F.max("m").alias("bmax"))
+    """Greatest timeline level at any point inside each closed interval [enter_ts, exit_ts].
 
-    stays = intervals.where(F.col("enter_ts").isNotNull() & F.col("exit_ts").isNotNull()).select(
-        case, "enter_ts", "exit_ts",
-        time_bucket("enter_ts", bucket_seconds).alias("b_in"),
-        time_bucket("exit_ts", bucket_seconds).alias("b_out"),
-    )
-    same = stays.where(F.col("b_in") == F.col("b_out"))
-    spanning = stays.where(F.col("b_in") != F.col("b_out"))
-
-    same_peak = (
-        same.join(instants.select("_bucket", "ts", "m"), same["b_in"] == instants["_bucket"])
-        .where((F.col("ts") >= F.col("enter_ts")) & (F.col("ts") <= F.col("exit_ts")))
-        .groupBy(case)
-        .agg(F.max("m").alias("peak"))
+    ``timeline`` is that of the same intervals with the same buckets. Intervals that end before they begin
+    have no row.
+    """
+    checkpoint_dir(intervals.sparkSession)
+    w = Window.partitionBy("_bucket").orderBy("ts")
+    # At most one row for each instant of the time span, stored as it serves four joins and groupings.
+    instants = timeline.groupBy("_bucket", "ts").agg(F.max("level").alias("m")).select(
+        "_bucket", "ts", "m",
+        F.row_number().over(w).cast("bigint").alias("at"),
+        F.count("ts").over(Window.partitionBy("_bucket")).alias("n"),
+        F.max("m").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("until"),
+        F.max("m").over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("since"),
+    ).checkpoint()
+    # Instants have positions within their bucket; the buckets have theirs in a part of their own, null.
+    inside = instants.select(F.col("_bucket").alias("part"), "at", "m", "n")
+    across = instants.groupBy(F.col("_bucket").alias("at")).agg(F.max("m").alias("m")).select(
+        F.lit(None).cast("bigint").alias("part"), "at", "m"
     )
-
-    head = spanning.join(
-        instants.select(F.col("_bucket").alias("b_in"), F.col("ts").alias("enter_ts"), F.col("smax").alias("head")),
-        ["b_in", "enter_ts"],
-    ).select(case, "head")
-    tail = spanning.join(
-        instants.select(F.col("_bucket").alias("b_out"), F.col("ts").alias("exit_ts"), F.col("pmax").alias("tail")),
-        ["b_out", "exit_ts"],
-    ).select(case, "tail")
-    middle = (
-        spanning.where(F.col("b_out") - F.col("b_in") >= 2)
-        .select(case, F.explode(F.sequence(F.col("b_in") + 1, F.col("b_out") - 1)).alias("_bucket"))
-        .join(bucket_max, "_bucket")
-        .groupBy(case)
-        .agg(F.max("bmax").alias("middle"))
+    all_buckets = F.length(F.bin(F.lit(9999 * 366 * 86400 // bucket_seconds)))
+    maxima = block_maxima(inside, F.length(F.bin("n"))).unionByName(block_maxima(across, all_buckets))
+
+    arrivals = instants.select(F.col("ts").alias("enter_ts"), F.col("_bucket").alias("b_in"), F.col("at").alias("at_in"), "since")
+    departures = instants.select(F.col("ts").alias("exit_ts"), F.col("_bucket").alias("b_out"), F.col("at").alias("at_out"), "until")
+    one_bucket = F.col("b_in") == F.col("b_out")
+    ranges = (
+        intervals.where("enter_ts <= exit_ts").select(case, "enter_ts", "exit_ts")
+        .join(arrivals, "enter_ts").join(departures, "exit_ts")
+        .select(
+            case,
+            F.when(one_bucket, F.col("b_in")).alias("part"),
+            F.when(one_bucket, F.col("at_in")).otherwise(F.col("b_in") + 1).alias("first"),
+            F.when(one_bucket, F.col("at_out")).otherwise(F.col("b_out") - 1).alias("last"),
+            F.when(~one_bucket, F.greatest("since", "until")).alias("at_ends"),
+        )
     )
-    span_peak = (
-        spanning.select(case)
-        .join(head, case, "left")
-        .join(tail, case, "left")
-        .join(middle, case, "left")
-        .select(case, F.greatest("head", "tail", "middle").alias("peak"))
+    wanted = ranges.select(case, "part", "at_ends", F.explode_outer(covering_blocks("first", "last")).alias("b")).alias("w")
+    known = maxima.alias("k")
+    same_block = (
+        F.col("w.part").eqNullSafe(F.col("k.part")) & (F.col("w.b.size") == F.col("k.size")) & (F.col("w.b.block") == F.col("k.block"))
     )
-    return same_peak.unionByName(span_peak)
+    return wanted.join(known, same_block, "left").groupBy(case).agg(F.max(F.greatest("at_ends", "k.m")).alias("peak"))
 
 
 def crowding_threshold(peaks: DataFrame, q: float = 0.75) -> DataFrame:

@@ -198,22 +198,20 @@ def occupancy_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return occ.occupancy_timeline(_intervals(spark, base_dir)).drop("_bucket")
 
 
-def _build_crowding_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+def _build_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
     intervals = _intervals(spark, base_dir)
-    timeline = occ.occupancy_timeline(intervals)
-    peaks = occ.peak_concurrency(intervals, timeline)
-    with_peak = intervals.join(peaks, "stay_id", "left").select("stay_id", "enter_ts", "exit_ts", "peak")
-    return occ.crowded_flag(with_peak)
+    peaks = occ.peak_concurrency(intervals, occ.occupancy_timeline(intervals))
+    return intervals.join(peaks, "stay_id", "left").select("stay_id", "enter_ts", "exit_ts", "peak")
 
 
-def crowding_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per cohort case: interval, peak, threshold and crowded flag (stored stage)."""
-    return materialized(spark, base_dir, "crowding_cases", lambda: _build_crowding_cases(spark, base_dir))
+def peak_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest number of cohort patients present during each case's stay, itself included (stored stage)."""
+    return materialized(spark, base_dir, "peak_load", lambda: _build_peaks(spark, base_dir))
 
 
-def peak_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Highest number of cohort patients present during each case's stay, itself included."""
-    return crowding_cases(spark, base_dir).select("stay_id", "enter_ts", "exit_ts", "peak")
+def crowding_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cohort case: interval, peak, threshold and crowded flag, from the stored peaks."""
+    return occ.crowded_flag(peak_concurrency(spark, base_dir))
 
 
 def crowded_flag(spark: SparkSession, base_dir: str) -> DataFrame:
