@@ -1,12 +1,13 @@
 """The Alpha algorithm as Spark jobs, one net per cohort.
 
 The log-sized work, the directly-follows counts and start and end activities,
-runs as grouped aggregates. The place search then works on the label alphabet
-only: label sets are bit masks, candidate sets are enumerated with
-``sequence``/``explode``, and pairs are formed and pruned with equi-joins (the
-masks of a pair's successors are expanded into their sub-masks, and a pair is
-dominated exactly when adding one label to either side gives another pair).
-The alphabet is capped, because the candidates grow as two to its size.
+runs as grouped aggregates. The place search then works on the activities only.
+A place joins a set A of activities before it with a set B after it, where all of
+A cause all of B and no two within a set ever follow each other. Take every
+activity twice, once on each side, and link what may share a place: places are
+then the largest groups whose members are all linked. They are grown by adding
+one activity after another, so only groups that some place contains are ever held,
+and any number of activities works.
 """
 
 from __future__ import annotations
@@ -18,15 +19,31 @@ from tracemill.operators import graphs as g
 from tracemill.operators.tracelog import ED_ROLES, LogRoles
 from tracemill.sources.stages import checkpoint_dir
 
-MAX_LABELS = 16
 SOURCE, SINK = "source", "sink"
 
+# Adds member m.id to all groups: joined with what it is linked with in a group it makes a new one. Groups that lie
+# within another go.
+_ADD_MEMBER = """
+    (groups, m) -> concat(
+      filter(groups, g -> size(array_except(g, m.linked)) > 0),
+      flatten(transform(
+        array(array_distinct(transform(groups, g -> array_sort(array_append(array_intersect(g, m.linked), m.id))))),
+        new -> filter(new, g -> not exists(new, h -> size(h) > size(g) and size(array_except(g, h)) = 0)))))
+"""
+
 
-def _bit(col: str) -> F.Column:
-    return F.expr(f"shiftleft(cast(1 as bigint), {col})")
+def largest_groups(links: DataFrame, keys: list[str]) -> DataFrame:
+    """All groups (keys..., members) of mutually linked members that no further member could join.
+
+    ``links`` has a row (keys..., id, linked) for each member, with the array of all members it is linked with.
+    """
+    members = links.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("id", "linked"))).alias("all"))
+    kind = links.schema["id"].dataType.simpleString()
+    groups = F.expr(f"aggregate(all, array(cast(array() as array<{kind}>)), {_ADD_MEMBER})")
+    return members.select(*keys, F.explode(groups).alias("members"))
 
 
-def alpha_net(log: DataFrame, roles: LogRoles = ED_ROLES, by: tuple[str, ...] = (), max_labels: int = MAX_LABELS):
+def alpha_net(log: DataFrame, roles: LogRoles = ED_ROLES, by: tuple[str, ...] = ()):
     """Mine the Alpha net of each cohort: returns ``(places, transitions, arcs)`` DataFrames.
 
     places: (by..., place, initial_tokens, final_tokens); transitions: (by...,
@@ -34,83 +51,36 @@ def alpha_net(log: DataFrame, roles: LogRoles = ED_ROLES, by: tuple[str, ...] =
     """
     keys = list(by)
     checkpoint_dir(log.sparkSession)
-    labels = g.alphabet(log, roles, by).withColumn(
-        "labels",
-        F.when(
-            F.size("labels") <= max_labels, F.col("labels")
-        ).otherwise(F.raise_error(F.lit(f"alpha miner: more than {max_labels} activity labels"))),
-    ).checkpoint()
-    idx = labels.select(*keys, F.posexplode("labels").alias("i", "label"))
-    dfg = g.directly_follows(log, roles, by)
     # The log-sized passes run once each; everything after works on these small tables.
-    rel = g.footprint(log, dfg, roles, by).checkpoint()
-    ia = idx.select(*keys, F.col("label").alias("a"), F.col("i").alias("ia"))
-    ib = idx.select(*keys, F.col("label").alias("b"), F.col("i").alias("ib"))
-    per_label = (
-        rel.join(ia, [*keys, "a"]).join(ib, [*keys, "b"])
-        .groupBy(*keys, "ia")
-        .agg(
-            F.sum(F.when(F.col("relation") != "unrelated", _bit("ib")).otherwise(F.lit(0))).cast("bigint").alias("bad"),
-            F.sum(F.when(F.col("relation") == "causal", _bit("ib")).otherwise(F.lit(0))).cast("bigint").alias("succ"),
-        )
-    )
-    n = F.size("labels")
-    masks = labels.select(
-        *keys, "labels", F.explode(F.sequence(F.lit(1).cast("bigint"), _bit("size(labels)") - 1)).alias("m")
+    labels = g.alphabet(log, roles, by).checkpoint()
+    rel = g.footprint(log, g.directly_follows(log, roles, by), roles, by).checkpoint()
+
+    def member(side: str, label: str) -> F.Column:
+        return F.struct(F.lit(side).alias("side"), F.col(label).alias("label"))
+
+    # An activity that follows itself can't join any place.
+    calm = rel.where("a = b and relation = 'unrelated'").select(*keys, "a")
+    calm_pairs = rel.join(calm, [*keys, "a"], "left_semi").join(
+        calm.withColumnRenamed("a", "b"), [*keys, "b"], "left_semi"
     )
-    members = masks.select(*keys, "m", F.explode(F.sequence(F.lit(0), n - 1)).alias("ia")).where(
-        F.expr("shiftright(m, ia) & 1 = 1")
+    apart, causal = calm_pairs.where("relation = 'unrelated'"), calm_pairs.where("relation = 'causal'")
+    links = (
+        apart.select(*keys, member("before", "a").alias("id"), member("before", "b").alias("other"))
+        .unionByName(apart.select(*keys, member("after", "a").alias("id"), member("after", "b").alias("other")))
+        .unionByName(causal.select(*keys, member("before", "a").alias("id"), member("after", "b").alias("other")))
+        .unionByName(causal.select(*keys, member("after", "b").alias("id"), member("before", "a").alias("other")))
+        .groupBy(*keys, "id").agg(F.collect_list("other").alias("linked"))
     )
-    sets = (
-        members.join(per_label, [*keys, "ia"])
-        .groupBy(*keys, "m")
-        .agg(
-            F.bool_and((F.col("m").bitwiseAND(F.col("bad"))) == 0).alias("indep"),
-            F.bit_and("succ").alias("succ_all"),
+    named = (
+        largest_groups(links, keys)
+        .withColumn("la", F.expr("array_sort(transform(filter(members, m -> m.side = 'before'), m -> m.label))"))
+        .withColumn("lb", F.expr("array_sort(transform(filter(members, m -> m.side = 'after'), m -> m.label))"))
+        .where("size(la) > 0 and size(lb) > 0")
+        .select(
+            *keys, "la", "lb",
+            F.concat(F.lit("({"), F.array_join("la", ","), F.lit("},{"), F.array_join("lb", ","), F.lit("})")).alias("place"),
         )
-        .where("indep")
-        .select(*keys, "m", "succ_all")
-    )
-    # For each independent A, every non-empty sub-mask B of the labels all of A causes.
-    expand = sets.where(F.col("succ_all") != 0).select(
-        *keys, F.col("m").alias("A"), "succ_all"
-    ).withColumn("pos", F.expr("filter(sequence(0, 62), i -> shiftright(succ_all, i) & 1 = 1)"))
-    cand = expand.select(
-        *keys, "A", "pos", F.explode(F.sequence(F.lit(1).cast("bigint"), _bit("size(pos)") - 1)).alias("j")
-    ).select(
-        *keys, "A",
-        F.expr(
-            "aggregate(sequence(0, size(pos) - 1), cast(0 as bigint), "
-            "(acc, t) -> acc | shiftleft(shiftright(j, t) & 1, pos[t]))"
-        ).alias("B"),
-    )
-    pairs = cand.join(sets.select(*keys, F.col("m").alias("B")), [*keys, "B"], "left_semi")
-    width = labels.select(*keys, n.alias("n"))
-    ext = pairs.join(width, keys) if keys else pairs.join(F.broadcast(width.withColumn("_one", F.lit(1))),
-                                                          F.lit(1) == F.col("_one")).drop("_one")
-    grow = ext.select(*keys, "A", "B", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("x"))
-    grown_a = grow.where(F.expr("shiftright(A, x) & 1 = 0")).select(
-        *keys, "A", "B", (F.col("A").bitwiseOR(_bit("x"))).alias("A2"), F.col("B").alias("B2")
-    )
-    grown_b = grow.where(F.expr("shiftright(B, x) & 1 = 0")).select(
-        *keys, "A", "B", F.col("A").alias("A2"), (F.col("B").bitwiseOR(_bit("x"))).alias("B2")
-    )
-    targets = pairs.select(*keys, F.col("A").alias("A2"), F.col("B").alias("B2"))
-    dominated = (
-        grown_a.unionByName(grown_b).join(targets, [*keys, "A2", "B2"], "left_semi").select(*keys, "A", "B").distinct()
-    )
-    maximal = pairs.join(dominated, [*keys, "A", "B"], "left_anti")
-    named = maximal.join(labels, keys) if keys else maximal.join(
-        F.broadcast(labels.withColumn("_one", F.lit(1))), F.lit(1) == F.col("_one")
-    ).drop("_one")
-    named = named.withColumns(
-        {
-            "la": F.expr("filter(labels, (l, i) -> shiftright(A, i) & 1 = 1)"),
-            "lb": F.expr("filter(labels, (l, i) -> shiftright(B, i) & 1 = 1)"),
-        }
-    ).withColumn(
-        "place",
-        F.concat(F.lit("({"), F.array_join("la", ","), F.lit("},{"), F.array_join("lb", ","), F.lit("})")),
+        .checkpoint()
     )
     place_arcs = named.select(*keys, "place", F.explode("la").alias("transition"), F.lit("produce").alias("direction"))
     place_arcs = place_arcs.unionByName(
@@ -132,5 +102,5 @@ def alpha_net(log: DataFrame, roles: LogRoles = ED_ROLES, by: tuple[str, ...] =
     ).unionByName(
         cohorts.select(*keys, F.lit(SINK).alias("place"), F.lit(0).alias("initial_tokens"), F.lit(1).alias("final_tokens"))
     )
-    transitions = idx.select(*keys, F.col("label").alias("transition"), F.col("label").alias("label"))
+    transitions = labels.select(*keys, F.explode("labels").alias("transition")).withColumn("label", F.col("transition"))
     return places, transitions, arcs

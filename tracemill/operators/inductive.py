@@ -7,7 +7,7 @@ open tree nodes of one depth together:
    counts, start and end activities, alphabet, empty and repeated traces).
 2. One ``applyInPandas`` call per node finds a cut on those facts (exclusive
    choice, sequence, parallel, loop, in that order; else a flower model).
-3. ``mapInPandas`` splits every trace of the node into the children's sub-traces
+3. Array functions split every trace of the node into the children's sub-traces
    (projection for sequence and parallel, runs for loops), and the children's
    traces are re-counted with a grouped sum.
 
@@ -18,8 +18,6 @@ the tree. The tree is then turned into a Petri net with silent transitions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -207,27 +205,24 @@ def decide(node: str, parent: str | None, position: int, facts: pd.DataFrame) ->
     return rows
 
 
-def split_trace(op: str, groups: list[list[str]], children: list[str], trace: list[str]) -> list[tuple[str, list[str]]]:
-    """The children's sub-traces of one trace under a cut."""
-    if op == "xor_tau":
-        return [(children[0], trace)] if trace else []
-    member = {a: i for i, grp in enumerate(groups) for a in grp}
-    if op == "xor":
-        return [(children[member[trace[0]]], trace)]
-    if op in ("seq", "and"):
-        return [(children[i], [a for a in trace if member[a] == i]) for i in range(len(groups))]
-    # Loop: maximal runs of one group; body runs go to child 0, redo runs to their group.
-    out, run, cur = [], [], None
-    for a in trace:
-        g = member[a]
-        if cur is not None and g != cur:
-            out.append((children[cur], run))
-            run = []
-        cur = g
-        run.append(a)
-    if run:
-        out.append((children[cur], run))
-    return out
+def sub_traces() -> F.Column:
+    """The children's sub-traces (node, trace) of ``trace`` under the cut ``operator``, ``groups``, ``children``."""
+    # ``at`` holds the number of each event's group, from 1; a run starts where it changes.
+    runs = """
+        transform(
+          filter(sequence(1, size(trace)), i -> i = 1 or at[i - 1] != at[i - 2]),
+          i -> struct(i as start, children[at[i - 1] - 1] as node))"""
+    return F.expr(
+        f"""
+        case
+          when operator in ('seq', 'and') then transform(
+            children, (child, i) -> struct(child as node, filter(trace, (x, j) -> at[j] = i + 1) as trace))
+          when size(trace) = 0 then array()
+          when operator in ('xor', 'xor_tau') then array(struct(children[at[0] - 1] as node, trace))
+          else flatten(transform(array({runs}), runs -> transform(runs, (r, i) -> struct(
+            r.node as node, slice(trace, r.start, coalesce(get(runs, i + 1).start, size(trace) + 1) - r.start) as trace))))
+        end"""
+    )
 
 
 # Spark rounds.
@@ -275,7 +270,7 @@ def _parent_of(node: str) -> tuple[str | None, int]:
     return head, int(tail)
 
 
-def discover_tree(variants: DataFrame, by: tuple[str, ...] = (), max_rounds: int = 64) -> DataFrame:
+def discover_tree(variants: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Process tree rows (by..., node, parent, position, operator, label) per cohort.
 
     ``variants`` has (by..., variant array<string>, n_cases).
@@ -299,34 +294,15 @@ def discover_tree(variants: DataFrame, by: tuple[str, ...] = (), max_rounds: int
             out.insert(0, k, pdf[k].iloc[0])
         return out[[f.name for f in decision_schema.fields]]
 
-    state_schema = state.schema
-
-    def split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            recs = {f.name: [] for f in state_schema.fields}
-            for r in pdf.itertuples(index=False):
-                rd = r._asdict()
-                groups = [list(g) for g in rd["groups"]]
-                children = list(rd["children"])
-                for child, sub in split_trace(rd["operator"], groups, children, [str(x) for x in rd["trace"]]):
-                    for k in keys:
-                        recs[k].append(rd[k])
-                    recs["node"].append(child)
-                    recs["trace"].append(sub)
-                    recs["n"].append(rd["n"])
-            yield pd.DataFrame(recs)
-
-    for _ in range(max_rounds):
+    group_of_each = F.expr("transform(trace, x -> cast(array_position(transform(groups, g -> array_contains(g, x)), true) as int))")
+    # Every cut leaves each child fewer activities, or takes the empty traces away, so the rounds come to an end.
+    while not trees or not state.isEmpty():
         facts = _facts(state, keys)
         decisions = facts.groupBy(*keys, "node").applyInPandas(decide_group, decision_schema).checkpoint()
         trees.append(decisions.where(F.col("kind") == "tree").select(*keys, *[f.name for f in TREE_FIELDS]))
         cuts = decisions.where(F.col("kind") == "cut").select(*keys, "node", "operator", "groups", "children")
-        nxt = state.join(cuts, [*keys, "node"]).mapInPandas(split_batches, state_schema)
-        state = nxt.groupBy(*keys, "node", "trace").agg(F.sum("n").alias("n")).checkpoint()
-        if state.isEmpty():
-            break
-    else:
-        raise RuntimeError("inductive miner: too many rounds")
+        split = state.join(cuts, [*keys, "node"]).withColumn("at", group_of_each).select(*keys, "n", F.inline(sub_traces()))
+        state = split.groupBy(*keys, "node", "trace").agg(F.sum("n").alias("n")).checkpoint()
     out = trees[0]
     for t in trees[1:]:
         out = out.unionByName(t)
