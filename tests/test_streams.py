@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import support
 from tracemill.sources.ed_tables import read_table
@@ -45,6 +46,29 @@ def test_log_append_resumes_without_duplicates(spark):
     assert rows == want and rerun == want
 
 
+def test_small_delivery_rewrites_only_its_buckets(spark):
+    src = support.data_dir("sf0.001")
+    base = tempfile.mkdtemp(prefix="append-")
+    stays = pq.read_table(os.path.join(src, "edstays.parquet"))
+    vital = pq.read_table(os.path.join(src, "vitalsign.parquet"))
+    late = vital["stay_id"][0].as_py()  # the stay of the first vital signs comes with the second delivery
+    is_late = pc.equal(stays["stay_id"], late)
+    for table in ("edstays", "vitalsign", "medrecon", "pyxis"):
+        os.makedirs(os.path.join(base, f"{table}.parquet"))
+        rows = stays.filter(pc.invert(is_late)) if table == "edstays" else pq.read_table(os.path.join(src, f"{table}.parquet"))
+        pq.write_table(rows, os.path.join(base, f"{table}.parquet", "part-0.parquet"))
+    root = os.path.join(base, "log")
+    before = log_append.append_to_log(spark, base, root, n_buckets=16)
+    assert log_append.append_to_log(spark, base, root, n_buckets=16) == before
+    pq.write_table(stays.filter(is_late), os.path.join(base, "edstays.parquet", "part-1.parquet"))
+    pq.write_table(vital.slice(0, 1), os.path.join(base, "vitalsign.parquet", "part-1.parquet"))
+    after = log_append.append_to_log(spark, base, root, n_buckets=16)
+    assert len(before) == 16 and len(set(after.values()) - set(before.values())) == 1
+    con = support.duck(src, ("medrecon", "pyxis", "triage", "diagnosis", "edstays"))
+    con.execute(f"CREATE VIEW vitalsign AS SELECT * FROM read_parquet('{base}/vitalsign.parquet/*.parquet')")
+    assert support.spark_rows(log_append.read_log(spark, after)) == support.duck_rows(con, support_sql())
+
+
 def support_sql():
     from tracemill.plans.statements import statement_sql
 

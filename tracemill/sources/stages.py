@@ -59,6 +59,11 @@ def _folder(spark: SparkSession, path: str):
     return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    folder, files = _folder(spark, path)
+    return files.exists(folder)
+
+
 def publish(spark: SparkSession, path: str, version: str) -> None:
     """Make ``version`` the current one of the versions below ``path``; readers see the old name or the new one."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
