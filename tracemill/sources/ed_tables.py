@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _I, _D, _S = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
@@ -94,7 +95,7 @@ def read_source_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     null. A row with too few or too many fields, or a value that isn't of its column's type, fails the read, also when
     a plan uses only other columns. A file is read by one task, so a large delivery should come in many files.
     """
-    return (
+    rows = (
         spark.read.schema(SCHEMAS[table])
         .option("header", True)
         .option("enforceSchema", True)
@@ -104,6 +105,8 @@ def read_source_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
         .option("columnPruning", False)
         .csv(path)
     )
+    # Spark converts only the columns that a plan uses. This condition always holds and uses all of them.
+    return rows.where(F.size(F.array(*[F.col(c).isNull() for c in rows.columns])) > 0)
 
 
 class EDSource:
