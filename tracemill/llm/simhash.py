@@ -78,6 +78,9 @@ def linked_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
 
     ``prints`` has one row per distinct ``fingerprint`` with its ``node``; the result has the
     nodes ``a`` and ``b`` of each pair, possibly more than once.
+
+    Each fingerprint has an index row per mask, far more than Spark expects from the size of ``prints``, so the
+    join is told to shuffle: a broadcast would pass the whole index through the driver.
     """
     variants = prints.select(
         "node",
@@ -89,7 +92,7 @@ def linked_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     x, y = variants.alias("x"), variants.alias("y")
     near = F.bit_count(F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))) <= max_bits
     same = (F.col("x.mask") == F.col("y.mask")) & (F.col("x.variant") == F.col("y.variant"))
-    return x.join(y, same & (F.col("x.node") < F.col("y.node")) & near).select(
+    return x.hint("merge").join(y, same & (F.col("x.node") < F.col("y.node")) & near).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")
     )
 
