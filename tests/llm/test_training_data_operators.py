@@ -257,6 +257,13 @@ def test_linked_fingerprints_equal_brute_force(spark, max_bits):
     assert got == {(a, b) for (a, x), (b, y) in itertools.combinations(nodes, 2) if near(x, y)}
 
 
+def test_linked_fingerprints_never_pass_the_index_through_the_driver(spark, tmp_path, capsys):
+    spark.range(50).selectExpr("id as node", "xxhash64(id) as fingerprint").write.parquet(f"{tmp_path}/prints")
+    simhash.linked_pairs(spark.read.parquet(f"{tmp_path}/prints"), max_bits=2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 130)] + [(200, 200), (7, None), (3, 2), (2, 3)]
     got = dict(map(tuple, components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
