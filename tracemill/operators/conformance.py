@@ -8,9 +8,16 @@ as an Alpha net.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+TRACE_KEY = "_trace_key"
+
+
+def trace_key(*columns: str) -> Column:
+    """A short key of a trace (and its cohort): tasks that match many traces hold it instead of the labels."""
+    return F.md5(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
+
 
 def replay_relational(
     variants: DataFrame, transitions: DataFrame, arcs: DataFrame, by: tuple[str, ...] = (),
@@ -23,41 +30,43 @@ def replay_relational(
     remaining tokens what is left after the final marking is taken.
     """
     keys = list(by)
-    steps = variants.select(*keys, "variant", F.posexplode("variant").alias("pos", "label"))
+    variants = variants.select(*keys, "variant", trace_key(*keys, "variant").alias(TRACE_KEY))
+    steps = variants.select(*keys, TRACE_KEY, F.posexplode("variant").alias("pos", "label"))
     known = transitions.select(*keys, F.col("label"))
     skipped = (
-        steps.join(known, [*keys, "label"], "left_anti").groupBy(*keys, "variant").agg(F.count(F.lit(1)).alias("skipped"))
+        steps.join(known, [*keys, "label"], "left_anti").groupBy(*keys, TRACE_KEY).agg(F.count(F.lit(1)).alias("skipped"))
     )
     fired = steps.join(
         arcs.select(*keys, F.col("transition").alias("label"), "place", "direction"), [*keys, "label"]
-    ).select(*keys, "variant", "pos", "place", "direction")
+    ).select(*keys, TRACE_KEY, "pos", "place", "direction")
     ends = variants.select(
-        *keys, "variant",
+        *keys, TRACE_KEY,
         F.explode(
             F.array(
                 F.struct(F.lit(-1).alias("pos"), F.lit(initial).alias("place"), F.lit("produce").alias("direction")),
                 F.struct(F.size("variant").alias("pos"), F.lit(final).alias("place"), F.lit("consume").alias("direction")),
             )
         ).alias("e"),
-    ).select(*keys, "variant", "e.pos", "e.place", "e.direction")
-    moves = fired.unionByName(ends).groupBy(*keys, "variant", "place", "pos").agg(
+    ).select(*keys, TRACE_KEY, "e.pos", "e.place", "e.direction")
+    moves = fired.unionByName(ends).groupBy(*keys, TRACE_KEY, "place", "pos").agg(
         F.count_if(F.col("direction") == "consume").alias("c"), F.count_if(F.col("direction") == "produce").alias("p")
     )
-    w = Window.partitionBy(*keys, "variant", "place").orderBy("pos")
+    w = Window.partitionBy(*keys, TRACE_KEY, "place").orderBy("pos")
     before = F.coalesce(F.sum(F.col("p") - F.col("c")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     moves = moves.withColumn("need", F.col("c") - before)
-    per_place = moves.groupBy(*keys, "variant", "place").agg(
+    per_place = moves.groupBy(*keys, TRACE_KEY, "place").agg(
         F.sum("p").alias("p"), F.sum("c").alias("c"),
         F.greatest(F.max("need"), F.lit(0)).alias("miss"),
     ).withColumn("rem", F.col("p") - F.col("c") + F.col("miss"))
-    per_variant = per_place.groupBy(*keys, "variant").agg(
+    per_variant = per_place.groupBy(*keys, TRACE_KEY).agg(
         F.sum("p").cast("bigint").alias("produced"), F.sum("c").cast("bigint").alias("consumed"),
         F.sum("miss").cast("bigint").alias("missing"), F.sum("rem").cast("bigint").alias("remaining"),
     )
-    out = per_variant.join(skipped, [*keys, "variant"], "left").withColumn(
+    out = per_variant.join(skipped, [*keys, TRACE_KEY], "left").withColumn(
         "skipped", F.coalesce("skipped", F.lit(0)).cast("bigint")
     )
-    return out.withColumn("fitness", replay_fitness("produced", "consumed", "missing", "remaining"))
+    out = out.withColumn("fitness", replay_fitness("produced", "consumed", "missing", "remaining"))
+    return variants.select(TRACE_KEY, "variant").join(out, TRACE_KEY).drop(TRACE_KEY)
 
 
 def replay_fitness(produced: str, consumed: str, missing: str, remaining: str) -> F.Column:

@@ -89,8 +89,9 @@ def _alpha_replay_variants(spark: SparkSession, base_dir: str, by: tuple[str, ..
 
 def alpha_token_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token replay of every clean case on the Alpha net of the clean log."""
-    scores = _alpha_replay_variants(spark, base_dir)
-    return case_traces(spark, base_dir).join(scores, "variant").select(
+    key = cf.trace_key("variant").alias(cf.TRACE_KEY)
+    scores = _alpha_replay_variants(spark, base_dir).withColumn(cf.TRACE_KEY, key).drop("variant")
+    return case_traces(spark, base_dir).select("stay_id", key).join(scores, cf.TRACE_KEY).select(
         "stay_id", "produced", "consumed", "missing", "remaining", "skipped", "fitness"
     )
 
