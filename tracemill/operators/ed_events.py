@@ -184,13 +184,14 @@ def conform_events(events: DataFrame, keep: tuple[str, ...] = HIDDEN) -> DataFra
 
 def detail_events_one_join(
     triage: DataFrame, vitalsign: DataFrame, medrecon: DataFrame, pyxis: DataFrame, stays: DataFrame,
-    offset_seconds: int = 1,
+    offset_seconds: int = 1, n_parts: int | None = None,
 ) -> DataFrame:
     """Triage, vital-sign, reconciliation and dispensation events with a single join to the stays.
 
     The four detail tables are widened to the log columns and unioned first, so
     the stay table is shuffled once for all of them rather than once per table.
-    The result equals the union of the four per-table constructors.
+    The result equals the union of the four per-table constructors. With ``n_parts`` it is in that many
+    partitions by stay.
     """
     def widen(df: DataFrame, label: str, ts, payload: dict[str, Column]) -> DataFrame:
         return conform_events(
@@ -216,6 +217,8 @@ def detail_events_one_join(
         }),
     ]
     details = reduce(lambda a, b: a.unionByName(b), parts)
+    if n_parts:
+        details = details.repartition(n_parts, "stay_id")
     joined = details.join(_stay_keys(stays), "stay_id", "inner")
     is_triage = F.col("activity") == TRIAGE
     ts = F.when(is_triage, shift_seconds("in_ts", offset_seconds)).otherwise(F.col("_chart_ts"))

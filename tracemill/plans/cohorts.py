@@ -14,7 +14,7 @@ from tracemill.operators import case_stats as cs
 from tracemill.operators import ed_events as ev
 from tracemill.operators import occupancy as occ
 from tracemill.operators.sampling import stratified_case_sample
-from tracemill.plans.common import clean_log
+from tracemill.plans.common import clean_log, stay_buckets
 from tracemill.plans.profiling import case_attributes
 from tracemill.sources.csv_io import write_log_csv
 from tracemill.sources.stages import materialized, save_stage, stage_path
@@ -62,6 +62,11 @@ def label_cases(cases: DataFrame, limit_min: float = LOS_LIMIT_MIN) -> DataFrame
     return zone(acuity_group(cs.length_of_stay(cases, limit_min)))
 
 
+def _stage(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
+    """A stored stage in the same buckets of stays as the event log, so that they join without a shuffle."""
+    return materialized(spark, base_dir, name, lambda: build(spark, base_dir), buckets=stay_buckets(spark, base_dir))
+
+
 def _build_cohort_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     cases = case_attributes(clean_log(spark, base_dir)).where(F.col("acuity_case").isin(*ACUITY_LEVELS))
     return label_cases(cases).select(
@@ -71,7 +76,7 @@ def _build_cohort_cases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per cohort case with its labels (stored stage)."""
-    return materialized(spark, base_dir, "cohort_cases", lambda: _build_cohort_cases(spark, base_dir))
+    return _stage(spark, base_dir, "cohort_cases", _build_cohort_cases)
 
 
 def _build_cohort_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,7 +86,7 @@ def _build_cohort_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every event of the cohort with the six case columns (stored stage)."""
-    return materialized(spark, base_dir, "cohort_log", lambda: _build_cohort_log(spark, base_dir))
+    return _stage(spark, base_dir, "cohort_log", _build_cohort_log)
 
 
 def write_zone_log(spark: SparkSession, base_dir: str) -> str:
@@ -201,12 +206,13 @@ def occupancy_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 def _build_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
     intervals = _intervals(spark, base_dir)
     peaks = occ.peak_concurrency(intervals, occ.occupancy_timeline(intervals))
-    return intervals.join(peaks, "stay_id", "left").select("stay_id", "enter_ts", "exit_ts", "peak")
+    joined = intervals.join(peaks, "stay_id", "left").select("stay_id", "enter_ts", "exit_ts", "peak")
+    return joined.repartition(stay_buckets(spark, base_dir)[1], "stay_id")
 
 
 def peak_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest number of cohort patients present during each case's stay, itself included (stored stage)."""
-    return materialized(spark, base_dir, "peak_load", lambda: _build_peaks(spark, base_dir))
+    return _stage(spark, base_dir, "peak_load", _build_peaks)
 
 
 def crowding_cases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,7 +233,7 @@ def _build_crowding_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def crowding_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return materialized(spark, base_dir, "crowding_log", lambda: _build_crowding_log(spark, base_dir))
+    return _stage(spark, base_dir, "crowding_log", _build_crowding_log)
 
 
 def crowding_export(spark: SparkSession, base_dir: str) -> DataFrame:

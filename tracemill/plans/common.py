@@ -3,7 +3,9 @@
 The raw log is written once per application as a stage table (with the stay's
 validity and arrival kept in hidden columns), and the clean log is a filter on
 it, so later jobs read a short lineage and push their column selection and
-filters into the Parquet scan.
+filters into the Parquet scan. The events of a stay lie in one bucket, so the many
+jobs that follow stays don't shuffle the log again. Buckets grow in number with
+the source tables, not in size.
 """
 
 from __future__ import annotations
@@ -12,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.operators import ed_events as ev
-from tracemill.sources.ed_tables import EDSource
-from tracemill.sources.stages import materialized
+from tracemill.sources.ed_tables import TABLES, EDSource, table_path
+from tracemill.sources.stages import materialized, stored_bytes
 
 RAW_LOG_STAGE = "ed_eventlog_raw"
 ARRIVAL = ev.ARRIVAL
+BUCKET_BYTES = 8 << 20  # of source files
 
 
 def source(spark: SparkSession, base_dir: str) -> EDSource:
@@ -42,20 +45,33 @@ def event_parts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def build_raw(src: EDSource) -> DataFrame:
-    """Arrivals and departures from the stays, and all detail events through one stay join."""
+def stay_buckets(spark: SparkSession, base_dir: str) -> tuple[str, int]:
+    """Key and number of the buckets for stages of ``base_dir`` that hold stays or their events."""
+    return "stay_id", max(8, stored_bytes(spark, [table_path(base_dir, t) for t in TABLES]) // BUCKET_BYTES)
+
+
+def build_raw(src: EDSource, n_parts: int | None = None) -> DataFrame:
+    """Arrivals and departures from the stays, and all detail events through one stay join.
+
+    With ``n_parts`` the rows are dealt by stay before they are joined, so each task makes events of one bucket.
+    """
     st = ev.prepared_stays(src.edstays)
+    if n_parts:
+        st = st.repartition(n_parts, "stay_id")
     parts = [
         ev.enter_events(st),
         ev.discharge_events(st, src.diagnosis),
-        ev.detail_events_one_join(src.triage, src.vitalsign, src.medrecon, src.pyxis, st),
+        ev.detail_events_one_join(src.triage, src.vitalsign, src.medrecon, src.pyxis, st, n_parts=n_parts),
     ]
     return ev.build_event_log(parts)
 
 
 def raw_log_stage(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
     """The stored raw log with hidden columns ``_stay_valid`` and ``_arrival``."""
-    return materialized(spark, base_dir, RAW_LOG_STAGE, lambda: build_raw(source(spark, base_dir)), refresh)
+    buckets = stay_buckets(spark, base_dir)
+    return materialized(
+        spark, base_dir, RAW_LOG_STAGE, lambda: build_raw(source(spark, base_dir), buckets[1]), refresh, buckets
+    )
 
 
 def raw_log(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:

@@ -92,6 +92,18 @@ def save_stage(df: DataFrame, path: str) -> str:
     return f"{path}/{version}"
 
 
+def save_buckets(df: DataFrame, path: str, key: str, n_buckets: int) -> str:
+    """Like ``save_stage``, with the rows of a key in one of ``n_buckets`` buckets; returns the name of a table.
+
+    Jobs that group, order or join rows by the key read such tables without a shuffle.
+    """
+    version = uuid.uuid4().hex
+    table = f"stage_{version}"
+    df.write.bucketBy(n_buckets, key).sortBy(key).option("path", f"{path}/{version}").format("parquet").saveAsTable(table)
+    publish(df.sparkSession, path, version)
+    return table
+
+
 def read_stage(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The current version of stage ``name`` of a source folder, whichever application wrote it."""
     return spark.read.parquet(current_version(spark, stage_path(spark, base_dir, name)))
@@ -110,15 +122,22 @@ def source_state(spark: SparkSession, base_dir: str) -> tuple[str, ...]:
     return tuple(sorted(found))
 
 
+def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Size of all files at or below the given paths."""
+    return sum(files.getContentSummary(folder).getLength() for folder, files in (_folder(spark, p) for p in paths))
+
+
 _MATERIALIZED: dict[tuple[str, str, str], tuple[tuple[str, ...], str]] = {}
 _LOCKS: dict[tuple[str, str, str], threading.Lock] = {}
 _GUARD = threading.Lock()
 
 
-def materialized(spark: SparkSession, base_dir: str, name: str, build, refresh: bool = False) -> DataFrame:
+def materialized(
+    spark: SparkSession, base_dir: str, name: str, build, refresh: bool = False, buckets: tuple[str, int] | None = None
+) -> DataFrame:
     """Read stage ``name`` for ``base_dir``, building it if this application has none of the source as it is now.
 
-    ``refresh`` builds it in any case.
+    ``refresh`` builds it in any case. ``buckets`` names a key and the number of buckets to keep its rows in.
     """
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), name)
     with _GUARD:
@@ -128,6 +147,7 @@ def materialized(spark: SparkSession, base_dir: str, name: str, build, refresh:
         state = source_state(spark, base_dir)
         known, path = _MATERIALIZED.get(key, ((), ""))
         if refresh or not path or known != state:
-            path = save_stage(build(), stage_path(spark, base_dir, name))
+            folder = stage_path(spark, base_dir, name)
+            path = save_buckets(build(), folder, *buckets) if buckets else save_stage(build(), folder)
             _MATERIALIZED[key] = state, path
-    return spark.read.parquet(path)
+    return spark.table(path) if buckets else spark.read.parquet(path)
