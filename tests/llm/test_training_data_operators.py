@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -78,6 +79,19 @@ def test_bpe_equals_the_library_and_round_trips(spark, odd_docs):
         assert bytes(row["decoded"]).decode() == (row["text"] or "")
 
 
+def test_token_ids_of_many_texts_stay_small():
+    import tracemalloc
+
+    enc = bpe.encoder(rank_file())
+    texts = pa.array([None, ""] + [f"{i} numbers and some words made up for the test " * 20 for i in range(2000)])
+    tracemalloc.start()
+    ids = bpe.token_lists(enc, texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids[0].as_py() == ids[1].as_py() == [] and ids[2].as_py() == enc.encode_ordinary(texts[2].as_py())
+    assert peak < 12 * len(ids.values)
+
+
 def test_bpe_cuts_long_texts_where_the_pattern_does(monkeypatch):
     monkeypatch.setattr(bpe, "PIECE_CHARS", 4)
     monkeypatch.setattr(bpe, "_GAP", re.compile(f"[{bpe._SPACE}]{{3,}}"))

@@ -6,6 +6,7 @@ import base64
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,15 +73,25 @@ def encode(enc, text: str) -> Iterator[list[int]]:
         yield enc.encode_ordinary(piece)
 
 
+def token_lists(enc, texts: pa.Array) -> pa.ListArray:
+    """The token ids of each text as a list of 32-bit integers; a null text has an empty one."""
+    parts, ends = [np.zeros(0, dtype=np.int32)], [0]
+    for text in texts:
+        # Ids are packed at once: as Python objects, those of a whole batch would take ten times the memory.
+        own = [np.array(part, dtype=np.int32) for part in encode(enc, text.as_py() or "")]
+        parts += own
+        ends.append(ends[-1] + sum(map(len, own)))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
+
+
 def with_token_ids(docs: DataFrame, rank_file: bytes, text: str = "text", out: str = "token_ids") -> DataFrame:
     """``docs`` with an array column of token ids per text; a null text has no tokens.
 
     Every other column passes through unchanged; a column already named ``out`` is replaced.
     """
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        enc = encoder(rank_file)
-        return texts.map(lambda t: [i for part in encode(enc, t or "") for i in part])
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        return token_lists(encoder(rank_file), texts)
 
     return docs.withColumn(out, ids(F.col(text)))
 
@@ -104,8 +115,6 @@ def round_trip_digests(docs: DataFrame, rank_file: bytes, key: str = "doc_id", t
     """
     import hashlib
 
-    import numpy as np
-
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(rank_file)
         for batch in batches:
