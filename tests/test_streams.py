@@ -31,6 +31,15 @@ def test_census_stream_resumes_and_counts_late_rows(spark):
     assert got == want and again == want
 
 
+def test_small_stay_files_share_a_batch(spark):
+    base = tempfile.mkdtemp(prefix="census-")
+    stays = read_table(spark, support.data_dir("sf0.001"), "edstays")
+    stays.repartition(6).write.parquet(f"{base}/stays")
+    updates = census.run_census_stream(spark, f"{base}/stays", f"{base}/state")
+    assert len([name for name in os.listdir(updates) if name.startswith("batch=")]) == 1
+    assert sorted(census.read_census(spark, updates).collect()) == sorted(census.hourly_census_batch(stays).collect())
+
+
 def test_log_append_resumes_without_duplicates(spark):
     src = support.data_dir("sf0.001")
     base = tempfile.mkdtemp(prefix="append-")

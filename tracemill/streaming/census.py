@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tracemill.functions.time import parse_time_text
 from tracemill.sources.ed_tables import SCHEMAS, stream_source_path
 
+BATCH_BYTES = 1 << 30  # of stay files
+
 
 def hour_of(c: str) -> F.Column:
     """The clock hour containing a ``timestamp_ntz`` value, computed without time zones."""
@@ -73,12 +75,15 @@ def hourly_census_batch(stays: DataFrame) -> DataFrame:
     return census_from_totals(hourly_totals(hour_contributions(stays)))
 
 
-def run_census_stream(spark: SparkSession, source_path: str, state_dir: str, max_files_per_trigger: int = 1) -> str:
-    """Process every available stay file and record per-hour totals under ``state_dir``."""
+def run_census_stream(spark: SparkSession, source_path: str, state_dir: str, batch_bytes: int = BATCH_BYTES) -> str:
+    """Process every available stay file and record per-hour totals under ``state_dir``.
+
+    A batch takes files of about ``batch_bytes`` together, as each one costs the same however few stays it brings.
+    """
     updates = f"{state_dir}/updates"
     stream = (
         spark.readStream.schema(SCHEMAS["edstays"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(source_path)
     )
     totals = hourly_totals(hour_contributions(stream))
