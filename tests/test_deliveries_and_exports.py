@@ -1,5 +1,8 @@
 """CSV deliveries, exported logs and stored versions."""
 
+import csv
+import glob
+import gzip
 import os
 import subprocess
 import sys
@@ -12,6 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tracemill.plans import cohorts, construction, findings, models, process_maps
+from tracemill.sources.csv_io import write_log_csv
 from tracemill.sources.ed_tables import SCHEMAS, read_source_csv, read_table
 from tracemill.sources.stages import read_stage, save_stage, stage_path
 
@@ -89,6 +93,13 @@ def test_frames_of_earlier_exports_keep_working(spark):
     assert construction.log_csv_export(spark, base).count() == first.count() > 0
 
 
+def test_exported_files_are_compressed_csv_with_a_header(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 'a "quoted", text'), (2, None)], "id int, note string")
+    (file,) = glob.glob(f"{write_log_csv(rows.coalesce(1), str(tmp_path))}/*.csv.gz")
+    with gzip.open(file, "rt", newline="") as f:
+        assert list(csv.reader(f)) == [["id", "note"], ["1", 'a "quoted", text'], ["2", ""]]
+
+
 def test_another_application_reads_the_current_stage_by_name(spark):
     base = tempfile.mkdtemp(prefix="run-")
     path = stage_path(spark, base, "numbers")

@@ -2,7 +2,8 @@
 
 Exports are standard quoted CSV with one header row: commas, quotes, line breaks
 and non-ASCII text survive a round trip, and times are written with whole
-seconds.
+seconds. The files are compressed with gzip, as the many empty and repeated fields of a
+log take several times the room otherwise.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ def write_log_csv(df: DataFrame, path: str, order_by: list | None = None) -> str
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("compression", "gzip")
         .csv(f"{path}/{version}")
     )
     publish(df.sparkSession, path, version)
