@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import support
+from pyspark.sql import functions as F
 from tracemill.sources.ed_tables import read_table
 from tracemill.streaming import census, log_append
 
@@ -78,6 +79,15 @@ def test_small_delivery_rewrites_only_its_buckets(spark):
     assert support.spark_rows(log_append.read_log(spark, after)) == support.duck_rows(con, support_sql())
 
 
+def test_events_are_written_as_they_are_dealt_for_the_join(spark):
+    base = support.data_dir("sf0.001")
+    stays, *details = (read_table(spark, base, t).withColumn("_bucket", log_append._bucket_of("stay_id", 16))
+                       for t in ("edstays", *log_append.BUILDERS))
+    events = log_append.events_by_bucket(stays.hint("merge"), dict(zip(log_append.BUILDERS, details)), 16)
+    held = events.select("_bucket", F.spark_partition_id().alias("task")).distinct().groupBy("task").count()
+    assert held.where("count > 1").isEmpty()
+
+
 def support_sql():
     from tracemill.plans.statements import statement_sql
 

@@ -34,7 +34,8 @@ BUCKET = "_bucket"
 
 
 def _bucket_of(stay: str, n_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(stay), F.lit(n_buckets)).cast("int")
+    """The bucket of a stay, which is also the partition that ``repartition`` puts it in."""
+    return F.pmod(F.hash(stay), F.lit(n_buckets)).cast("int")
 
 
 def land_new_rows(spark: SparkSession, base_dir: str, table: str, root: str, n_buckets: int) -> DataFrame:
@@ -74,12 +75,26 @@ def read_log(spark: SparkSession, folders: dict[int, str]) -> DataFrame:
     return spark.read.schema(ev.LOG_SCHEMA).parquet(*folders.values())
 
 
+def events_by_bucket(stays: DataFrame, landed: dict[str, DataFrame], n_buckets: int) -> DataFrame:
+    """Events of the landed rows with their bucket.
+
+    Rows are dealt by stay before they are joined and widened to events, so a task holds one bucket and can write it
+    as it is.
+    """
+    prepared = ev.prepared_stays(stays.drop(BUCKET)).repartition(n_buckets, "stay_id")
+    parts = [
+        ev.conform_events(build(landed[t].drop(BUCKET).repartition(n_buckets, "stay_id"), prepared), keep=())
+        for t, build in BUILDERS.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts).withColumn(BUCKET, _bucket_of("stay_id", n_buckets))
+
+
 def append_to_log(spark: SparkSession, base_dir: str, root: str, n_buckets: int = 64) -> dict[int, str]:
     """Bring the log below ``root`` up to date, and return the folder of each bucket that holds events.
 
     Choose ``n_buckets`` so that one bucket of the log is cheap to write anew. Another number starts another log.
     """
-    root = f"{root}/{n_buckets}-buckets"
+    root = f"{root}/{n_buckets}-stay-buckets"
     stays = read_table(spark, base_dir, "edstays").withColumn(BUCKET, _bucket_of("stay_id", n_buckets))
     landed = {table: land_new_rows(spark, base_dir, table, root, n_buckets) for table in BUILDERS}
     states = {r[BUCKET]: r["state"] for r in bucket_states(stays, landed).collect()}  # one row per bucket
@@ -89,14 +104,10 @@ def append_to_log(spark: SparkSession, base_dir: str, root: str, n_buckets: int
     changed = [b for b, state in states.items() if b not in known or known[b]["state"] != state]
     folders = {b: r["folder"] for b, r in known.items()}
     if changed:
-        prepared = ev.prepared_stays(stays.where(F.col(BUCKET).isin(changed)).drop(BUCKET))
-        events = reduce(
-            lambda a, b: a.unionByName(b),
-            [ev.conform_events(build(landed[t].where(F.col(BUCKET).isin(changed)).drop(BUCKET), prepared), keep=())
-             for t, build in BUILDERS.items()],
-        )
+        in_changed = F.col(BUCKET).isin(changed)
+        events = events_by_bucket(stays.where(in_changed), {t: rows.where(in_changed) for t, rows in landed.items()}, n_buckets)
         new = f"{root}/log/{uuid.uuid4().hex}"
-        events.withColumn(BUCKET, _bucket_of("stay_id", n_buckets)).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(new)
+        events.write.partitionBy(BUCKET).parquet(new)
         folders |= {b: f"{new}/{BUCKET}={b}" if exists(spark, f"{new}/{BUCKET}={b}") else None for b in changed}
         rows = [(b, states[b], folders[b]) for b in states]
         save_stage(spark.createDataFrame(rows, f"{BUCKET} int, state string, folder string").coalesce(1), f"{root}/buckets")
