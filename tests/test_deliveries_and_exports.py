@@ -14,6 +14,7 @@ import support
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from tracemill.operators import tracelog
 from tracemill.plans import cohorts, construction, findings, models, process_maps
 from tracemill.sources.csv_io import write_log_csv
 from tracemill.sources.ed_tables import SCHEMAS, read_source_csv, read_table
@@ -100,6 +101,16 @@ def test_exported_files_are_compressed_csv_with_a_header(spark, tmp_path):
         assert list(csv.reader(f)) == [["id", "note"], ["1", 'a "quoted", text'], ["2", ""]]
 
 
+def test_mined_log_is_kept_in_buckets_of_cases(spark, capsys, monkeypatch):
+    seen, real = [], models.heuristics.heuristics_net
+    monkeypatch.setattr(models.heuristics, "heuristics_net", lambda log, roles: seen.append(log) or real(log, roles))
+    log = cohorts.cohort_log(spark, support.data_dir("sf0.001")).select("stay_id", "activity", "timestamps")
+    models.mine_log(log, tempfile.mkdtemp(prefix="run-"))
+    capsys.readouterr()
+    tracelog.traces(seen[0]).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_another_application_reads_the_current_stage_by_name(spark):
     base = tempfile.mkdtemp(prefix="run-")
     path = stage_path(spark, base, "numbers")

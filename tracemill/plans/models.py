@@ -17,9 +17,9 @@ from tracemill.operators.flow_alignment import Flow, align_with_flow
 from tracemill.operators.heuristics import split_net
 from tracemill.operators import tracelog as tl
 from tracemill.plans.cohorts import cohort_log, write_zone_log
-from tracemill.plans.common import clean_log
+from tracemill.plans.common import clean_log, stay_buckets
 from tracemill.sources.csv_io import read_log_columns
-from tracemill.sources.stages import materialized, save_stage, stage_path
+from tracemill.sources.stages import materialized, save_buckets, save_stage, stage_path
 
 BY_ACUITY = ("acuity_case",)
 #: Arrival and triage, then treatments in any order, then discharge.
@@ -157,13 +157,14 @@ def standard_flow_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
     return align_with_flow(traces, STANDARD_FLOW).select("stay_id", "conforms", "deviations", "fitness", "steps")
 
 
-def mine_log(log: DataFrame, folder: str, roles: tl.LogRoles = tl.ED_ROLES) -> DataFrame:
+def mine_log(log: DataFrame, folder: str, roles: tl.LogRoles = tl.ED_ROLES, n_buckets: int = 8) -> DataFrame:
     """Mine all three models of a log whose columns ``roles`` names, and return the Alpha net as arcs.
 
-    The Alpha net, the Heuristics net and the process tree are stored below ``folder``.
+    The Alpha net, the Heuristics net and the process tree are stored below ``folder``, and the log in ``n_buckets``
+    buckets of cases, as every miner follows the cases anew.
     """
     spark = log.sparkSession
-    log = spark.read.parquet(save_stage(log, f"{folder}/log"))
+    log = spark.table(save_buckets(log.repartition(n_buckets, roles.case), f"{folder}/log", roles.case, n_buckets))
     arcs = spark.read.parquet(save_stage(combine_net(*alpha.alpha_net(log, roles)), f"{folder}/alpha_net")).where("kind = 'arc'")
     save_stage(combine_net(*heuristics.heuristics_net(log, roles)), f"{folder}/heuristics_net")
     variants = tl.variants(tl.traces(log, roles)).select("variant", "n_cases")
@@ -174,4 +175,4 @@ def mine_log(log: DataFrame, folder: str, roles: tl.LogRoles = tl.ED_ROLES) -> D
 def mine_exported_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Models of the exported zone log, from nothing but its CSV file: the Alpha net as arcs, the others stored."""
     log = read_log_columns(spark, write_zone_log(spark, base_dir), "stay_id", "activity", "timestamps")
-    return mine_log(log, stage_path(spark, base_dir, "exported_log_models"))
+    return mine_log(log, stage_path(spark, base_dir, "exported_log_models"), n_buckets=stay_buckets(spark, base_dir)[1])
