@@ -91,3 +91,19 @@ def test_table_of_linked_documents(spark, tmp_path):
     out = queries.linked_documents(spark, str(tmp_path))
     assert out.dtypes == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint")]
     assert sorted(map(tuple, out.collect())) == [(2, 2, 2), (4, 0, 4), (9, 2, 2)]
+
+
+def test_words_are_read_once_for_every_text(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+    whole = shingle_join.shingle_sets
+
+    def counted(texts, words):
+        read.add(len(texts))
+        return whole(texts, words)
+
+    monkeypatch.setattr(shingle_join, "shingle_sets", counted)
+    texts = ["one text that stands here many times"] * 30 + ["another one that stands here only once", None, ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component"] for r in shingle_join.similar_documents(df).collect()}
+    assert got == {i: 0 if i < 30 else i for i in range(33)}
+    assert read.value == 3

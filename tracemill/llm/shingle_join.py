@@ -23,7 +23,8 @@ from tracemill.llm.shared import numbered, stored
 SLOT_BITS = 18  # shingles are counted in 2**SLOT_BITS slots of their hash, which tells common ones from rare ones
 MARK_BITS = 27  # size of the table that marks shingles under which several sets meet; they may share a bit
 GROUP_SHINGLES = 500_000  # shingles of the sets that one prefix tree holds
-BROADCAST_DOCS = 300_000  # a table of up to so many documents is sent to every task, so that texts aren't shuffled
+BROADCAST_DOCS = 300_000  # a table of up to so many documents is sent to every task, so that sets aren't shuffled
+BROADCAST_IDS = 2_000_000  # the same for a table that holds nothing but their numbers
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_SHIFT = np.uint64(64 - SLOT_BITS)
 _LOW = np.uint64((1 << 56) - 1)
@@ -54,33 +55,37 @@ def _one_shingle(hashes: np.ndarray) -> np.ndarray:
     return total
 
 
-def _with_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, Sets]]:
-    """Slices of the batches with the shingle sets of their column ``text``."""
-    for batch in batches:
-        for a, b in wh.slices_by_size(batch.column("text")):
-            yield batch.slice(a, b - a), shingle_sets(batch.column("text")[a:b], words)
+def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """``doc``, the size ``n`` of its set, a 128-bit ``digest`` of it, null for an empty set, and its ``shingles``."""
 
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
 
-def _digests(docs: DataFrame, words: int) -> DataFrame:
-    """``doc``, the size ``n`` of its set and a 128-bit ``digest`` of it, null for an empty set."""
+        for batch in batches:
+            for a, b in wh.slices_by_size(batch.column("text")):
+                packed = [s.tobytes() for s in shingle_sets(batch.column("text")[a:b], words)]
+                digests = [xxhash.xxh3_128_digest(s) if s else None for s in packed]
+                sizes = pa.array([len(s) // 8 for s in packed], pa.int64())
+                columns = [batch.column("doc")[a:b], sizes, pa.array(digests, pa.binary()), pa.array(packed, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc", "n", "digest", "shingles"])
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
+    return docs.mapInArrow(found, "doc long, n long, digest binary, shingles binary")
 
-        for part, sets in _with_sets(batches, words):
-            digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            columns = [part.column("doc"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "n", "digest"])
 
-    return docs.mapInArrow(digest, "doc long, n long, digest binary")
+def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sets]]:
+    """Slices of the batches with the sets in their column ``shingles``."""
+    for batch in batches:
+        for a, b in wh.slices_by_size(batch.column("shingles")):
+            part = batch.slice(a, b - a)
+            yield part, [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in part.column("shingles")]
 
 
-def _rarity(docs: DataFrame, words: int) -> np.ndarray:
+def _rarity(docs: DataFrame) -> np.ndarray:
     """How many shingles each hash slot has, in powers of two."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = np.zeros(1 << SLOT_BITS, dtype=np.int64)
-        for _, sets in _with_sets(batches, words):
+        for _, sets in _with_sets(batches):
             slots += np.bincount((np.concatenate(sets) >> _SLOT_SHIFT).astype(np.int64), minlength=len(slots))
         used = np.flatnonzero(slots)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(slots[used])], names=["slot", "n"])
@@ -116,7 +121,7 @@ def _shared_of_rarest(n: int, percent: int) -> int:
     return 1 + (_overlap(n, percent) - 1) // 8
 
 
-def _rarest(docs: DataFrame, words: int, percent: int, rarity: np.ndarray, marks: np.ndarray | None) -> DataFrame:
+def _rarest(docs: DataFrame, percent: int, rarity: np.ndarray, marks: np.ndarray | None) -> DataFrame:
     """The rarest shingles of each set, in such number that similar sets share several of them, as ``short`` hashes.
 
     With ``marks``, whole as ``shingle``, but only those whose slot is marked, each with its ``doc``, the size ``n`` of the set and the number
@@ -124,7 +129,7 @@ def _rarest(docs: DataFrame, words: int, percent: int, rarity: np.ndarray, marks
     """
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, sets in _with_sets(batches, words):
+        for part, sets in _with_sets(batches):
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
             # A similar set lacks at most n - overlap shingles, so it has all but that many of any selection.
             counts = [n - _overlap(n, percent) + _shared_of_rarest(n, percent) if n else 0 for n in sizes.tolist()]
@@ -166,9 +171,14 @@ def _led(entries: DataFrame) -> DataFrame:
     return entries.join(leaders.drop("rows"), "shingle")
 
 
-def _for_texts(small: DataFrame) -> DataFrame:
-    """A stored table to join texts with, marked for broadcast if its size allows that."""
-    return F.broadcast(small) if small.count() <= BROADCAST_DOCS else small
+def _for_sets(small: DataFrame, most: int) -> DataFrame:
+    """A stored table to join texts or sets with, marked for broadcast if it has ``most`` rows or fewer."""
+    return F.broadcast(small) if small.count() <= most else small
+
+
+def _without(docs: DataFrame, copies: DataFrame, name: str) -> DataFrame:
+    """``docs`` but for those in ``copies``."""
+    return docs.join(_for_sets(stored(copies.select("doc"), name), BROADCAST_IDS), "doc", "left_anti")
 
 
 def _slices(size: str) -> Column:
@@ -234,11 +244,11 @@ def _places_of_rest(led: DataFrame, groups: DataFrame, components: DataFrame) ->
     return cut.select("doc", "label", "leader", F.explode(trees).alias("tree")).select("doc", "label", "leader", "tree.*")
 
 
-def _links(docs: DataFrame, places: DataFrame, words: int, percent: int, rarity: np.ndarray) -> DataFrame:
+def _links(docs: DataFrame, places: DataFrame, percent: int, rarity: np.ndarray) -> DataFrame:
     """Links ``a``, ``b`` between similar sets that meet in a tree, as few as connect them."""
 
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, sets in _with_sets(batches, words):
+        for part, sets in _with_sets(batches):
             columns = [part.column(c) for c in ("doc", "label", "trees")]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array([_in_order(s, rarity).tobytes() for s in sets], pa.binary())],
@@ -253,24 +263,24 @@ def _links(docs: DataFrame, places: DataFrame, words: int, percent: int, rarity:
 
     trees = "array<struct<leader:long,i:int,j:int>>"
     by_doc = places.groupBy("doc", "label").agg(F.collect_list(F.struct("leader", "i", "j")).alias("trees"))
-    wanted = docs.join(_for_texts(stored(by_doc, "tree-places")), "doc").select("doc", "text", "label", "trees")
+    wanted = docs.join(_for_sets(stored(by_doc, "tree-places"), BROADCAST_DOCS), "doc").select("doc", "shingles", "label", "trees")
     sets = wanted.mapInArrow(ordered, f"doc long, label long, trees {trees}, shingles binary")
     members = sets.select("doc", "label", "shingles", F.explode("trees").alias("tree")).select("doc", "label", "shingles", "tree.*")
     return members.groupBy("leader", "i", "j").applyInArrow(link, "a long, b long")
 
 
-def linked_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def linked_sets(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Connected components of similar sets: ``node`` and ``component``, for sets that are linked at all.
 
-    ``docs`` has a unique ``doc`` and a ``text``; different texts should have different sets.
+    ``docs`` has a unique ``doc`` and its ``shingles``, different ones in every row. It is read several times.
     """
-    rarity = _rarity(docs, words)
-    marks = _marks_of_shared(_rarest(docs, words, percent, rarity, None))
-    led = stored(_led(stored(_rarest(docs, words, percent, rarity, marks), "marked-shingles")), "shared-shingles")
+    rarity = _rarity(docs)
+    marks = _marks_of_shared(_rarest(docs, percent, rarity, None))
+    led = stored(_led(stored(_rarest(docs, percent, rarity, marks), "marked-shingles")), "shared-shingles")
     groups = _groups(led)
-    links = stored(_links(docs, _tree_places(groups), words, percent, rarity), "set-links")
+    links = stored(_links(docs, _tree_places(groups), percent, rarity), "set-links")
     components = connected_components(links)
-    rest = _links(docs, _places_of_rest(led, groups, components), words, percent, rarity)
+    rest = _links(docs, _places_of_rest(led, groups, components), percent, rarity)
     return connected_components(links.unionByName(rest))
 
 
@@ -285,17 +295,25 @@ def similar_documents(
     smallest only if it has no other.
     """
     rows = numbered(docs.select(key, text), key).select(F.col(key).alias("key"), F.col("_doc").alias("doc"), F.col(text).alias("text"))
-    digests = stored(_digests(rows.select("doc", "text"), words).join(rows.select("doc", "key"), "doc"), "set-digests")
+    # One document stands for all that have its text, so that words are read once for every text.
+    texts = stored(rows.select("key", "doc", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text")), "text-digests")
+    different = texts.groupBy("text").agg(F.min("doc").alias("first"), F.min("key").alias("key"), F.count("*").alias("rows"))
+    different = stored(different, "different-texts")
+    copies = texts.join(different.where("rows > 1").select("text", "first"), "text").where("doc <> first")
+    sets = stored(_sets(_without(rows.select("doc", "text"), copies, "copied-texts"), words), "shingle-sets")
+    # Of these, one stands for all that have its set.
+    digests = different.drop("rows").join(sets.drop("shingles"), F.col("first") == F.col("doc"))
+    digests = stored(digests.select("text", "key", "doc", "n", "digest"), "set-digests")
     equal = digests.where("digest is not null").groupBy("digest").agg(
         F.min("doc").alias("node"), F.min("key").alias("key"), F.count("*").alias("rows")
     )
     equal = stored(equal, "different-sets")
-    # One document stands for all that have its set.
-    copies = digests.join(equal.where("rows > 1"), "digest").where("doc <> node").select("doc")
-    once = rows.select("doc", "text").join(_for_texts(stored(copies, "copied-sets")), "doc", "left_anti")
-    groups = equal.join(linked_sets(once, words, percent), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    copies = digests.join(equal.where("rows > 1"), "digest").where("doc <> node")
+    once = _without(sets.where("digest is not null").select("doc", "shingles"), copies, "copied-sets")
+    groups = equal.join(linked_sets(once, percent), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = groups.groupBy("component").agg(F.min("key").alias("smallest"))
     named = groups.join(smallest, "component").select("digest", "smallest")
-    return digests.join(named, "digest", "left").select(
+    named = digests.select("text", "n", "digest").join(named, "digest", "left")
+    return texts.join(named, "text").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("smallest", "key").alias("component")
     )

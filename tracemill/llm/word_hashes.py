@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WINDOW = 1 << 19  # bytes hashed at a time, which bounds the scratch memory
 _BASE = 0x9E3779B97F4A7C15
@@ -94,8 +95,8 @@ def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, *ends: np.
 
 
 def slices_by_size(texts, limit: int = 4 << 20):
-    """Cut an Arrow string array into runs of about ``limit`` bytes; a longer text stands alone."""
-    sizes = np.diff(text_buffer(texts)[1])
+    """Cut an Arrow string or binary array into runs of about ``limit`` bytes; a longer value stands alone."""
+    sizes = np.asarray(pc.binary_length(texts).fill_null(0))
     begin, total = 0, 0
     for i, size in enumerate(sizes):
         if total and total + size > limit:
