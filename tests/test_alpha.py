@@ -64,3 +64,13 @@ def test_replay_equals_the_token_game_on_data(spark):
         made, used, missing, remaining = token_game(rows, r.variant)
         assert (r.produced, r.consumed, r.missing, r.remaining, r.skipped) == (made, used, missing, remaining, 0)
         assert abs(r.fitness - (1 - missing / used) / 2 - (1 - remaining / made) / 2) < 1e-12
+
+
+def test_replay_leaves_the_traces_where_they_are(spark):
+    moves = [("source", "a", "consume"), ("m", "a", "produce"), ("m", "b", "consume"), ("sink", "b", "produce")]
+    arcs = spark.createDataFrame(moves, "place string, transition string, direction string")
+    transitions = spark.createDataFrame([("a", "a"), ("b", "b")], "transition string, label string")
+    v = variant_frame(spark, ["ab", "aab", "abb", "ba"]).repartition(5)
+    replayed = conformance.replay_relational(v, transitions, arcs).select("variant", F.spark_partition_id().alias("part"))
+    assert sorted(replayed.collect()) == sorted(v.select("variant", F.spark_partition_id().alias("part")).collect())
+    assert len({r.part for r in replayed.collect()}) > 1

@@ -1,14 +1,14 @@
 """Token replay of variants on a Petri net, as a relational job.
 
 Cases that follow the same trace get the same score, so each cohort's distinct variants are scored once and the
-results are joined back to the cases. Per variant and place, a running token balance over the trace positions gives
-the missing and remaining tokens. This needs a net whose transitions carry distinct labels, none of them silent, such
-as an Alpha net.
+results are joined back to the cases. The net is sent to every task, and a fold over the trace keeps each place's token
+balance, from which the missing and remaining tokens follow. So token moves are never shuffled. This needs a net whose
+transitions carry distinct labels, none of them silent, such as an Alpha net.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRACE_KEY = "_trace_key"
@@ -19,6 +19,25 @@ def trace_key(*columns: str) -> Column:
     return F.md5(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
 
 
+def _places(transitions: DataFrame, arcs: DataFrame, keys: list[str], initial: str, final: str) -> DataFrame:
+    """One row per cohort: the net's ``known`` labels and its ``places``, each with the labels that take from it and put to it."""
+
+    def labels(direction: str) -> Column:
+        return F.collect_list(F.when(F.col("direction") == direction, F.col("transition")))
+
+    # The first and the last place hold tokens in any net, even without arcs.
+    ends = transitions.select(*keys).distinct() if keys else transitions.sparkSession.range(1).select()
+    ends = ends.select(*keys, F.explode(F.array(F.lit(initial), F.lit(final))).alias("place")).select(
+        "*", F.lit(None).cast("string").alias("transition"), F.lit(None).cast("string").alias("direction")
+    )
+    places = arcs.select(*keys, "place", "transition", "direction").unionByName(ends).groupBy(*keys, "place").agg(
+        labels("consume").alias("takers"), labels("produce").alias("givers")
+    )
+    places = places.groupBy(*keys).agg(F.collect_list(F.struct("place", "takers", "givers")).alias("places"))
+    known = transitions.groupBy(*keys).agg(F.collect_set("label").alias("known"))
+    return places.join(known, keys) if keys else places.crossJoin(known)
+
+
 def replay_relational(
     variants: DataFrame, transitions: DataFrame, arcs: DataFrame, by: tuple[str, ...] = (),
     initial: str = "source", final: str = "sink",
@@ -30,43 +49,42 @@ def replay_relational(
     remaining tokens what is left after the final marking is taken.
     """
     keys = list(by)
-    variants = variants.select(*keys, "variant", trace_key(*keys, "variant").alias(TRACE_KEY))
-    steps = variants.select(*keys, TRACE_KEY, F.posexplode("variant").alias("pos", "label"))
-    known = transitions.select(*keys, F.col("label"))
-    skipped = (
-        steps.join(known, [*keys, "label"], "left_anti").groupBy(*keys, TRACE_KEY).agg(F.count(F.lit(1)).alias("skipped"))
-    )
-    fired = steps.join(
-        arcs.select(*keys, F.col("transition").alias("label"), "place", "direction"), [*keys, "label"]
-    ).select(*keys, TRACE_KEY, "pos", "place", "direction")
-    ends = variants.select(
-        *keys, TRACE_KEY,
-        F.explode(
-            F.array(
-                F.struct(F.lit(-1).alias("pos"), F.lit(initial).alias("place"), F.lit("produce").alias("direction")),
-                F.struct(F.size("variant").alias("pos"), F.lit(final).alias("place"), F.lit("consume").alias("direction")),
-            )
-        ).alias("e"),
-    ).select(*keys, TRACE_KEY, "e.pos", "e.place", "e.direction")
-    moves = fired.unionByName(ends).groupBy(*keys, TRACE_KEY, "place", "pos").agg(
-        F.count_if(F.col("direction") == "consume").alias("c"), F.count_if(F.col("direction") == "produce").alias("p")
-    )
-    w = Window.partitionBy(*keys, TRACE_KEY, "place").orderBy("pos")
-    before = F.coalesce(F.sum(F.col("p") - F.col("c")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    moves = moves.withColumn("need", F.col("c") - before)
-    per_place = moves.groupBy(*keys, TRACE_KEY, "place").agg(
-        F.sum("p").alias("p"), F.sum("c").alias("c"),
-        F.greatest(F.max("need"), F.lit(0)).alias("miss"),
-    ).withColumn("rem", F.col("p") - F.col("c") + F.col("miss"))
-    per_variant = per_place.groupBy(*keys, TRACE_KEY).agg(
-        F.sum("p").cast("bigint").alias("produced"), F.sum("c").cast("bigint").alias("consumed"),
-        F.sum("miss").cast("bigint").alias("missing"), F.sum("rem").cast("bigint").alias("remaining"),
-    )
-    out = per_variant.join(skipped, [*keys, TRACE_KEY], "left").withColumn(
-        "skipped", F.coalesce("skipped", F.lit(0)).cast("bigint")
+    net = F.broadcast(_places(transitions, arcs, keys, initial, final))
+    variants = variants.select(*keys, "variant")
+    replayed = variants.join(net, keys) if keys else variants.crossJoin(net)
+
+    def times(labels: Column, label: Column) -> Column:
+        return F.size(F.filter(labels, lambda x: x == label)).cast("long")
+
+    def tokens(place: Column) -> Column:
+        def take(state: Column, n: Column) -> tuple[Column, Column]:
+            return state["c"] + n, F.when(n > 0, F.greatest(state["miss"], state["c"] + n - state["p"])).otherwise(state["miss"])
+
+        def step(state: Column, label: Column) -> Column:
+            used, missing = take(state, times(place["takers"], label))
+            made = state["p"] + times(place["givers"], label)
+            return F.struct(made.alias("p"), used.alias("c"), missing.alias("miss"))
+
+        def end(state: Column) -> Column:
+            used, missing = take(state, (place["place"] == final).cast("long"))
+            return F.struct(state["p"].alias("p"), used.alias("c"), missing.alias("miss"))
+
+        zero = F.lit(0).cast("long")
+        start = F.struct((place["place"] == initial).cast("long").alias("p"), zero.alias("c"), zero.alias("miss"))
+        return F.aggregate("variant", start, step, end)
+
+    def total(field: str) -> Column:
+        return F.aggregate(F.col(f"_tokens.{field}"), F.lit(0).cast("long"), lambda a, b: a + b)
+
+    skipped = F.filter("variant", lambda x: ~F.coalesce(F.array_contains("known", x), F.lit(False)))
+    replayed = replayed.select(*keys, "variant", F.transform("places", tokens).alias("_tokens"), F.size(skipped).cast("bigint").alias("skipped"))
+    out = replayed.select(
+        *keys, "variant", total("p").alias("produced"), total("c").alias("consumed"), total("miss").alias("missing"), "skipped"
+    ).withColumn("remaining", F.col("produced") - F.col("consumed") + F.col("missing"))
+    return out.select(
+        "variant", *keys, "produced", "consumed", "missing", "remaining", "skipped",
+        replay_fitness("produced", "consumed", "missing", "remaining").alias("fitness"),
     )
-    out = out.withColumn("fitness", replay_fitness("produced", "consumed", "missing", "remaining"))
-    return variants.select(TRACE_KEY, "variant").join(out, TRACE_KEY).drop(TRACE_KEY)
 
 
 def replay_fitness(produced: str, consumed: str, missing: str, remaining: str) -> F.Column:
