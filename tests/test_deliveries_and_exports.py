@@ -45,6 +45,13 @@ def test_log_of_a_csv_delivery_equals_that_of_the_tables(spark, scale, files):
     assert got == no_empty_text(support.spark_rows(construction.ed_event_log_clean(spark, base)))
 
 
+def test_stays_of_a_larger_delivery_are_joined_in_more_parts(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-")
+    deliver(spark, support.data_dir(), folder, 1)
+    monkeypatch.setattr(construction, "PART_BYTES", 10_000)
+    assert len(construction.clean_log_from_csv(spark, folder).inputFiles()) > 60
+
+
 @pytest.mark.parametrize("row", ["1,2,3\n", STAY.strip() + ",more\n", STAY.replace("3,", "three,", 1)])
 def test_malformed_rows_fail_whatever_columns_are_used(spark, tmp_path, row):
     header = ",".join(SCHEMAS["edstays"].names) + "\n"
