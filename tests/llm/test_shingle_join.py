@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tracemill.llm import prefix_tree, queries, shingle_join
@@ -107,3 +109,16 @@ def test_words_are_read_once_for_every_text(spark, monkeypatch):
     got = {r["doc_id"]: r["component"] for r in shingle_join.similar_documents(df).collect()}
     assert got == {i: 0 if i < 30 else i for i in range(33)}
     assert read.value == 3
+
+
+def test_sets_of_a_large_batch_are_made_in_little_memory():
+    class Docs:
+        def mapInArrow(self, function, schema):
+            return function
+
+    batch = pa.RecordBatch.from_pydict({"doc": range(8000), "text": ["one of many words " * 60] * 8000})
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in shingle_join._sets(Docs(), 5)([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 8000 and peak < 40 << 20, peak >> 20

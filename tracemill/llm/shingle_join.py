@@ -25,6 +25,7 @@ MARK_BITS = 27  # size of the table that marks shingles under which several sets
 GROUP_SHINGLES = 500_000  # shingles of the sets that one prefix tree holds
 BROADCAST_DOCS = 300_000  # a table of up to so many documents is sent to every task, so that sets aren't shuffled
 BROADCAST_IDS = 2_000_000  # the same for a table that holds nothing but their numbers
+SLICE_BYTES = 1 << 20  # of texts or sets that a task works on at once; the arrays made for them take many times as much
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_SHIFT = np.uint64(64 - SLOT_BITS)
 _LOW = np.uint64((1 << 56) - 1)
@@ -62,7 +63,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
         import xxhash
 
         for batch in batches:
-            for a, b in wh.slices_by_size(batch.column("text")):
+            for a, b in wh.slices_by_size(batch.column("text"), SLICE_BYTES):
                 packed = [s.tobytes() for s in shingle_sets(batch.column("text")[a:b], words)]
                 digests = [xxhash.xxh3_128_digest(s) if s else None for s in packed]
                 sizes = pa.array([len(s) // 8 for s in packed], pa.int64())
@@ -75,7 +76,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sets]]:
     """Slices of the batches with the sets in their column ``shingles``."""
     for batch in batches:
-        for a, b in wh.slices_by_size(batch.column("shingles")):
+        for a, b in wh.slices_by_size(batch.column("shingles"), SLICE_BYTES):
             part = batch.slice(a, b - a)
             yield part, [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in part.column("shingles")]
 
